@@ -2,7 +2,7 @@
 
 import pytest
 
-from fuelbeam.plans import market
+from fuelbeam.plans import history, market, stations
 from tests.oracle import assert_same
 
 CASES = [
@@ -24,6 +24,21 @@ CASES = [
     (market.late_reports, market.LATE_REPORTS_SQL),
     (market.price_as_of, market.PRICE_AS_OF_SQL),
     (market.orphan_price_reports, market.ORPHAN_PRICE_REPORTS_SQL),
+    (stations.valid_station_coordinates, stations.VALID_STATION_COORDINATES_SQL),
+    (stations.southernmost_stations_job, stations.SOUTHERNMOST_STATIONS_JOB_SQL),
+    (stations.extreme_station_locations, stations.EXTREME_STATION_LOCATIONS_SQL),
+    (stations.station_location_flags, stations.STATION_LOCATION_FLAGS_SQL),
+    (stations.brand_station_counts, stations.BRAND_STATION_COUNTS_SQL),
+    (stations.duplicate_station_rows, stations.DUPLICATE_STATION_ROWS_SQL),
+    (history.station_history_scd2, history.STATION_HISTORY_SCD2_SQL),
+    (history.station_attribute_changes, history.STATION_ATTRIBUTE_CHANGES_SQL),
+    (history.new_and_closed_stations, history.NEW_AND_CLOSED_STATIONS_SQL),
+    (history.station_dimension_upsert, history.STATION_DIMENSION_UPSERT_SQL),
+    (history.stale_stations, history.STALE_STATIONS_SQL),
+    (history.station_report_coverage, history.STATION_REPORT_COVERAGE_SQL),
+    (history.reports_with_station_asof, history.REPORTS_WITH_STATION_ASOF_SQL),
+    (history.brand_daily_average, history.BRAND_DAILY_AVERAGE_SQL),
+    (history.station_opening_periods, history.STATION_OPENING_PERIODS_SQL),
 ]
 
 
