@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cumulative(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+def _cumulative(df: DataFrame, by: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    n = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(n.alias("_c"))
     upto = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*by)
     return counts.withColumn("_cum", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(whole))
@@ -28,11 +29,15 @@ def nearest_rank_percentiles(
     percents: Sequence[int],
     names: Sequence[str] | None = None,
     count_name: str = "n",
+    weight: str | None = None,
 ) -> DataFrame:
-    """Per group: the count and, per percent X, the smallest v with at least X% of values <= v."""
+    """Per group: the count and, per percent X, the smallest v with at least X% of values <= v.
+
+    With ``weight`` each input row stands for that many values (pre-aggregated input).
+    """
     by = list(by)
     names = list(names or [f"p{p}" for p in percents])
-    cum = _cumulative(df, by, value)
+    cum = _cumulative(df, by, value, weight)
     aggs = [F.max("_n").alias(count_name)]
     for p, name in zip(percents, names):
         aggs.append(F.min(F.when(F.col("_cum") * 100 >= F.col("_n") * p, F.col(value))).alias(name))

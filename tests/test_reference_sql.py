@@ -2,7 +2,7 @@
 
 import pytest
 
-from fuelbeam.plans import history, market, stations
+from fuelbeam.plans import cheapest, history, market, stations
 from tests.oracle import assert_same
 
 CASES = [
@@ -39,6 +39,12 @@ CASES = [
     (history.reports_with_station_asof, history.REPORTS_WITH_STATION_ASOF_SQL),
     (history.brand_daily_average, history.BRAND_DAILY_AVERAGE_SQL),
     (history.station_opening_periods, history.STATION_OPENING_PERIODS_SQL),
+    (cheapest.cheapest_diesel_job, cheapest.CHEAPEST_DIESEL_JOB_SQL),
+    (cheapest.daily_cheapest_diesel, cheapest.DAILY_CHEAPEST_DIESEL_SQL),
+    (cheapest.cheapest_price_support, cheapest.CHEAPEST_PRICE_SUPPORT_SQL),
+    (cheapest.cheapest_within_radius, cheapest.CHEAPEST_WITHIN_RADIUS_SQL),
+    (cheapest.city_cheapest_e10, cheapest.CITY_CHEAPEST_E10_SQL),
+    (cheapest.post_code_area_percentiles, cheapest.POST_CODE_AREA_PERCENTILES_SQL),
 ]
 
 
