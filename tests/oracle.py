@@ -11,10 +11,18 @@ import duckdb
 TABLES = ["price_reports", "station_snapshots", "price_lines", "station_lines", "fetch_log"]
 
 
+def _exists(root, t):
+    import os
+
+    return os.path.exists(f"{root}/{t}.parquet")
+
+
 def duck(root: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
+        if not _exists(root, t):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
