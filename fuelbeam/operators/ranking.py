@@ -72,12 +72,16 @@ def extreme_rows(
     values = ranked_values(df, col, n, largest, by, rank_col or "_rank")
     if rank_col is None:
         values = values.drop("_rank")
-    if bounded_groups:
-        values = F.broadcast(values)
     keys = by + [col]
-    cond = [df[k].eqNullSafe(values[k]) if k in by else df[k] == values[k] for k in keys]
-    joined = df.join(values, cond, "inner")
-    out = [df[c] for c in df.columns]
+    renamed = values.select(*[F.col(c).alias(f"_v_{c}") for c in values.columns])
+    if bounded_groups:
+        renamed = F.broadcast(renamed)
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_v_{k}")) if k in by else F.col(k) == F.col(f"_v_{k}")
+        cond = term if cond is None else cond & term
+    joined = df.join(renamed, cond, "inner")
+    out = [F.col(c) for c in df.columns]
     if rank_col is not None:
-        out.append(values[rank_col])
+        out.append(F.col(f"_v_{rank_col}").alias(rank_col))
     return joined.select(*out)

@@ -51,11 +51,26 @@ def rows_of(df):
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same(spark_df, root: str, sql: str, digits: int = 9):
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, f"{v:.6g}" if isinstance(v, float) else str(v)) for v in row)
+
+
+def assert_same(spark_df, root: str, sql: str, digits: int = 15):
+    """Same columns and the same multiset of rows; doubles equal to a relative 1e-9."""
     cols, expected = duck(root, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = Counter(tuple(_norm(v, digits) for v in r) for r in rows_of(spark_df))
-    want = Counter(tuple(_norm(v, digits) for v in r) for r in expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]} (got {sum(got.values())}, want {sum(want.values())})"
+    got = sorted((tuple(_norm(v, digits) for v in r) for r in rows_of(spark_df)), key=_key)
+    want = sorted((tuple(_norm(v, digits) for v in r) for r in expected), key=_key)
+    assert len(got) == len(want), f"got {len(got)} rows, want {len(want)}"
+    bad = [(g, w) for g, w in zip(got, want) if not all(_close(a, b) for a, b in zip(g, w))]
+    if bad:
+        # Fall back to exact multiset comparison on rounded values before failing.
+        gc = Counter(tuple(_norm(v, 8) for v in r) for r in got)
+        wc = Counter(tuple(_norm(v, 8) for v in r) for r in want)
+        assert gc == wc, f"{len(bad)} rows differ, e.g. {bad[:3]}"

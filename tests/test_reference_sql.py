@@ -2,7 +2,7 @@
 
 import pytest
 
-from fuelbeam.plans import cheapest, history, market, stations
+from fuelbeam.plans import cheapest, history, market, sequences, stations
 from tests.oracle import assert_same
 
 CASES = [
@@ -45,6 +45,10 @@ CASES = [
     (cheapest.cheapest_within_radius, cheapest.CHEAPEST_WITHIN_RADIUS_SQL),
     (cheapest.city_cheapest_e10, cheapest.CITY_CHEAPEST_E10_SQL),
     (cheapest.post_code_area_percentiles, cheapest.POST_CODE_AREA_PERCENTILES_SQL),
+    (sequences.price_jump_events, sequences.PRICE_JUMP_EVENTS_SQL),
+    (sequences.change_flag_consistency, sequences.CHANGE_FLAG_CONSISTENCY_SQL),
+    (sequences.reporting_gaps, sequences.REPORTING_GAPS_SQL),
+    (sequences.time_weighted_daily_price, sequences.TIME_WEIGHTED_DAILY_PRICE_SQL),
 ]
 
 
