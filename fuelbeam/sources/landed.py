@@ -1,8 +1,8 @@
 """Parse landed daily CSV files that are stored as one row per text line.
 
-The lines of one ``path`` form a file; line 1 is its header. Splitting uses
-Spark's CSV parser per line (``from_csv``), so quoted fields may hold commas
-and doubled quotes. Types are then applied from the declared layout with
+The lines of one ``path`` form a file; line 1 is its header. Splitting is
+one regex pass per line inside generated code, so quoted fields may hold
+commas and doubled quotes. Types are then applied from the declared layout with
 strict patterns, so junk becomes null instead of a guessed value.
 """
 
@@ -20,21 +20,26 @@ PRICE_FIELDS = ["date", "station_uuid", "diesel", "e5", "e10", "diesel_change",
 REPORT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2})?$"
 UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 DAY_IN_PATH = r"([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$"
-# Widest station row that is bound by header name.
-MAX_STATION_FIELDS = 24
-CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
 
-def _text_fields(line: Column, n: int) -> Column:
-    """The first n CSV fields of a line as an array of text (missing fields null)."""
-    schema = ", ".join(f"f{i} string" for i in range(n))
-    parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(n)])
+# One CSV field after its separating comma: a quoted field (doubled quotes inside) or plain text.
+CSV_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 
-def field_count(line: Column) -> Column:
-    """Number of CSV fields in a line; commas inside quoted sections do not count."""
-    return F.size(F.split(F.regexp_replace(line, r'"[^"]*"', ""), ",", -1))
+def csv_fields(line: Column) -> Column:
+    """All CSV fields of a line as text: quotes removed, doubled quotes undone.
+
+    One linear regex pass over ``',' + line`` yields every field; commas
+    inside quoted fields do not split. The field count is the array size.
+    """
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1)
+
+    def unquote(t: Column) -> Column:
+        quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
+        inner = F.replace(t.substr(F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
+        return F.when(quoted, inner).otherwise(t)
+
+    return F.transform(tokens, unquote)
 
 
 def day_of_path(path: Column) -> Column:
@@ -62,10 +67,8 @@ def _flag(text: Column) -> Column:
 
 
 def _split_price_lines(lines: DataFrame) -> DataFrame:
-    body = data_lines(lines)
-    return body.select(
-        "path", "line_no", "line", "text", _text_fields(F.col("text"), 8).alias("f"), field_count(F.col("text")).alias("n_fields")
-    )
+    body = data_lines(lines).select("path", "line_no", "line", csv_fields(F.col("text")).alias("f"))
+    return body.withColumn("n_fields", F.size("f"))
 
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:
@@ -74,14 +77,14 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     return _split_price_lines(lines).select(
         "path",
         "line_no",
-        parse_report_time(f[0]).alias("date"),
-        F.nullif(f[1], F.lit("")).alias("station_uuid"),
-        _number(f[2]).alias("diesel"),
-        _number(f[3]).alias("e5"),
-        _number(f[4]).alias("e10"),
-        _flag(f[5]).alias("diesel_change"),
-        _flag(f[6]).alias("e5_change"),
-        _flag(f[7]).alias("e10_change"),
+        parse_report_time(F.get(f, 0)).alias("date"),
+        F.nullif(F.get(f, 1), F.lit("")).alias("station_uuid"),
+        _number(F.get(f, 2)).alias("diesel"),
+        _number(F.get(f, 3)).alias("e5"),
+        _number(F.get(f, 4)).alias("e10"),
+        _flag(F.get(f, 5)).alias("diesel_change"),
+        _flag(F.get(f, 6)).alias("e5_change"),
+        _flag(F.get(f, 7)).alias("e10_change"),
         day_of_path(F.col("path")).alias("file_day"),
     )
 
@@ -89,11 +92,11 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
 def _price_fault(f: Column, n_fields: Column) -> Column:
     numbers_ok = F.lit(True)
     for i in range(2, 8):
-        numbers_ok = numbers_ok & (f[i].isNull() | (f[i] == "NaN") | f[i].rlike(PLAIN_DECIMAL))
+        numbers_ok = numbers_ok & (F.get(f, i).isNull() | (F.get(f, i) == "") | (F.get(f, i) == "NaN") | F.get(f, i).rlike(PLAIN_DECIMAL))
     return (
         F.when(n_fields != 8, "field_count")
-        .when(parse_report_time(F.coalesce(f[0], F.lit(""))).isNull(), "bad_date")
-        .when(f[1].isNull() | (f[1] == ""), "missing_station")
+        .when(parse_report_time(F.coalesce(F.get(f, 0), F.lit(""))).isNull(), "bad_date")
+        .when(F.get(f, 1).isNull() | (F.get(f, 1) == ""), "missing_station")
         .when(~numbers_ok, "bad_number")
     )
 
@@ -118,19 +121,13 @@ def station_headers(lines: DataFrame) -> DataFrame:
 
 def _split_station_lines(lines: DataFrame) -> DataFrame:
     body = data_lines(lines).join(station_headers(lines), "path")
-    return body.select(
-        "path",
-        "line_no",
-        "line",
-        "header",
-        _text_fields(F.col("text"), MAX_STATION_FIELDS).alias("f"),
-        field_count(F.col("text")).alias("n_fields"),
-    )
+    split = body.select("path", "line_no", "line", "header", csv_fields(F.col("text")).alias("f"))
+    return split.withColumn("n_fields", F.size("f"))
 
 
 def _bind(column: str) -> Column:
     idx = F.array_position(F.col("header"), column).cast("int")
-    value = F.when(idx > 0, F.element_at(F.col("f"), F.greatest(idx, F.lit(1))))
+    value = F.when(idx > 0, F.try_element_at(F.col("f"), F.greatest(idx, F.lit(1))))
     return F.nullif(value, F.lit(""))
 
 

@@ -91,16 +91,18 @@ def test_price_quarantine_reasons(spark):
         ("l/prices/2023/01/2023-01-02-prices.csv", 7, '2023-01-02 10:00:00+01,abc,"1,5",1.6,1.7,1,0,1'),
         ("l/prices/2023/01/2023-01-02-prices.csv", 8, "2023-01-02 10:00:00+01,abc,NaN,1.6,1.7,1,0,1\r"),
         ("l/prices/2023/01/2023-01-02-prices.csv", 9, ""),
+        ("l/prices/2023/01/2023-01-02-prices.csv", 10, "2023-01-02 10:00:00,abc,1.5,,1.7,1,,1"),
     ]
     lines = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "line_id long, path string, line_no int, line string")
     faults = {r["line_no"]: r["reason"] for r in price_line_faults(lines).collect()}
     assert faults == {3: "field_count", 4: "bad_date", 5: "bad_date", 6: "missing_station", 7: "bad_number"}
     parsed = {r["line_no"]: r for r in parse_price_lines(lines).collect()}
-    assert set(parsed) == {2, 3, 4, 5, 6, 7, 8}
+    assert set(parsed) == {2, 3, 4, 5, 6, 7, 8, 10}
+    assert parsed[10]["date"] == dt.datetime(2023, 1, 2, 10, 0) and parsed[10]["e5"] is None
     assert parsed[2]["date"] == dt.datetime(2023, 1, 2, 9, 0) and parsed[2]["file_day"] == dt.date(2023, 1, 2)
     assert parsed[7]["diesel"] is None and parsed[3]["e10_change"] is None
     assert parsed[8]["diesel"] != parsed[8]["diesel"]
-    assert {r["line_no"] for r in clean_price_lines(lines).collect()} == {2, 8}
+    assert {r["line_no"] for r in clean_price_lines(lines).collect()} == {2, 8, 10}
 
 
 def test_station_lines_bind_by_header(spark):
