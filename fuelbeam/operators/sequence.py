@@ -21,14 +21,16 @@ def with_neighbour(
     keys: Sequence[str],
     order: Sequence[str],
     payload: Sequence[str],
-    bucket: Column,
+    bucket: Column | str,
     direction: str = "previous",
     prefix: str | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for every payload column, taken from the neighbouring row.
 
     Rows are ordered by ``order`` ascending, nulls first, within each key.
-    ``bucket`` must be non-null and never decrease along that order. Rows
+    ``bucket`` must be non-null and never decrease along that order; pass
+    the name of an existing column to reuse a partitioning on
+    ``(keys, bucket)`` that the input already has. Rows
     with equal order values must agree on the payload. The first (or last)
     row of a key gets nulls.
     """
@@ -39,17 +41,20 @@ def with_neighbour(
     keys, order, payload = list(keys), list(order), list(payload)
     shift = F.lag if previous else F.lead
 
-    base = df.withColumn("_bucket", bucket)
+    if isinstance(bucket, str):
+        base, b = df, bucket
+    else:
+        base, b = df.withColumn("_bucket", bucket), "_bucket"
     row = F.struct(*[F.col(c).alias(c) for c in payload])
 
-    within = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    within = Window.partitionBy(*keys, b).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     shifted = base.withColumn("_nb", shift(row).over(within))
 
     edge = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)], row.alias("_row"))
-    edges = base.groupBy(*keys, "_bucket").agg((F.max(edge) if previous else F.min(edge)).alias("_edge"))
-    across = Window.partitionBy(*keys).orderBy("_bucket")
-    carry = edges.select(*keys, "_bucket", shift(F.col("_edge._row")).over(across).alias("_carry"))
+    edges = base.groupBy(*keys, b).agg((F.max(edge) if previous else F.min(edge)).alias("_edge"))
+    across = Window.partitionBy(*keys).orderBy(b)
+    carry = edges.select(*keys, b, shift(F.col("_edge._row")).over(across).alias("_carry"))
 
-    joined = shifted.join(carry, [*keys, "_bucket"], "left")
+    joined = shifted.join(carry, [*keys, b], "left")
     nb = F.coalesce(F.col("_nb"), F.col("_carry"))
     return joined.select(*[shifted[c] for c in df.columns], *[nb[c].alias(prefix + c) for c in payload])

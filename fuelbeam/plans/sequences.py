@@ -26,24 +26,32 @@ def hour_bucket(col: str = "date"):
     return F.date_trunc("hour", F.col(col))
 
 
+def by_station_hour(df: DataFrame) -> DataFrame:
+    """Hash-partition reports once on (station, hour).
+
+    De-duplication, per-(station, hour) windows and the neighbour join all
+    accept this partitioning, so the reports cross the network only once.
+    """
+    return df.withColumn("_hour", hour_bucket()).repartition("station_uuid", "_hour")
+
+
 def _distinct_timed_reports(spark: SparkSession, root: str) -> DataFrame:
-    return (
-        price_reports(spark, root)
-        .where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
-        .dropDuplicates(PRICE_COLUMNS)
-    )
+    reports = price_reports(spark, root).where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
+    return by_station_hour(reports).dropDuplicates([*PRICE_COLUMNS, "_hour"])
 
 
 def price_jump_events(spark: SparkSession, root: str, threshold: float = 0.10) -> DataFrame:
     """Changes of at least ``threshold`` between a station's consecutive valid reports of a fuel."""
     reports = _distinct_timed_reports(spark, root).select(
-        "station_uuid", "date", *[F.col(f).alias(f"_o_{f}") for f in FUELS], *FUELS
+        "station_uuid", "date", "_hour", *[F.col(f).alias(f"_o_{f}") for f in FUELS], *FUELS
     )
-    long = reports.unpivot(["station_uuid", "date", *[f"_o_{f}" for f in FUELS]], list(FUELS), "fuel", "price").where(
+    # explode (unlike unpivot) keeps the (station, hour) partitioning of its input.
+    per_fuel = F.array(*[F.struct(F.lit(f).alias("fuel"), F.col(f).alias("price")) for f in FUELS])
+    long = reports.select("station_uuid", "date", "_hour", *[f"_o_{f}" for f in FUELS], F.inline(per_fuel)).where(
         is_valid_price("price")
     )
     paired = with_neighbour(
-        long, ["station_uuid", "fuel"], ["date", *[f"_o_{f}" for f in FUELS]], ["date", "price"], hour_bucket()
+        long, ["station_uuid", "fuel"], ["date", *[f"_o_{f}" for f in FUELS]], ["date", "price"], "_hour"
     )
     delta = F.col("price") - F.col("prev_price")
     return paired.where(F.abs(delta) >= threshold - 1e-9).select(
@@ -62,7 +70,7 @@ def change_flag_consistency(spark: SparkSession, root: str) -> DataFrame:
     flags = [f"{f}_change" for f in FUELS]
     reports = _distinct_timed_reports(spark, root).withColumn("_one", F.lit(1))
     # "_one" marks that a previous row exists even when all its prices are null.
-    paired = with_neighbour(reports, ["station_uuid"], ["date", *FUELS, *flags], [*FUELS, "_one"], hour_bucket())
+    paired = with_neighbour(reports, ["station_uuid"], ["date", *FUELS, *flags], [*FUELS, "_one"], "_hour")
     per_fuel = F.array(
         *[
             F.struct(
@@ -99,13 +107,11 @@ def reporting_gaps(
 ) -> DataFrame:
     """Periods longer than ``min_gap`` in which a station sent no report (German days first..last)."""
     start, end = _berlin_range(first, last)
-    times = (
-        price_reports(spark, root)
-        .where(F.col("station_uuid").isNotNull() & (F.col("date") >= start) & (F.col("date") < end))
-        .select("station_uuid", "date")
-        .distinct()
+    reports = price_reports(spark, root).where(
+        F.col("station_uuid").isNotNull() & (F.col("date") >= start) & (F.col("date") < end)
     )
-    paired = with_neighbour(times, ["station_uuid"], ["date"], ["date"], hour_bucket())
+    times = by_station_hour(reports.select("station_uuid", "date")).distinct()
+    paired = with_neighbour(times, ["station_uuid"], ["date"], ["date"], "_hour")
     micros = F.unix_micros("date") - F.unix_micros("prev_date")
     return paired.where(micros > int(min_gap.total_seconds() * 1_000_000)).select(
         "station_uuid",
@@ -125,18 +131,11 @@ def time_weighted_daily_price(
     midnights (days of 23, 24 or 25 hours) and the pieces are summed per day.
     """
     start, end = _berlin_range(first, last)
-    reports = (
-        price_reports(spark, root)
-        .where(
-            F.col("station_uuid").isNotNull()
-            & (F.col("date") >= start)
-            & (F.col("date") < end)
-            & is_valid_price("diesel")
-        )
-        .groupBy("station_uuid", "date")
-        .agg(F.min("diesel").alias("price"))
+    valid = price_reports(spark, root).where(
+        F.col("station_uuid").isNotNull() & (F.col("date") >= start) & (F.col("date") < end) & is_valid_price("diesel")
     )
-    held = with_neighbour(reports, ["station_uuid"], ["date"], ["date"], hour_bucket(), direction="next")
+    reports = by_station_hour(valid).groupBy("station_uuid", "_hour", "date").agg(F.min("diesel").alias("price"))
+    held = with_neighbour(reports, ["station_uuid"], ["date"], ["date"], "_hour", direction="next")
     held = held.withColumn("_until", F.coalesce(F.col("next_date"), end))
     t0 = F.unix_micros("date") / 1e6
     t1 = F.unix_micros("_until") / 1e6
