@@ -145,6 +145,18 @@ def highest_e10_job(spark: SparkSession, root: str) -> DataFrame:
     return run_highest_e10_job(price_reports(spark, root))
 
 
+def highest_e10(spark: SparkSession, root: str) -> DataFrame:
+    """Reports of 2023 at the three highest distinct valid E10 prices (no ceiling)."""
+    result = highest_e10_job(spark, root)
+    return result.where(F.col("result") == "max").drop("result")
+
+
+def highest_e10_under_ceiling(spark: SparkSession, root: str) -> DataFrame:
+    """Reports of 2023 at the three highest distinct valid E10 prices strictly below 3.00."""
+    result = highest_e10_job(spark, root)
+    return result.where(F.col("result") == "under_threshold").drop("result")
+
+
 def highest_e10_price_list(spark: SparkSession, root: str) -> DataFrame:
     """The ordered price lists of the job: ``(result, rank, price)``; fails when no price is valid."""
     prices = price_reports(spark, root)
@@ -249,3 +261,9 @@ SELECT year_month, CAST(rk AS INTEGER) AS rank, e10_price, date, station_uuid FR
 WRITE_RESULTS_BY_MONTH_SQL = """
 SELECT e10_price, date, station_uuid, year_month FROM (""" + HIGHEST_E10_JOB_SQL + """) WHERE result = 'under_threshold'
 """
+
+HIGHEST_E10_SQL = """
+SELECT e10_price, date, station_uuid, year_month FROM (""" + HIGHEST_E10_JOB_SQL + """) WHERE result = 'max'
+"""
+
+HIGHEST_E10_UNDER_CEILING_SQL = WRITE_RESULTS_BY_MONTH_SQL

@@ -183,9 +183,10 @@ class PriceTableLoader:
         if not todo:
             return []
         rows = source.where(F.col("file_day").isin(todo))
+        # No repartition by day: every task writes its share of each day, so a
+        # large day is written by many tasks in parallel.
         (
-            rows.repartition("file_day")
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("file_day")
             .parquet(self.table)

@@ -34,6 +34,7 @@ def read_price_csv(
         .option("header", header)
         .option("mode", "PERMISSIVE")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[X]")
+        .option("timeZone", "UTC")
         .csv(paths if isinstance(paths, str) else list(paths))
     )
     return df.withColumn("file_day", file_day_from_name())
@@ -96,3 +97,36 @@ def daily_file_paths(root: str, kind: str, days: Sequence[dt.date]) -> list[str]
     """Paths ``<root>/<kind>/YYYY/MM/YYYY-MM-DD-<kind>.csv`` of the given days."""
     root = root.rstrip("/")
     return [f"{root}/{kind}/{d:%Y}/{d:%m}/{d:%Y-%m-%d}-{kind}.csv" for d in days]
+
+
+def staged_price_paths(root: str, days: Sequence[dt.date]) -> list[str]:
+    """Paths of price files staged as ``<root>/YYYY/M/YYYY-MM-DD.csv`` (month not padded)."""
+    root = root.rstrip("/")
+    return [f"{root}/{d:%Y}/{d.month}/{d:%Y-%m-%d}.csv" for d in days]
+
+
+def existing_paths(spark: SparkSession, paths: Sequence[str]) -> tuple[list[str], list[str]]:
+    """Split candidate file paths into those that exist and those that do not.
+
+    Listing happens on the Spark driver through the Hadoop file system of
+    each path, so object stores work too; the list holds one entry per day.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found, missing = [], []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        (found if path.getFileSystem(conf).exists(path) else missing).append(p)
+    return found, missing
+
+
+def read_price_window(
+    spark: SparkSession, root: str, as_of: dt.date, days: int, days_back: int = 1, staged: bool = False
+) -> tuple[DataFrame, list[str]]:
+    """Price reports of only the window's files, and the window paths that are missing."""
+    wanted = window_days(as_of, days, days_back)
+    paths = staged_price_paths(root, wanted) if staged else daily_file_paths(root, "prices", wanted)
+    found, missing = existing_paths(spark, paths)
+    if not found:
+        raise FileNotFoundError(f"no price file in the window ending {wanted[-1]}")
+    return read_price_csv(spark, found), missing
