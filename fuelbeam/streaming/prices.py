@@ -9,14 +9,12 @@ is rewritten, never appended twice. Readers compact the batch folders.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fuelbeam.functions import fuel_prices, is_valid_price, local_day
-from fuelbeam.schemas import FUELS, PRICE_COLUMNS, PRICE_SCHEMA
+from fuelbeam.functions import fuel_prices, local_day
+from fuelbeam.schemas import PRICE_COLUMNS, PRICE_SCHEMA
 from fuelbeam.workspace import work_dir
 
 # Reports may arrive up to three days after their German day, or one day early.

@@ -5,7 +5,6 @@ import datetime as dt
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from fuelbeam.plans import loading
 from fuelbeam.plans.highest_e10 import HIGHEST_E10_JOB_SQL
