@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from fuelbeam.functions import redact_credentials
-from fuelbeam.plans.highest_e10 import run_highest_e10_job
+from fuelbeam.plans.highest_e10 import HIGHEST_E10_JOB_SQL, run_highest_e10_job
 from fuelbeam.schemas import PRICE_COLUMNS
 from fuelbeam.sources import fetch_log, price_lines, price_reports, station_lines, station_snapshots
 from fuelbeam.sources.csv_files import window_days
@@ -245,3 +245,81 @@ SELECT * FROM price_reports WHERE file_day BETWEEN DATE '2024-01-09' AND DATE '2
 """
 
 INCREMENTAL_PRICE_LOAD_SQL = "SELECT * FROM price_reports"
+
+
+# Reference SQL for the landed-line parsers: the same field rule stated with DuckDB list functions.
+_FIELDS = r"""list_transform(
+      regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda t: CASE WHEN length(t) >= 2 AND starts_with(t, '"') AND ends_with(t, '"')
+                THEN replace(t[2:length(t) - 1], '""', '"') ELSE t END)"""
+
+_PRICE_SPLIT = f"""
+  SELECT path, line_no, line, {_FIELDS} AS f
+  FROM (SELECT *, regexp_replace(line, '\\r$', '') AS text FROM price_lines WHERE line_no > 1)
+  WHERE text <> ''
+"""
+
+_TIME_OK = r"regexp_full_match(coalesce(f[1], ''), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2})?')"
+_TIME = rf"""CASE WHEN {_TIME_OK} THEN timezone('UTC', try_strptime(substr(f[1], 1, 19), '%Y-%m-%d %H:%M:%S')
+                  - to_hours(coalesce(TRY_CAST(nullif(substr(f[1], 20), '') AS INTEGER), 0))) END"""
+_NUM = r"""CASE WHEN {c} = 'NaN' THEN CAST('NaN' AS DOUBLE)
+               WHEN regexp_full_match({c}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST({c} AS DOUBLE) END"""
+_FLAG = r"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"
+
+LOAD_PRICE_FILES_SQL = f"""
+SELECT path, line_no, {_TIME} AS date, nullif(f[2], '') AS station_uuid,
+       {_NUM.format(c='f[3]')} AS diesel, {_NUM.format(c='f[4]')} AS e5, {_NUM.format(c='f[5]')} AS e10,
+       {_FLAG.format(c='f[6]')} AS diesel_change, {_FLAG.format(c='f[7]')} AS e5_change,
+       {_FLAG.format(c='f[8]')} AS e10_change,
+       TRY_CAST(regexp_extract(path, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[^/]*$', 1) AS DATE) AS file_day
+FROM ({_PRICE_SPLIT})
+"""
+
+_NUMBER_OK = r"(x IS NULL OR x = '' OR x = 'NaN' OR regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))"
+
+QUARANTINE_PRICE_LINES_SQL = f"""
+SELECT path, line_no, line, reason FROM (
+  SELECT *, CASE WHEN len(f) <> 8 THEN 'field_count'
+                 WHEN ({_TIME}) IS NULL THEN 'bad_date'
+                 WHEN f[2] IS NULL OR f[2] = '' THEN 'missing_station'
+                 WHEN NOT list_bool_and(list_transform(f[3:8], lambda x: {_NUMBER_OK})) THEN 'bad_number' END AS reason
+  FROM ({_PRICE_SPLIT}))
+WHERE reason IS NOT NULL
+"""
+
+_STATION_SPLIT = f"""
+  SELECT b.path, b.line_no, b.line, h.header, {_FIELDS} AS f
+  FROM (SELECT *, regexp_replace(line, '\\r$', '') AS text FROM station_lines WHERE line_no > 1) b
+  JOIN (SELECT path, string_split(regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r$', ''), ',') AS header
+        FROM station_lines WHERE line_no = 1) h USING (path)
+  WHERE b.text <> ''
+"""
+
+
+def _bound(c: str) -> str:
+    return f"nullif(f[list_position(header, '{c}')], '')"
+
+
+LOAD_STATION_FILES_SQL = f"""
+SELECT path, line_no, TRY_CAST(regexp_extract(path, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})[^/]*$', 1) AS DATE) AS day,
+       {', '.join(f'{_bound(c)} AS {c}' for c in ['uuid', 'name', 'brand', 'street', 'house_number', 'post_code', 'city', 'latitude', 'longitude', 'first_active', 'openingtimes_json'])}
+FROM ({_STATION_SPLIT})
+"""
+
+_TRIM = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+_COORD_BAD = r"({t} IS NOT NULL AND {t} <> '' AND NOT regexp_full_match({t}, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'))"
+
+QUARANTINE_STATION_LINES_SQL = f"""
+SELECT path, line_no, line, reason FROM (
+  SELECT *, CASE WHEN len(f) <> len(header) THEN 'field_count'
+                 WHEN {_bound('uuid')} IS NULL THEN 'missing_uuid'
+                 WHEN NOT regexp_full_match({_bound('uuid')}, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}') THEN 'bad_uuid'
+                 WHEN {_COORD_BAD.format(t=_TRIM.format(c=_bound('latitude')))} OR {_COORD_BAD.format(t=_TRIM.format(c=_bound('longitude')))} THEN 'bad_coordinates'
+                 WHEN NOT coalesce(regexp_full_match({_bound('post_code')}, '[0-9]{{5}}'), false) THEN 'bad_post_code' END AS reason
+  FROM ({_STATION_SPLIT}))
+WHERE reason IS NOT NULL
+"""
+
+HIGHEST_E10_FROM_FILES_SQL = (
+    "WITH price_reports AS (" + LOAD_PRICE_FILES_SQL + ") SELECT * FROM (" + HIGHEST_E10_JOB_SQL + ")"
+)

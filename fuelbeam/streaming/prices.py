@@ -178,7 +178,7 @@ WITH t AS (SELECT * FROM price_reports WHERE date IS NOT NULL
              AND CAST(date AT TIME ZONE 'Europe/Berlin' AS DATE) BETWEEN file_day - 3 AND file_day + 1),
 l AS (SELECT date, 'diesel' AS fuel, diesel AS price FROM t UNION ALL SELECT date, 'e5', e5 FROM t
       UNION ALL SELECT date, 'e10', e10 FROM t)
-SELECT date_trunc('hour', date) AS window_start, fuel, count(*) AS n_reports, min(price) AS min_price, max(price) AS max_price
+SELECT timezone('UTC', date_trunc('hour', date AT TIME ZONE 'UTC')) AS window_start, fuel, count(*) AS n_reports, min(price) AS min_price, max(price) AS max_price
 FROM l WHERE price IS NOT NULL AND NOT isnan(price) AND price > 0 GROUP BY 1, 2
 """
 

@@ -200,3 +200,18 @@ def test_highest_e10_from_files_matches_typed_parse(spark, data_root, scale, tmp
     folder = str(tmp_path / "typed")
     parsed.write.parquet(f"{folder}/price_reports.parquet")
     assert_same(loading.highest_e10_from_files(spark, root), folder, HIGHEST_E10_JOB_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_line_parsers_match_reference_sql(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    assert_same(loading.load_price_files(spark, root), root, loading.LOAD_PRICE_FILES_SQL)
+    assert_same(loading.quarantine_price_lines(spark, root), root, loading.QUARANTINE_PRICE_LINES_SQL)
+    assert_same(loading.load_station_files(spark, root), root, loading.LOAD_STATION_FILES_SQL)
+    assert_same(loading.quarantine_station_lines(spark, root), root, loading.QUARANTINE_STATION_LINES_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_highest_e10_from_files_matches_reference_sql(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    assert_same(loading.highest_e10_from_files(spark, root), root, loading.HIGHEST_E10_FROM_FILES_SQL)
