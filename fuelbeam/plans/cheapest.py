@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelbeam.functions import area_of_post_code, haversine_km, is_valid_price, trim_space
+from fuelbeam.functions import area_of_post_code, berlin_day_start_seconds, haversine_km, is_valid_price, trim_space
 from fuelbeam.operators import nearest_rank_percentiles, ranked_values
 from fuelbeam.plans.history import berlin_midnight_after
 from fuelbeam.plans.sql_parts import VALID_COORDINATES, five_digits, trimmed, valid
@@ -134,6 +134,35 @@ def cheapest_price_support(
     )
 
 
+def cheapest_price_support_daily(
+    spark: SparkSession, root: str, stale_after: dt.timedelta = dt.timedelta(hours=12), n: int = 3
+) -> DataFrame:
+    """For every snapshot day: thin or stale reporting behind each station of that day's cheapest-diesel answer.
+
+    The answer's (day, station) pairs are few, so the reports are first
+    narrowed to them by a semi-join and only then aggregated.
+    """
+    stations = station_snapshots(spark, root)
+    prices = price_reports(spark, root)
+    answer = cheapest_rows(stations, prices, "diesel", n, by_day=True).select("day", "station_uuid").distinct()
+    valid = prices.where(is_valid_price("diesel")).withColumnRenamed("file_day", "day")
+    support = (
+        valid.join(answer, ["day", "station_uuid"], "left_semi")
+        .groupBy("day", "station_uuid")
+        .agg(F.min("diesel").alias("min_diesel"), F.count(F.lit(1)).alias("n_reports"), F.max("date").alias("last_report"))
+    )
+    stale_before = berlin_day_start_seconds(F.date_add("day", 1)) - int(stale_after.total_seconds())
+    return support.select(
+        "day",
+        "station_uuid",
+        "min_diesel",
+        "n_reports",
+        "last_report",
+        (F.col("n_reports") < 3).alias("thin"),
+        F.coalesce(F.unix_timestamp("last_report") < stale_before, F.lit(True)).alias("stale"),
+    )
+
+
 def cheapest_within_radius(
     spark: SparkSession,
     root: str,
@@ -259,3 +288,13 @@ SELECT area, CAST(max(n) AS BIGINT) AS n_reports,
        min(diesel) FILTER (WHERE cum * 100 >= n * 90) AS p90
 FROM w GROUP BY area
 """
+
+CHEAPEST_PRICE_SUPPORT_DAILY_SQL = f"""
+WITH a AS (SELECT DISTINCT day, station_uuid FROM ({DAILY_CHEAPEST_DIESEL_SQL}))
+SELECT a.day, p.station_uuid, min(p.diesel) AS min_diesel, count(*) AS n_reports, max(p.date) AS last_report,
+       count(*) < 3 AS thin,
+       coalesce(epoch(max(p.date)) < epoch(timezone('Europe/Berlin', CAST(a.day + 1 AS TIMESTAMP))) - 43200, true) AS stale
+FROM price_reports p JOIN a ON p.station_uuid = a.station_uuid AND p.file_day = a.day
+WHERE {valid('p.diesel')}
+GROUP BY a.day, p.station_uuid
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fuelbeam.plans import cheapest, history, market, sequences, stations
+from fuelbeam.plans import cheapest, history, market, regional, sequences, stations
 from tests.oracle import assert_same
 
 CASES = [
@@ -49,6 +49,8 @@ CASES = [
     (sequences.change_flag_consistency, sequences.CHANGE_FLAG_CONSISTENCY_SQL),
     (sequences.reporting_gaps, sequences.REPORTING_GAPS_SQL),
     (sequences.time_weighted_daily_price, sequences.TIME_WEIGHTED_DAILY_PRICE_SQL),
+    (regional.regional_daily_prices, regional.REGIONAL_DAILY_PRICES_SQL),
+    (cheapest.cheapest_price_support_daily, cheapest.CHEAPEST_PRICE_SUPPORT_DAILY_SQL),
 ]
 
 
