@@ -16,7 +16,7 @@ from fuelbeam.functions.time import (
     local_day,
     local_hour,
     local_iso_weekday,
-    local_time,
+    local_micros,
     year_month,
 )
 from fuelbeam.functions.geo import EARTH_RADIUS_KM, haversine_km
@@ -34,7 +34,7 @@ __all__ = [
     "local_day",
     "local_hour",
     "local_iso_weekday",
-    "local_time",
+    "local_micros",
     "normalise_brand",
     "parse_plain_decimal",
     "redact_credentials",

@@ -1,8 +1,9 @@
 """Time helpers that give the same answer whatever the session time zone is.
 
-Report times are instants. Local (German) calendar values come from
-``convert_timezone``, which yields a wall-clock ``TIMESTAMP_NTZ``; epoch seconds
-come from ``unix_timestamp``, which reads an instant's value directly.
+Report times are instants. ``from_utc_timestamp`` shifts an instant's
+microseconds to a zone's wall clock without reading the session zone;
+calendar fields are then taken from those microseconds by integer
+arithmetic, which keeps the whole expression in generated code.
 """
 
 from __future__ import annotations
@@ -12,34 +13,37 @@ from pyspark.sql import functions as F
 
 # Time zone in which the source publishes report times.
 BERLIN = "Europe/Berlin"
+_DAY_MICROS = 86_400_000_000
+_HOUR_MICROS = 3_600_000_000
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def local_time(ts: str | Column, tz: str = BERLIN) -> Column:
-    """Wall-clock time of an instant in ``tz`` as ``TIMESTAMP_NTZ``."""
-    return F.convert_timezone(None, F.lit(tz), _col(ts))
+def local_micros(ts: str | Column, tz: str = BERLIN) -> Column:
+    """Wall-clock time of an instant in ``tz``, as microseconds since 1970-01-01 00:00."""
+    return F.unix_micros(F.from_utc_timestamp(_col(ts), tz))
 
 
 def local_day(ts: str | Column, tz: str = BERLIN) -> Column:
     """Calendar date of an instant in ``tz``."""
-    return F.to_date(local_time(ts, tz))
+    return F.date_from_unix_date(F.floor(local_micros(ts, tz) / _DAY_MICROS).cast("int"))
 
 
 def local_hour(ts: str | Column, tz: str = BERLIN) -> Column:
-    return F.hour(local_time(ts, tz))
+    """Hour of day (0 to 23) of an instant in ``tz``."""
+    return F.pmod(F.floor(local_micros(ts, tz) / _HOUR_MICROS), F.lit(24)).cast("int")
 
 
 def local_iso_weekday(ts: str | Column, tz: str = BERLIN) -> Column:
-    """ISO day of week, 1 = Monday to 7 = Sunday."""
-    return F.weekday(local_time(ts, tz)) + 1
+    """ISO day of week, 1 = Monday to 7 = Sunday (1970-01-01 was a Thursday)."""
+    return (F.pmod(F.unix_date(local_day(ts, tz)) + 3, F.lit(7)) + 1).cast("int")
 
 
 def year_month(ts: str | Column, tz: str = "UTC") -> Column:
     """``yyyy-MM`` of an instant in ``tz``; null for a null time."""
-    return F.date_format(local_time(ts, tz), "yyyy-MM")
+    return F.date_format(local_day(ts, tz), "yyyy-MM")
 
 
 def epoch_seconds(ts: str | Column) -> Column:
@@ -48,6 +52,6 @@ def epoch_seconds(ts: str | Column) -> Column:
 
 
 def berlin_day_start_seconds(day: str | Column, tz: str = BERLIN) -> Column:
-    """Epoch seconds of local midnight that starts ``day`` in ``tz``."""
-    midnight = F.to_timestamp_ntz(F.date_format(_col(day), "yyyy-MM-dd"))
-    return F.unix_timestamp(F.convert_timezone(F.lit(tz), F.lit("UTC"), midnight))
+    """Epoch seconds of the local midnight that starts ``day`` in ``tz``."""
+    wall_midnight = F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * 86400)
+    return F.unix_timestamp(F.to_utc_timestamp(wall_midnight, tz))

@@ -41,17 +41,24 @@ def distinct_price_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_price_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per file day and fuel: count, stations, min, max, mean, exact median, sample deviation."""
+    """Per file day and fuel: count, stations, min, max, mean, exact median, sample deviation.
+
+    The median is its own aggregate: mixed with the distinct station count,
+    Spark would expand every row into the distinct-count rewrite.
+    """
     long = fuel_prices(price_reports(spark, root), ["station_uuid", "file_day"])
-    return long.groupBy("file_day", "fuel").agg(
+    stats = long.groupBy("file_day", "fuel").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.count_distinct("station_uuid").alias("n_stations"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.avg("price").alias("mean_price"),
-        F.median("price").alias("median_price"),
         F.stddev_samp("price").alias("stddev_price"),
     )
+    medians = long.groupBy("file_day", "fuel").agg(F.median("price").alias("median_price"))
+    return stats.join(medians, ["file_day", "fuel"]).select(
+        "file_day", "fuel", "n_reports", "n_stations", "min_price", "max_price", "mean_price", "median_price", "stddev_price"
+    )
 
 
 def monthly_price_summary(spark: SparkSession, root: str) -> DataFrame:
