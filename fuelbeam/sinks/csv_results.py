@@ -8,18 +8,39 @@ writing task. Times are written with milliseconds and an offset.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
-def _dir(path: str, *parts: str) -> str:
-    return "/".join([path.rstrip("/"), *parts])
+# Entries a Spark result folder holds; anything else means the folder is not an earlier result.
+RESULT_ENTRY = re.compile(r"^(part-.*|_SUCCESS|_committed_.*|_started_.*|\..*\.crc|year_month=.*)$")
+
+
+def ensure_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite a folder that is not an earlier result (for example a data folder).
+
+    Overwriting replaces earlier output of the same writer; a mistyped
+    path must not wipe unrelated files.
+    """
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return
+    if not fs.getFileStatus(target).isDirectory():
+        raise ValueError(f"refusing to replace {path}: it is a file, not an earlier result folder")
+    strangers = [st.getPath().getName() for st in fs.listStatus(target) if not RESULT_ENTRY.match(st.getPath().getName())]
+    if strangers:
+        raise ValueError(f"refusing to replace {path}: it holds {strangers[:3]}, which no earlier result wrote")
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as one CSV file with a header under ``path``, replacing earlier output."""
+    ensure_replaceable(df.sparkSession, path.rstrip("/"))
     (
         df.repartition(1)
         .write.mode("overwrite")
@@ -31,6 +52,7 @@ def write_single_csv(df: DataFrame, path: str) -> None:
 
 def write_by_month(df: DataFrame, path: str, column: str = "year_month") -> None:
     """Write one CSV folder per value of ``column`` (``year_month=yyyy-MM``), replacing the path."""
+    ensure_replaceable(df.sparkSession, path.rstrip("/"))
     (
         df.repartition(column)
         .write.mode("overwrite")

@@ -119,3 +119,19 @@ def test_job_matches_reference_sql(spark, data_root, scale):
     assert_same(h.monthly_highest_e10(spark, root), root, h.MONTHLY_HIGHEST_E10_SQL)
     assert_same(h.write_results_by_month(spark, root), root, h.WRITE_RESULTS_BY_MONTH_SQL)
     assert_same(h.highest_e10_records(h.price_reports(spark, root)), root, h.HIGHEST_E10_JOB_SQL)
+
+
+def test_writer_refuses_to_replace_a_foreign_folder(spark, tmp_out):
+    import os
+
+    from fuelbeam.sinks import write_single_csv
+
+    os.makedirs(f"{tmp_out}/data")
+    with open(f"{tmp_out}/data/keep.txt", "w") as fh:
+        fh.write("not a result")
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(ValueError):
+        write_single_csv(df, f"{tmp_out}/data")
+    assert os.path.exists(f"{tmp_out}/data/keep.txt")
+    write_single_csv(df, f"{tmp_out}/fresh")
+    write_single_csv(df, f"{tmp_out}/fresh/")

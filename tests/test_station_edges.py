@@ -9,6 +9,7 @@ from fuelbeam.plans.stations import southernmost_stations, valid_coordinates
 from fuelbeam.schemas import STATION_SCHEMA
 
 
+# Station rows below are made up for the tests.
 def _stations(spark, rows):
     full = [(u, f"n-{u}", "b", "s", "1", "01067", "c", lat, lon, None, None, d) for u, lat, lon, d in rows]
     return spark.createDataFrame(full, STATION_SCHEMA)
