@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 
 from fuelbeam.functions import redact_credentials
 from fuelbeam.plans.highest_e10 import HIGHEST_E10_JOB_SQL, run_highest_e10_job
-from fuelbeam.schemas import PRICE_COLUMNS
+from fuelbeam.schemas import PRICE_COLUMNS, PRICE_SCHEMA
 from fuelbeam.sources import fetch_log, price_lines, price_reports, station_lines, station_snapshots
 from fuelbeam.sources.csv_files import window_days
 from fuelbeam.sources.landed import (
@@ -195,7 +195,8 @@ class PriceTableLoader:
         return todo
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.table).select(*PRICE_COLUMNS)
+        """The loaded table with the declared schema (the day column comes from the folder names)."""
+        return self.spark.read.schema(PRICE_SCHEMA).parquet(self.table).select(*PRICE_COLUMNS)
 
 
 def incremental_price_load(spark: SparkSession, root: str, days_per_batch: int = 31, table: str | None = None) -> DataFrame:
