@@ -1,5 +1,7 @@
 """Each query against its reference SQL, on a regular and on the odd (dirty, repeated) tables."""
 
+from collections import Counter
+
 import pytest
 
 from fuelbeam.plans import cheapest, history, market, regional, sequences, stations
@@ -59,3 +61,20 @@ CASES = [
 def test_query_matches_reference_sql(spark, data_root, scale, query, sql):
     root = f"{data_root}/{scale}"
     assert_same(query(spark, root), root, sql)
+
+
+def test_daily_history_merge_equals_batch_history(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from fuelbeam.sources import station_snapshots
+
+    stations = station_snapshots(spark, f"{data_root}/odd")
+    days = sorted(r["day"] for r in stations.select("day").distinct().collect())[:12]
+    subset = stations.where(F.col("day").isin(days))
+    first, rest = subset.where(F.col("day").isin(days[:5])), subset.where(F.col("day").isin(days[5:]))
+    # A restart: the first days are merged, then the history is carried into a second run.
+    merged = history.merge_history_days(rest, history.merge_history_days(first))
+    cols = history.history_runs(subset).columns
+    got = Counter(tuple(r) for r in merged.select(*cols).collect())
+    want = Counter(tuple(r) for r in history.history_runs(subset).collect())
+    assert got == want
