@@ -48,22 +48,22 @@ def cheapest_rows(
     """
     day = ["day"] if by_day else []
     listed = stations.where(F.col("uuid").isNotNull()).select(*day, "uuid").distinct()
-    valid_prices = prices.where(is_valid_price(fuel)).withColumnRenamed("file_day", "day") if by_day else prices.where(is_valid_price(fuel))
+    valid_prices = prices.where(is_valid_price(fuel))
+    if by_day:
+        valid_prices = valid_prices.withColumnRenamed("file_day", "day")
     pairs = valid_prices.select(*day, F.col("station_uuid").alias("uuid"), fuel).distinct()
     candidates = pairs.join(listed, [*day, "uuid"], "left_semi")
     chosen = F.broadcast(ranked_values(candidates, fuel, n, largest=False, by=day))  # n rows per day
     hits = valid_prices.join(chosen, [*day, fuel])
-    details = stations.select(
-        *[F.col("day").alias("_s_day")] * bool(by_day), *[F.col(c).alias(f"_s_{c}") for c in STATION_DETAILS]
-    )
+    # Station columns get a prefix: the station list is also an input of `chosen`.
+    details = stations.select(*[F.col(c).alias(f"_s_{c}") for c in [*day, *STATION_DETAILS]])
     cond = F.col("station_uuid") == F.col("_s_uuid")
     if by_day:
         cond = cond & (F.col("day") == F.col("_s_day"))
-    joined = hits.join(details, cond)
     cols = [F.col(f"_s_{c}").alias(c) for c in STATION_DETAILS] + [F.col("date"), F.col("station_uuid"), F.col(fuel)]
     if by_day:
         cols = [F.col("day"), F.col("rank").cast("int").alias("rank")] + cols
-    return joined.select(*cols)
+    return hits.join(details, cond).select(*cols)
 
 
 def result_profile(df: DataFrame) -> DataFrame:

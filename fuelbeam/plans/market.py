@@ -68,7 +68,7 @@ def monthly_price_summary(spark: SparkSession, root: str) -> DataFrame:
     good = F.when(ok, F.col("price"))
     return long.groupBy(F.date_format("file_day", "yyyy-MM").alias("month"), "fuel").agg(
         F.count_if(ok).alias("n_valid"),
-        F.count_if(~ok | ok.isNull()).alias("n_invalid"),
+        F.count_if(~ok).alias("n_invalid"),
         F.count_distinct(F.when(ok, F.col("station_uuid"))).alias("n_stations"),
         F.avg(good).alias("avg_price"),
         F.min(good).alias("min_price"),
