@@ -1,6 +1,6 @@
 """Run one query and save its result.
 
-    spark-submit -m fuelbeam run daily_price_stats --root s3a://bucket/fuel --out s3a://bucket/results/daily
+    spark-submit --py-files fuelbeam.zip fuelbeam/__main__.py run daily_price_stats --root ROOT --out OUT
     python -m fuelbeam list
 """
 
