@@ -57,3 +57,41 @@ def test_chains_near_the_pole_and_shared_spots(spark):
     pts = {u: (la, lo) for u, la, lo in rows}
     assert got == _brute(pts, 0.05)
     assert got["c"] == ("a", 3) and "d" not in got and got["g"] == ("e", 3)
+
+
+def _union_find(edges):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    return {n: find(n) for n in list(parent)}
+
+
+def test_components_match_union_find_on_random_graphs(spark):
+    import random
+
+    from fuelbeam.operators.components import label_components
+
+    rnd = random.Random(3)
+    edges = [(f"n{rnd.randrange(60):03d}", f"n{rnd.randrange(60):03d}") for _ in range(45)]
+    edges = [(a, b) for a, b in edges if a != b]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    labels, _ = label_components(df)
+    assert {r["node"]: r["label"] for r in labels.collect()} == _union_find(edges)
+
+
+def test_long_chain_needs_few_rounds(spark):
+    from fuelbeam.operators.components import label_components
+
+    chain = [(f"n{i:04d}", f"n{i + 1:04d}") for i in range(256)]
+    labels, rounds = label_components(spark.createDataFrame(chain[::-1], "src string, dst string"))
+    assert {r["label"] for r in labels.collect()} == {"n0000"}
+    assert rounds <= 12
