@@ -5,4 +5,4 @@ them. Table data stays on the executors; only small value lists, file lists
 and load statuses ever reach the Spark driver.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
