@@ -3,9 +3,9 @@
 A window partitioned by the key alone sends every row of a key to one task;
 one station sending a tenth of all reports would then dominate the job.
 Here the window runs per ``(key, bucket)``, where the bucket (for example
-the hour of the report time) grows with the order. The first row of a bucket
-takes its neighbour from the edge row of the nearest non-empty bucket, found
-on a per-bucket aggregate that is tiny next to the input.
+the hour of the report time) grows with the order. The same window pass
+flags each bucket's edge row; those few rows, one per bucket, give the first
+row of the next non-empty bucket its neighbour.
 """
 
 from __future__ import annotations
@@ -48,12 +48,15 @@ def with_neighbour(
     row = F.struct(*[F.col(c).alias(c) for c in payload])
 
     within = Window.partitionBy(*keys, b).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    shifted = base.withColumn("_nb", shift(row).over(within))
+    # The edge row of a bucket (its last row, or first for "next") is flagged in the same window pass.
+    beyond = F.lead if previous else F.lag
+    shifted = base.withColumn("_nb", shift(row).over(within)).withColumn(
+        "_edge", beyond(F.lit(1)).over(within).isNull()
+    )
 
-    edge = F.struct(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)], row.alias("_row"))
-    edges = base.groupBy(*keys, b).agg((F.max(edge) if previous else F.min(edge)).alias("_edge"))
+    edges = shifted.where(F.col("_edge")).select(*keys, b, row.alias("_row"))
     across = Window.partitionBy(*keys).orderBy(b)
-    carry = edges.select(*keys, b, shift(F.col("_edge._row")).over(across).alias("_carry"))
+    carry = edges.select(*keys, b, shift(F.col("_row")).over(across).alias("_carry"))
 
     joined = shifted.join(carry, [*keys, b], "left")
     nb = F.coalesce(F.col("_nb"), F.col("_carry"))

@@ -1,9 +1,9 @@
 """Queries over each station's reports in time order.
 
-The previous or next report of a station comes from ``with_neighbour``,
-which windows per (station, hour) instead of per station: one station
-sends about a tenth of all reports, and a per-station window would put all
-of them into a single task.
+The previous or next report of a station comes from ``with_neighbour``.
+Ordinary stations are windowed whole; a hot station (one sends about a
+tenth of all reports) is windowed per hour and stitched across hours, so no
+task ever holds all of its reports.
 """
 
 from __future__ import annotations
@@ -21,28 +21,54 @@ from fuelbeam.schemas import FUELS, PRICE_COLUMNS
 from fuelbeam.sources import price_reports
 
 
+# A station with at least this many reports is split into hourly buckets.
+HEAVY_MIN_ROWS = 1_000_000
+# At most this many stations are split, so the list of hot stations stays small.
+MAX_HEAVY_KEYS = 1000
+
+
 def hour_bucket(col: str = "date"):
     """The hour of a report time: a bucket that grows with the time order."""
     return F.date_trunc("hour", F.col(col))
 
 
-def by_station_hour(df: DataFrame) -> DataFrame:
-    """Hash-partition reports once on (station, hour).
+def with_station_buckets(df: DataFrame, heavy_rows: int = HEAVY_MIN_ROWS) -> DataFrame:
+    """Add ``_hour``: the report hour for hot stations, one shared bucket for all others.
+
+    A station with at most ``heavy_rows`` reports is windowed whole; a hot
+    station (one sends about a tenth of all reports) is windowed per hour
+    and stitched across hours. The threshold is raised to total/1000 when
+    needed, so at most a thousand stations are split and their list is a
+    bounded broadcast.
+    """
+    counts = df.groupBy("station_uuid").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    limit = max(heavy_rows, -(-total // MAX_HEAVY_KEYS))
+    hot = counts.where(F.col("_n") >= limit).select("station_uuid", F.lit(True).alias("_hot"))
+    marked = df.join(F.broadcast(hot), "station_uuid", "left")
+    bucket = F.when(F.col("_hot"), hour_bucket()).otherwise(F.lit(None).cast("timestamp"))
+    return marked.withColumn("_hour", F.coalesce(bucket, F.lit(0).cast("timestamp"))).drop("_hot").select(*df.columns, "_hour")
+
+
+def by_station_hour(df: DataFrame, heavy_rows: int = HEAVY_MIN_ROWS) -> DataFrame:
+    """Hash-partition reports once on (station, bucket).
 
-    De-duplication, per-(station, hour) windows and the neighbour join all
+    De-duplication, per-(station, bucket) windows and the neighbour join all
     accept this partitioning, so the reports cross the network only once.
     """
-    return df.withColumn("_hour", hour_bucket()).repartition("station_uuid", "_hour")
+    return with_station_buckets(df, heavy_rows).repartition("station_uuid", "_hour")
 
 
-def _distinct_timed_reports(spark: SparkSession, root: str) -> DataFrame:
+def _distinct_timed_reports(spark: SparkSession, root: str, heavy_rows: int) -> DataFrame:
     reports = price_reports(spark, root).where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
-    return by_station_hour(reports).dropDuplicates([*PRICE_COLUMNS, "_hour"])
+    return by_station_hour(reports, heavy_rows).dropDuplicates([*PRICE_COLUMNS, "_hour"])
 
 
-def price_jump_events(spark: SparkSession, root: str, threshold: float = 0.10) -> DataFrame:
+def price_jump_events(
+    spark: SparkSession, root: str, threshold: float = 0.10, heavy_rows: int = HEAVY_MIN_ROWS
+) -> DataFrame:
     """Changes of at least ``threshold`` between a station's consecutive valid reports of a fuel."""
-    reports = _distinct_timed_reports(spark, root).select(
+    reports = _distinct_timed_reports(spark, root, heavy_rows).select(
         "station_uuid", "date", "_hour", *[F.col(f).alias(f"_o_{f}") for f in FUELS], *FUELS
     )
     # explode (unlike unpivot) keeps the (station, hour) partitioning of its input.
@@ -65,10 +91,10 @@ def price_jump_events(spark: SparkSession, root: str, threshold: float = 0.10) -
     )
 
 
-def change_flag_consistency(spark: SparkSession, root: str) -> DataFrame:
+def change_flag_consistency(spark: SparkSession, root: str, heavy_rows: int = HEAVY_MIN_ROWS) -> DataFrame:
     """Per fuel: how often the published change flag agrees with an actual price change."""
     flags = [f"{f}_change" for f in FUELS]
-    reports = _distinct_timed_reports(spark, root).withColumn("_one", F.lit(1))
+    reports = _distinct_timed_reports(spark, root, heavy_rows).withColumn("_one", F.lit(1))
     # "_one" marks that a previous row exists even when all its prices are null.
     paired = with_neighbour(reports, ["station_uuid"], ["date", *FUELS, *flags], [*FUELS, "_one"], "_hour")
     per_fuel = F.array(
@@ -104,13 +130,14 @@ def reporting_gaps(
     first: dt.date = dt.date(2023, 1, 1),
     last: dt.date = dt.date(2024, 1, 31),
     min_gap: dt.timedelta = dt.timedelta(hours=24),
+    heavy_rows: int = HEAVY_MIN_ROWS,
 ) -> DataFrame:
     """Periods longer than ``min_gap`` in which a station sent no report (German days first..last)."""
     start, end = _berlin_range(first, last)
     reports = price_reports(spark, root).where(
         F.col("station_uuid").isNotNull() & (F.col("date") >= start) & (F.col("date") < end)
     )
-    times = by_station_hour(reports.select("station_uuid", "date")).distinct()
+    times = by_station_hour(reports.select("station_uuid", "date"), heavy_rows).distinct()
     paired = with_neighbour(times, ["station_uuid"], ["date"], ["date"], "_hour")
     micros = F.unix_micros("date") - F.unix_micros("prev_date")
     return paired.where(micros > int(min_gap.total_seconds() * 1_000_000)).select(
@@ -122,7 +149,11 @@ def reporting_gaps(
 
 
 def time_weighted_daily_price(
-    spark: SparkSession, root: str, first: dt.date = dt.date(2023, 1, 1), last: dt.date = dt.date(2024, 1, 31)
+    spark: SparkSession,
+    root: str,
+    first: dt.date = dt.date(2023, 1, 1),
+    last: dt.date = dt.date(2024, 1, 31),
+    heavy_rows: int = HEAVY_MIN_ROWS,
 ) -> DataFrame:
     """Time-weighted average diesel price per station and German day.
 
@@ -134,7 +165,7 @@ def time_weighted_daily_price(
     valid = price_reports(spark, root).where(
         F.col("station_uuid").isNotNull() & (F.col("date") >= start) & (F.col("date") < end) & is_valid_price("diesel")
     )
-    reports = by_station_hour(valid).groupBy("station_uuid", "_hour", "date").agg(F.min("diesel").alias("price"))
+    reports = by_station_hour(valid, heavy_rows).groupBy("station_uuid", "_hour", "date").agg(F.min("diesel").alias("price"))
     held = with_neighbour(reports, ["station_uuid"], ["date"], ["date"], "_hour", direction="next")
     held = held.withColumn("_until", F.coalesce(F.col("next_date"), end))
     t0 = F.unix_micros("date") / 1e6

@@ -78,3 +78,15 @@ def test_daily_history_merge_equals_batch_history(spark, data_root):
     got = Counter(tuple(r) for r in merged.select(*cols).collect())
     want = Counter(tuple(r) for r in history.history_runs(subset).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("query,sql", [
+    (sequences.price_jump_events, sequences.PRICE_JUMP_EVENTS_SQL),
+    (sequences.change_flag_consistency, sequences.CHANGE_FLAG_CONSISTENCY_SQL),
+    (sequences.reporting_gaps, sequences.REPORTING_GAPS_SQL),
+    (sequences.time_weighted_daily_price, sequences.TIME_WEIGHTED_DAILY_PRICE_SQL),
+], ids=lambda v: getattr(v, "__name__", "sql"))
+def test_sequences_with_hot_stations_split(spark, data_root, query, sql):
+    # A tiny threshold marks many stations as hot, so the hourly stitching carries real work.
+    root = f"{data_root}/sf0.01"
+    assert_same(query(spark, root, heavy_rows=200), root, sql)
