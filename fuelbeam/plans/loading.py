@@ -164,17 +164,22 @@ class PriceTableLoader:
         self.table = table.rstrip("/")
         # A folder starting with '_' is skipped by the Parquet reader of the table.
         self.manifest = f"{self.table}/_loaded_days"
+        self._done: set[dt.date] | None = None
 
     def loaded_days(self) -> set[dt.date]:
-        try:
-            rows = self.spark.read.schema("day date").json(self.manifest).collect()  # one row per loaded day
-        except AnalysisException:
-            return set()
-        return {r["day"] for r in rows}
+        """Days recorded as complete; read from the manifest once per loader."""
+        if self._done is None:
+            try:
+                rows = self.spark.read.schema("day date").json(self.manifest).collect()  # one row per loaded day
+            except AnalysisException:
+                rows = []
+            self._done = {r["day"] for r in rows}
+        return set(self._done)
 
     def _record(self, days: set[dt.date]) -> None:
         frame = self.spark.createDataFrame([(d,) for d in sorted(days)], "day date")
         frame.coalesce(1).write.mode("overwrite").json(self.manifest)
+        self._done = set(days)
 
     def load(self, source: DataFrame, days: list[dt.date], reload: bool = False) -> list[dt.date]:
         """Load the given days (one write job); returns the days written."""
