@@ -1,12 +1,16 @@
-"""Run one query and save its result.
+"""Run one query and save its result, or run an original analysis on daily CSV files.
 
     spark-submit --py-files fuelbeam.zip fuelbeam/__main__.py run daily_price_stats --root ROOT --out OUT
     python -m fuelbeam list
+    python -m fuelbeam highest-e10 --input 'raw/prices/2023/*/*.csv' --out results --top-n 3 --ceiling 3.0
+    python -m fuelbeam southernmost --root files --as-of 2026-02-10 --days 30
+    python -m fuelbeam cheapest-diesel --root files --as-of 2026-02-11
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -23,8 +27,23 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--root", required=True, help="folder holding the Parquet tables")
     run.add_argument("--out", required=True, help="output folder (replaced)")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    high = sub.add_parser("highest-e10", help="highest E10 prices of price CSV files")
+    high.add_argument("--input", required=True)
+    high.add_argument("--out", required=True)
+    high.add_argument("--top-n", type=int, default=3)
+    high.add_argument("--ceiling", type=float, default=3.0)
+    south = sub.add_parser("southernmost", help="southernmost stations over a window of station files")
+    south.add_argument("--root", required=True)
+    south.add_argument("--as-of", type=dt.date.fromisoformat, required=True)
+    south.add_argument("--days", type=int, default=30)
+    cheap = sub.add_parser("cheapest-diesel", help="cheapest diesel of the day before --as-of")
+    cheap.add_argument("--root", required=True)
+    cheap.add_argument("--as-of", type=dt.date.fromisoformat, required=True)
     args = parser.parse_args(argv)
 
+    if args.command in ("highest-e10", "southernmost", "cheapest-diesel"):
+        return _original(args)
+
     catalog = queries()
     if args.command == "list":
         print("\n".join(catalog))
@@ -40,5 +59,24 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _original(args) -> int:
+    from fuelbeam import jobs
+
+    spark = SparkSession.builder.appName(f"fuelbeam-{args.command}").getOrCreate()
+    if args.command == "highest-e10":
+        result = jobs.highest_e10_from_csv(spark, args.input, args.out, args.top_n, args.ceiling)
+        result.groupBy("result").count().show()
+    elif args.command == "southernmost":
+        result, missing = jobs.southernmost_from_csv(spark, args.root, args.as_of, args.days)
+        result.show(truncate=False)
+        if missing:
+            print(f"{len(missing)} station files missing")
+    else:
+        result, profile = jobs.cheapest_diesel_from_csv(spark, args.root, args.as_of)
+        result.show(truncate=False)
+        profile.show()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())
