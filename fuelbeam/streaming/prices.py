@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fuelbeam.functions import fuel_prices, local_day
-from fuelbeam.schemas import PRICE_COLUMNS, PRICE_SCHEMA
+from fuelbeam.schemas import FUELS, PRICE_COLUMNS, PRICE_SCHEMA
 from fuelbeam.workspace import work_dir
 
 # Reports may arrive up to three days after their German day, or one day early.
@@ -23,6 +23,8 @@ MAX_EARLY_DAYS = 1
 # Watermark delay: covers the whole accepted lateness span plus a DST hour.
 HOURLY_WATERMARK = "6 days"
 ALERT_CEILING = 3.0
+# How far behind the newest file day a re-delivered file is still recognised as a repeat.
+ALERT_DEDUPE_WINDOW = "31 days"
 
 
 def table_stream(spark: SparkSession, root: str, name: str = "price_reports", max_files: int | None = None) -> DataFrame:
@@ -134,23 +136,28 @@ def streaming_hourly_prices(spark: SparkSession, root: str, sink: str | None = N
 
 # --- alerts on implausible prices ---------------------------------------------------------
 
-def price_alerts(stream: DataFrame, ceiling: float = ALERT_CEILING) -> DataFrame:
+def price_alerts(stream: DataFrame, ceiling: float = ALERT_CEILING, dedupe_window: str = ALERT_DEDUPE_WINDOW) -> DataFrame:
     """One alert per distinct report and fuel whose price is too high, zero, negative or NaN.
 
-    Repeats carry the same file day, so de-duplication state is keyed on it
-    and dropped once the file day is a day behind the newest one.
+    Only reports that can raise an alert enter the de-duplication state, a
+    small share of all reports. Repeats carry the same file day, so the state
+    is keyed on it and dropped once the file day falls ``dedupe_window``
+    behind the newest one; a file fetched again within that window alerts once.
     """
-    keyed = stream.withColumn("_file_ts", F.to_timestamp("file_day")).withWatermark("_file_ts", "1 day")
+    def reason(p):
+        return F.when(F.isnan(p), "nan").when(p >= ceiling, "too_high").when(p == 0, "zero").when(p < 0, "negative")
+
+    suspicious = F.lit(False)
+    for f in FUELS:
+        suspicious = suspicious | reason(F.col(f)).isNotNull()
+    keyed = (
+        stream.where(suspicious)
+        .withColumn("_file_ts", F.to_timestamp("file_day"))
+        .withWatermark("_file_ts", dedupe_window)
+    )
     distinct = keyed.dropDuplicates([*PRICE_COLUMNS, "_file_ts"])
     long = fuel_prices(distinct, ["date", "station_uuid", "file_day"], valid_only=False)
-    p = F.col("price")
-    reason = (
-        F.when(F.isnan(p), "nan")
-        .when(p >= ceiling, "too_high")
-        .when(p == 0, "zero")
-        .when(p < 0, "negative")
-    )
-    return long.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+    return long.withColumn("reason", reason(F.col("price"))).where(F.col("reason").isNotNull()).select(
         "date", "station_uuid", "file_day", "fuel", "price", "reason"
     )
 
