@@ -12,9 +12,11 @@ from pyspark.errors import AnalysisException
 from fuelbeam.functions import redact_credentials
 from fuelbeam.plans.highest_e10 import HIGHEST_E10_JOB_SQL, run_highest_e10_job
 from fuelbeam.schemas import PRICE_COLUMNS, PRICE_SCHEMA
+from fuelbeam.sinks.csv_results import ensure_replaceable
 from fuelbeam.sources import fetch_log, price_lines, price_reports, station_lines, station_snapshots
 from fuelbeam.sources.csv_files import window_days
 from fuelbeam.sources.landed import (
+    clean_price_lines,
     parse_price_lines,
     parse_station_lines,
     price_line_faults,
@@ -46,9 +48,10 @@ def quarantine_station_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_with_quarantine(good: DataFrame, bad: DataFrame, table: str, quarantine: str) -> None:
-    """Write the loadable rows and the set-aside lines as two Parquet tables."""
-    good.write.mode("overwrite").parquet(table)
-    bad.write.mode("overwrite").parquet(quarantine)
+    """Write the loadable rows and the set-aside lines as two Parquet tables (replacing earlier ones)."""
+    for frame, path in ((good, table), (bad, quarantine)):
+        ensure_replaceable(frame.sparkSession, path.rstrip("/"))
+        frame.write.mode("overwrite").parquet(path)
 
 
 def highest_e10_from_files(spark: SparkSession, root: str) -> DataFrame:

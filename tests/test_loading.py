@@ -215,3 +215,12 @@ def test_line_parsers_match_reference_sql(spark, data_root, scale):
 def test_highest_e10_from_files_matches_reference_sql(spark, data_root, scale):
     root = f"{data_root}/{scale}"
     assert_same(loading.highest_e10_from_files(spark, root), root, loading.HIGHEST_E10_FROM_FILES_SQL)
+
+
+def test_load_with_quarantine_tables(spark, data_root, tmp_out):
+    root = f"{data_root}/sf0.01"
+    lines = price_lines(spark, root)
+    loading.write_with_quarantine(clean_price_lines(lines), price_line_faults(lines), f"{tmp_out}/prices", f"{tmp_out}/bad")
+    good = spark.read.parquet(f"{tmp_out}/prices").count()
+    bad = spark.read.parquet(f"{tmp_out}/bad").count()
+    assert good + bad == parse_price_lines(lines).count() and bad > 0
