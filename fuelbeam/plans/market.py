@@ -168,21 +168,18 @@ def extreme_prices_by_fuel(spark: SparkSession, root: str, n: int = 3) -> DataFr
 def station_daily_prices(spark: SparkSession, root: str) -> DataFrame:
     """Per station, German day and fuel: valid report count, range, first and last price.
 
-    Prices are first reduced per report time (lowest and highest price at
-    that instant), so first and last price are ``min_by``/``max_by`` over a
-    timestamp: fixed-width hash aggregates instead of sorting structs.
+    First and last price are the min/max of (time, price) structs: a single
+    aggregate that Spark combines map-side to one row per group before the
+    shuffle (sort-based, since the buffer is a struct).
     """
     prices = price_reports(spark, root).where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
     long = fuel_prices(prices, ["station_uuid", "date"]).withColumn("day", local_day("date"))
-    per_time = long.groupBy("station_uuid", "day", "fuel", "date").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("price").alias("_lo"), F.max("price").alias("_hi")
-    )
-    return per_time.groupBy("station_uuid", "day", "fuel").agg(
-        F.sum("_n").alias("n_reports"),
-        F.min("_lo").alias("min_price"),
-        F.max("_hi").alias("max_price"),
-        F.min_by("_lo", "date").alias("first_price"),
-        F.max_by("_hi", "date").alias("last_price"),
+    return long.groupBy("station_uuid", "day", "fuel").agg(
+        F.count(F.lit(1)).alias("n_reports"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.min(F.struct("date", "price"))["price"].alias("first_price"),
+        F.max(F.struct("date", "price"))["price"].alias("last_price"),
     )
 
 
@@ -268,17 +265,16 @@ def price_as_of(spark: SparkSession, root: str, instant: dt.datetime = dt.dateti
         F.col("station_uuid").isNotNull() & F.col("date").isNotNull() & (F.col("date") <= at)
     )
     long = fuel_prices(prices, ["station_uuid", "date"])
-    # Lowest price per report time first; the latest time then picks it by max_by (a hash aggregate).
-    per_time = long.groupBy("station_uuid", "fuel", "date").agg(F.min("price").alias("_lo"))
-    latest = per_time.groupBy("station_uuid", "fuel").agg(
-        F.max_by("_lo", "date").alias("price"), F.max("date").alias("reported_at")
+    # One map-side combined aggregate: latest time first, then the smallest price at that time.
+    latest = long.groupBy("station_uuid", "fuel").agg(
+        F.max(F.struct(F.col("date"), (-F.col("price")).alias("neg"))).alias("_l")
     )
     return latest.select(
         "station_uuid",
         "fuel",
-        "price",
-        "reported_at",
-        (epoch_seconds(at) - epoch_seconds("reported_at")).cast("long").alias("age_seconds"),
+        (-F.col("_l.neg")).alias("price"),
+        F.col("_l.date").alias("reported_at"),
+        (epoch_seconds(at) - epoch_seconds(F.col("_l.date"))).cast("long").alias("age_seconds"),
     )
 
 
