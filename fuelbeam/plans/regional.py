@@ -1,4 +1,4 @@
-"""Regional price levels: average prices per two-digit post-code area and day.
+"""Price levels by region and brand.
 
 Reports are reduced to one row per station and file day (sums and counts of
 valid prices per fuel) before they meet the day's station list, so the join
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fuelbeam.functions import area_of_post_code, is_valid_price
-from fuelbeam.plans.sql_parts import five_digits, trimmed, valid
+from fuelbeam.functions import area_of_post_code, is_valid_price, normalise_brand
+from fuelbeam.plans.sql_parts import five_digits, norm_brand, trimmed, valid
 from fuelbeam.schemas import FUELS
 from fuelbeam.sources import price_reports, station_snapshots
 
@@ -55,6 +55,44 @@ def regional_daily_prices(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def brand_price_premium(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and normalised brand: how far its diesel price lies above the same day's market.
+
+    premium is the report-weighted mean of (price minus that day's average
+    over all listed stations). Brands come from each snapshot day's list
+    (trimmed, lower-cased, smallest per station); reports are joined on their
+    file day.
+    """
+    b = normalise_brand("brand")
+    brands = (
+        station_snapshots(spark, root)
+        .where(F.col("uuid").isNotNull())
+        .groupBy("day", "uuid")
+        .agg(F.min(F.struct(b.isNull().alias("n"), b.alias("b")))["b"].alias("brand"))
+    )
+    per_station = brands.join(station_day_sums(price_reports(spark, root)), ["day", "uuid"]).where(F.col("c_diesel") > 0)
+    per_brand_day = per_station.groupBy("day", "brand").agg(F.sum("s_diesel").alias("s"), F.sum("c_diesel").alias("c"))
+    market = per_brand_day.groupBy("day").agg((F.sum("s") / F.sum("c")).alias("market"))
+    joined = per_brand_day.join(market, "day")
+    return joined.groupBy(F.date_format("day", "yyyy-MM").alias("month"), "brand").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.sum("c").alias("n_reports"),
+        (F.sum("s") / F.sum("c")).alias("avg_diesel"),
+        ((F.sum("s") - F.sum(F.col("market") * F.col("c"))) / F.sum("c")).alias("premium"),
+    )
+
+
+BRAND_PRICE_PREMIUM_SQL = f"""
+WITH b AS (SELECT day, uuid, min({norm_brand('brand')}) AS brand FROM station_snapshots WHERE uuid IS NOT NULL GROUP BY 1, 2),
+j AS (SELECT b.day, b.brand, p.diesel FROM b JOIN price_reports p ON p.station_uuid = b.uuid AND p.file_day = b.day
+      WHERE {valid('p.diesel')}),
+m AS (SELECT day, avg(diesel) AS market FROM j GROUP BY day)
+SELECT strftime(j.day, '%Y-%m') AS month, j.brand, count(DISTINCT j.day) AS n_days, count(*) AS n_reports,
+       avg(j.diesel) AS avg_diesel, avg(j.diesel - m.market) AS premium
+FROM j JOIN m USING (day) GROUP BY 1, 2
+"""
+
+
 REGIONAL_DAILY_PRICES_SQL = f"""
 WITH a AS (SELECT day, uuid, min(substr({trimmed('post_code')}, 1, 2)) AS area FROM station_snapshots
            WHERE uuid IS NOT NULL AND {five_digits('post_code')} GROUP BY 1, 2),
