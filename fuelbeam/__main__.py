@@ -1,4 +1,4 @@
-"""Run one query and save its result, or run an original analysis on daily CSV files.
+"""Run one query and save its result, or run a core analysis on daily CSV files.
 
     spark-submit --py-files fuelbeam.zip fuelbeam/__main__.py run daily_price_stats --root ROOT --out OUT
     python -m fuelbeam list

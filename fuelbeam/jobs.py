@@ -1,4 +1,4 @@
-"""The three original analyses run directly on daily CSV files.
+"""The three core analyses run directly on daily CSV files.
 
 Files follow the publisher's layout ``<root>/<kind>/YYYY/MM/YYYY-MM-DD-<kind>.csv``
 (or, for staged price files, any path or glob). Only the files of the

@@ -1,4 +1,4 @@
-"""The original analyses on daily CSV files laid out like the publisher's."""
+"""The core analyses on daily CSV files laid out like the publisher's."""
 
 import datetime as dt
 import os
