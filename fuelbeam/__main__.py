@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command in ("highest-e10", "southernmost", "cheapest-diesel"):
-        return _original(args)
+        return _core_analysis(args)
 
     catalog = queries()
     if args.command == "list":
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
-def _original(args) -> int:
+def _core_analysis(args) -> int:
     from fuelbeam import jobs
 
     spark = SparkSession.builder.appName(f"fuelbeam-{args.command}").getOrCreate()
