@@ -91,3 +91,18 @@ def test_sequences_with_hot_stations_split(spark, data_root, query, sql):
     # A tiny threshold marks many stations as hot, so the hourly stitching carries real work.
     root = f"{data_root}/sf0.01"
     assert_same(query(spark, root, heavy_rows=200), root, sql)
+
+
+def test_upsert_is_unchanged_by_reprocessed_days(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from fuelbeam.sources import station_snapshots
+
+    stations = station_snapshots(spark, f"{data_root}/odd")
+    days = sorted(r["day"] for r in stations.select("day").distinct().collect())
+    once = history.upsert_stations(None, stations)
+    # Merge in two runs, then reprocess the first ten days once more.
+    first = history.upsert_stations(None, stations.where(F.col("day") <= days[len(days) // 2]))
+    again = history.upsert_stations(first, stations.where(F.col("day") > days[len(days) // 2]))
+    again = history.upsert_stations(again, stations.where(F.col("day").isin(days[:10])))
+    assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in once.collect())
