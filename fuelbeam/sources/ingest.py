@@ -68,21 +68,39 @@ def download_partition(
     retries: int = 5,
     backoff: float = 0.5,
     timeout: float = 60.0,
-    fetch: Callable[[str, dict, float], tuple[int, bytes, dict]] = http_fetch,
-    sleep: Callable[[float], None] = time.sleep,
+    fetch: Callable[[str, dict, float], tuple[int, bytes, dict]] | None = None,
+    sleep: Callable[[float], None] | None = None,
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The per-task download function for ``mapInPandas``."""
+    """The per-task download function for ``mapInPandas``.
+
+    It refers only to the standard library and pandas, so executors need no
+    copy of this package to run it.
+    """
     headers = {}
     if credentials:
         token = base64.b64encode(f"{credentials[0]}:{credentials[1]}".encode()).decode()
         headers["Authorization"] = f"Basic {token}"
     secret = credentials[1] if credentials else None
+    userinfo = re.compile(r"://[^/\s@]*@")
+    columns = [c.split()[0] for c in STATUS_SCHEMA.split(", ")]
+    retry_statuses = set(RETRY_STATUSES)
+    pause = sleep or time.sleep
+
+    def standard_fetch(url: str, request_headers: dict, seconds: float) -> tuple[int, bytes, dict]:
+        request = urllib.request.Request(url, headers=request_headers)
+        try:
+            with urllib.request.urlopen(request, timeout=seconds) as response:
+                return getattr(response, "status", 200) or 200, response.read(), dict(response.headers or {})
+        except urllib.error.HTTPError as err:
+            return err.code, b"", dict(err.headers or {})
+
+    get = fetch or standard_fetch
 
     def clean(text: str | None) -> str | None:
-        text = redact(text)
-        if text and secret:
-            text = text.replace(secret, "***")
-        return text
+        if text is None:
+            return None
+        text = userinfo.sub("://", text)
+        return text.replace(secret, "***") if secret else text
 
     def one(row) -> dict:
         target = f"{destination.rstrip('/')}/{row.relative_path}"
@@ -90,17 +108,17 @@ def download_partition(
         for attempt in range(1, retries + 2):
             attempts = attempt
             try:
-                status, body, reply = fetch(row.url, headers, timeout)
+                status, body, reply = get(row.url, headers, timeout)
                 error = None if status == 200 else f"HTTP {status} for {row.url}"
             except Exception as err:  # timeouts and connection errors are retried
                 status, body, reply, error = None, b"", {}, f"{type(err).__name__}: {err}"
-            if status == 200 or (status is not None and status not in RETRY_STATUSES) or attempt > retries:
+            if status == 200 or (status is not None and status not in retry_statuses) or attempt > retries:
                 break
             wait = backoff * (2 ** (attempt - 1))
             retry_after = (reply or {}).get("Retry-After")
             if retry_after and str(retry_after).isdigit():
                 wait = max(wait, float(retry_after))
-            sleep(wait)
+            pause(wait)
         if status == 200:
             os.makedirs(os.path.dirname(target), exist_ok=True)
             partial = target + ".part"
@@ -108,15 +126,14 @@ def download_partition(
                 fh.write(body)
             os.replace(partial, target)
         return {
-            "kind": row.kind, "day": row.day, "url": redact(row.url), "path": target if status == 200 else None,
+            "kind": row.kind, "day": row.day, "url": clean(row.url), "path": target if status == 200 else None,
             "attempts": attempts, "status_code": status, "bytes": len(body) if status == 200 else None,
             "error": clean(error),
         }
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [one(r) for r in batch.itertuples(index=False)]
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in STATUS_SCHEMA.split(", ")])
+            yield pd.DataFrame([one(r) for r in batch.itertuples(index=False)], columns=columns)
 
     return run
 
