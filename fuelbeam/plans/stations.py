@@ -19,7 +19,7 @@ from fuelbeam.functions import (
     normalise_brand,
     parse_plain_decimal,
 )
-from fuelbeam.operators import first_per_key, ranked_values
+from fuelbeam.operators import extreme_values, first_per_key, ranked_values
 from fuelbeam.plans.sql_parts import VALID_COORDINATES, five_digits, norm_brand, trimmed
 from fuelbeam.sources import station_snapshots
 from fuelbeam.sources.csv_files import window_days
@@ -91,27 +91,43 @@ def southernmost_stations_job(
 
 
 def extreme_station_locations(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
-    """Stations at the n most extreme distinct valid positions in each compass direction."""
+    """Stations at the n most extreme distinct valid positions in each compass direction.
+
+    Distinct latitudes and longitudes are aggregated once; the at most 4n
+    extreme values come to the Spark driver and select the rows by
+    membership, so the snapshot history is never multiplied by direction.
+    """
     rows = valid_coordinates(station_snapshots(spark, root))
-    # Every direction is expressed as "lowest key": north and east negate the coordinate.
-    directions = F.array(
-        F.struct(F.lit("south").alias("direction"), F.col("latitude").alias("key")),
-        F.struct(F.lit("north").alias("direction"), (-F.col("latitude")).alias("key")),
-        F.struct(F.lit("west").alias("direction"), F.col("longitude").alias("key")),
-        F.struct(F.lit("east").alias("direction"), (-F.col("longitude")).alias("key")),
+    axis = {"south": ("latitude", False), "north": ("latitude", True), "west": ("longitude", False), "east": ("longitude", True)}
+    extremes: dict[str, list[float]] = {}
+    for direction, (column, largest) in axis.items():
+        extremes[direction] = extreme_values(rows.select(column), column, n, largest)  # at most n values
+    lat_values = sorted(set(extremes["south"]) | set(extremes["north"]))
+    lon_values = sorted(set(extremes["west"]) | set(extremes["east"]))
+    held = rows.where(F.col("latitude").isin(lat_values) | F.col("longitude").isin(lon_values))
+    labels = F.array_compact(
+        F.array(
+            *[
+                F.when(F.col(column).isin(extremes[direction]), F.lit(direction))
+                for direction, (column, _) in axis.items()
+                if extremes[direction]
+            ]
+        )
     )
-    long = rows.select("uuid", "name", "city", "latitude", "longitude", "day", F.inline(directions))
-    values = F.broadcast(ranked_values(long, "key", n, largest=False, by=["direction"]))
-    held = long.join(values.drop("rank"), ["direction", "key"])
+    long = held.select("uuid", "name", "city", "latitude", "longitude", "day", F.explode(labels).alias("direction"))
     kept = first_per_key(
-        held,
+        long,
         ["direction", "uuid"],
         [("day", False), "name", "city", "latitude", "longitude"],
-        ["name", "city", "latitude", "longitude", "key"],
+        ["name", "city", "latitude", "longitude"],
     )
-    return kept.join(values, ["direction", "key"]).select(
-        "direction", F.col("rank").cast("int").alias("rank"), "uuid", "name", "city", "latitude", "longitude"
+    value = F.when(F.col("direction").isin("south", "north"), F.col("latitude")).otherwise(F.col("longitude"))
+    ranks = spark.createDataFrame(
+        [(d, float(v), r) for d, values in extremes.items() for r, v in enumerate(values, start=1)],
+        "direction string, _value double, rank int",
     )
+    ranked = kept.withColumn("_value", value).join(F.broadcast(ranks), ["direction", "_value"])  # at most 4n rows
+    return ranked.select("direction", "rank", "uuid", "name", "city", "latitude", "longitude")
 
 
 def latest_positions(stations: DataFrame) -> DataFrame:

@@ -41,3 +41,15 @@ def test_month_follows_the_requested_zone(spark):
     r = df.select(year_month("t", "UTC").alias("u"), year_month("t", "Europe/Berlin").alias("b")).first()
     assert (r["u"], r["b"]) == ("2022-12", "2023-01")
     assert df.select(year_month(F.lit(None).cast("timestamp"))).first()[0] is None
+
+
+def test_extreme_locations_rank_tiny_and_large_values(spark, tmp_out):
+    from fuelbeam.plans.stations import extreme_station_locations
+
+    d = dt.date(2024, 1, 1)
+    rows = [("a", "0.00001", "9", d), ("b", "47.5", "9", d), ("c", "12345678.5", "-0.0000002", d), ("d", "50", "10", d)]
+    _stations(spark, rows).write.parquet(f"{tmp_out}/station_snapshots.parquet")
+    got = {(r["direction"], r["uuid"]): r["rank"] for r in extreme_station_locations(spark, tmp_out, n=2).collect()}
+    assert got[("south", "a")] == 1 and got[("south", "b")] == 2
+    assert got[("north", "c")] == 1 and got[("north", "d")] == 2
+    assert got[("west", "c")] == 1 and got[("east", "d")] == 1
