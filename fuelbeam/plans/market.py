@@ -238,6 +238,32 @@ def daily_price_change_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def station_reporting_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and German calendar month: share of days with a report and median reports per such day.
+
+    Reports are first counted per station and day (combined map-side), so the
+    median runs over at most 31 daily counts per station and month.
+    """
+    prices = price_reports(spark, root).where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
+    daily = prices.groupBy("station_uuid", local_day("date").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+    month_start = F.trunc("day", "month")
+    per_month = daily.groupBy("station_uuid", F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_days_reporting"),
+        F.first(F.datediff(F.add_months(month_start, 1), month_start)).alias("days_in_month"),
+        F.sum("_n").alias("n_reports"),
+        F.median("_n").alias("median_daily_reports"),
+    )
+    return per_month.select(
+        "station_uuid",
+        "month",
+        "n_days_reporting",
+        F.col("days_in_month").cast("int"),
+        (F.col("n_days_reporting") / F.col("days_in_month")).alias("share_days"),
+        "n_reports",
+        "median_daily_reports",
+    )
+
+
 def deduplicate_reports(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct report (all nine columns, null = null, NaN = NaN) with its copy count."""
     return price_reports(spark, root).groupBy(*PRICE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
@@ -448,3 +474,13 @@ WHERE station_uuid IS NOT NULL
   AND station_uuid NOT IN (SELECT uuid FROM station_snapshots WHERE uuid IS NOT NULL)
 GROUP BY 1
 """
+
+STATION_REPORTING_RELIABILITY_SQL = f"""
+WITH d AS (SELECT station_uuid, {BERLIN_DAY} AS day, count(*) AS n FROM price_reports
+           WHERE station_uuid IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2)
+SELECT station_uuid, strftime(day, '%Y-%m') AS month, count(*) AS n_days_reporting,
+       CAST(max(date_diff('day', date_trunc('month', day), date_trunc('month', day) + INTERVAL 1 MONTH)) AS INTEGER) AS days_in_month,
+       count(*) / max(date_diff('day', date_trunc('month', day), date_trunc('month', day) + INTERVAL 1 MONTH)) AS share_days,
+       sum(n) AS n_reports, median(n) AS median_daily_reports
+FROM d GROUP BY 1, 2
+"""

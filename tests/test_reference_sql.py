@@ -26,6 +26,7 @@ CASES = [
     (market.late_reports, market.LATE_REPORTS_SQL),
     (market.price_as_of, market.PRICE_AS_OF_SQL),
     (market.orphan_price_reports, market.ORPHAN_PRICE_REPORTS_SQL),
+    (market.station_reporting_reliability, market.STATION_REPORTING_RELIABILITY_SQL),
     (stations.valid_station_coordinates, stations.VALID_STATION_COORDINATES_SQL),
     (stations.southernmost_stations_job, stations.SOUTHERNMOST_STATIONS_JOB_SQL),
     (stations.extreme_station_locations, stations.EXTREME_STATION_LOCATIONS_SQL),
