@@ -131,23 +131,27 @@ def extreme_station_locations(spark: SparkSession, root: str, n: int = 3) -> Dat
 
 
 def latest_positions(stations: DataFrame) -> DataFrame:
-    """One valid row per station: its latest day, then smallest latitude, then longitude."""
+    """One valid row per station: its latest day, then smallest latitude, longitude and post code (nulls last)."""
     return first_per_key(
         valid_coordinates(stations),
         ["uuid"],
-        [("day", False), "latitude", "longitude"],
+        [("day", False), "latitude", "longitude", "post_code"],
         ["day", "post_code", "latitude", "longitude"],
     )
 
 
-def station_location_flags(
-    spark: SparkSession, root: str, box: tuple[float, float, float, float] = COUNTRY_BOX, max_degrees: float = 1.0
+def location_flags(
+    positions: DataFrame, by: list[str], box: tuple[float, float, float, float] = COUNTRY_BOX, max_degrees: float = 1.0
 ) -> DataFrame:
-    """Flag implausible latest positions: outside the box, bad post code, or far from the post-code area."""
+    """Plausibility flags for one position per station (and per ``by`` group, such as the day).
+
+    far_from_area compares the latitude with the median latitude of the
+    group's stations in the same two-digit post-code area.
+    """
     south, north, west, east = box
-    latest = latest_positions(station_snapshots(spark, root)).withColumn("area", area_of_post_code("post_code"))
-    medians = latest.where(F.col("area").isNotNull()).groupBy("area").agg(F.median("latitude").alias("_median"))
-    flagged = latest.join(medians, "area", "left").select(
+    located = positions.withColumn("area", area_of_post_code("post_code"))
+    medians = located.where(F.col("area").isNotNull()).groupBy(*by, "area").agg(F.median("latitude").alias("_median"))
+    flagged = located.join(medians, [*by, "area"], "left").select(
         "uuid",
         "day",
         "post_code",
@@ -160,6 +164,30 @@ def station_location_flags(
     return flagged.withColumn("suspicious", F.col("outside_box") | F.col("bad_post_code") | F.col("far_from_area"))
 
 
+def station_location_flags(
+    spark: SparkSession, root: str, box: tuple[float, float, float, float] = COUNTRY_BOX, max_degrees: float = 1.0
+) -> DataFrame:
+    """Flag implausible latest positions: outside the box, bad post code, or far from the post-code area."""
+    return location_flags(latest_positions(station_snapshots(spark, root)), [], box, max_degrees)
+
+
+def location_plausibility_by_day(
+    spark: SparkSession, root: str, box: tuple[float, float, float, float] = COUNTRY_BOX, max_degrees: float = 1.0
+) -> DataFrame:
+    """The same flags on every snapshot day, to see from when a station's position is implausible.
+
+    Per station and day the valid row with the smallest latitude, then
+    longitude, then post code (nulls last) is judged; area medians are taken per day.
+    """
+    daily = first_per_key(
+        valid_coordinates(station_snapshots(spark, root)),
+        ["uuid", "day"],
+        ["latitude", "longitude", "post_code"],
+        ["post_code", "latitude", "longitude"],
+    )
+    return location_flags(daily, ["day"], box, max_degrees)
+
+
 def latest_day(stations: DataFrame) -> dt.date | None:
     """The latest snapshot day (one value on the Spark driver)."""
     return stations.agg(F.max("day")).first()[0]
@@ -214,7 +242,7 @@ SELECT direction, CAST(rk AS INTEGER) AS rank, uuid, name, city, latitude, longi
 
 STATION_LOCATION_FLAGS_SQL = f"""
 WITH v AS (SELECT * FROM ({VALID_COORDINATES})),
-l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY day DESC, latitude, longitude) AS k FROM v) WHERE k = 1),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY day DESC, latitude, longitude, post_code ASC NULLS LAST) AS k FROM v) WHERE k = 1),
 a AS (SELECT *, CASE WHEN {five_digits('post_code')} THEN substr({trimmed('post_code')}, 1, 2) END AS area FROM l),
 m AS (SELECT area, median(latitude) AS med FROM a WHERE area IS NOT NULL GROUP BY area),
 f AS (
@@ -237,3 +265,17 @@ SELECT day, uuid, CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_distinct, coun
 FROM (SELECT *, count(*) AS c FROM station_snapshots WHERE uuid IS NOT NULL GROUP BY ALL)
 GROUP BY day, uuid HAVING sum(c) > 1
 """
+
+LOCATION_PLAUSIBILITY_BY_DAY_SQL = f"""
+WITH v AS (SELECT * FROM ({VALID_COORDINATES})),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uuid, day ORDER BY latitude, longitude, post_code ASC NULLS LAST) AS k FROM v) WHERE k = 1),
+a AS (SELECT *, CASE WHEN {five_digits('post_code')} THEN substr({trimmed('post_code')}, 1, 2) END AS area FROM l),
+m AS (SELECT day, area, median(latitude) AS med FROM a WHERE area IS NOT NULL GROUP BY day, area),
+f AS (
+  SELECT a.uuid, a.day, a.post_code, a.latitude, a.longitude,
+         NOT (a.latitude BETWEEN 47.27 AND 55.06) OR NOT (a.longitude BETWEEN 5.86 AND 15.05) AS outside_box,
+         NOT {five_digits('a.post_code')} AS bad_post_code,
+         coalesce(abs(a.latitude - m.med) > 1.0, false) AS far_from_area
+  FROM a LEFT JOIN m ON a.area = m.area AND a.day = m.day)
+SELECT *, outside_box OR bad_post_code OR far_from_area AS suspicious FROM f
+"""

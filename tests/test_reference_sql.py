@@ -31,6 +31,7 @@ CASES = [
     (stations.southernmost_stations_job, stations.SOUTHERNMOST_STATIONS_JOB_SQL),
     (stations.extreme_station_locations, stations.EXTREME_STATION_LOCATIONS_SQL),
     (stations.station_location_flags, stations.STATION_LOCATION_FLAGS_SQL),
+    (stations.location_plausibility_by_day, stations.LOCATION_PLAUSIBILITY_BY_DAY_SQL),
     (stations.brand_station_counts, stations.BRAND_STATION_COUNTS_SQL),
     (stations.duplicate_station_rows, stations.DUPLICATE_STATION_ROWS_SQL),
     (history.station_history_scd2, history.STATION_HISTORY_SCD2_SQL),
