@@ -62,3 +62,12 @@ def test_day_window_and_layouts(spark, tmp_out):
     _write(f"{tmp_out}/prices/2024/01/2024-01-15-prices.csv", HEADER + LINES[0])
     df, missing = read_price_window(spark, tmp_out, dt.date(2024, 1, 16), 3)
     assert df.count() == 1 and len(missing) == 2
+
+
+def test_staged_price_window(spark, tmp_out):
+    # Staged files: month folder not padded, no kind suffix in the name.
+    _write(f"{tmp_out}/raw/2024/1/2024-01-14.csv", HEADER + LINES[0])
+    _write(f"{tmp_out}/raw/2024/1/2024-01-15.csv", HEADER + LINES[1])
+    df, missing = read_price_window(spark, f"{tmp_out}/raw", dt.date(2024, 1, 16), 3, staged=True)
+    assert sorted(r["file_day"] for r in df.collect()) == [dt.date(2024, 1, 14), dt.date(2024, 1, 15)]
+    assert missing == [f"{tmp_out}/raw/2024/1/2024-01-13.csv"]
