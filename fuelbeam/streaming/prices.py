@@ -9,6 +9,7 @@ is rewritten, never appended twice. Readers compact the batch folders.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -63,8 +64,8 @@ def read_batches(spark: SparkSession, sink: str, schema: StructType) -> DataFram
     full = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
     try:
         return spark.read.schema(full).parquet(sink)
-    except Exception as err:  # a sink folder appears with its first batch
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except AnalysisException as err:  # a sink folder appears with its first batch
+        if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], full)
         raise
 
