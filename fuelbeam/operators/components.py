@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fuelbeam.workspace import checkpoint_root
+
 
 def label_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> tuple[DataFrame, int]:
     """``((node, label), rounds)``: label is the smallest node id of the node's component."""
+    checkpoint_root(edges.sparkSession)
     both = (
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
