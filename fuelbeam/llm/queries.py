@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuelbeam.llm.packing import pack_documents
 from fuelbeam.llm.quality import measure_quality
 from fuelbeam.llm.repeats import remove_repeats
 from fuelbeam.llm.shards import assign_shards
@@ -13,6 +14,8 @@ from fuelbeam.llm.storage import read_table
 from fuelbeam.llm.url_rules import filter_urls
 from fuelbeam.llm.words import WORD_BREAKS
 
+# Length of a training sequence in bytes, for models that read UTF-8 bytes.
+SEQUENCE_BYTES = 8192
 URL_RULES = [
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -51,3 +54,18 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return simhash_groups(read_table(spark, root, "documents"))
+
+
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """Place every text in byte sequences, each text followed by one separator.
+
+    Texts that agree but for case and white space never share a sequence.
+    """
+    text = F.coalesce("text", F.lit(""))
+    alike = F.xxhash64(F.lower(F.regexp_replace(text, WORD_BREAKS, " ")))
+    return pack_documents(docs, SEQUENCE_BYTES, F.octet_length(text) + 1, alike)
+
+
+def document_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in the training sequences."""
+    return pack_texts(read_table(spark, root, "documents"))
