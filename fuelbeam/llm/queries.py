@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelbeam.llm.packing import pack_documents
+from fuelbeam.llm.pieces import decode_texts, encode_texts
 from fuelbeam.llm.quality import measure_quality
 from fuelbeam.llm.repeats import remove_repeats
 from fuelbeam.llm.shards import assign_shards
@@ -69,3 +72,14 @@ def pack_texts(docs: DataFrame) -> DataFrame:
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The place of every document in the training sequences."""
     return pack_texts(read_table(spark, root, "documents"))
+
+
+def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """The four best segmentations of every document, with the digest of the text decoded from the best.
+
+    ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_texts(read_table(spark, root, "documents"), model_file, n=4)
+    decoded = decode_texts(encoded, model_file)
+    return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
