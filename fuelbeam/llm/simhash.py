@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fuelbeam.llm.storage import written
+from fuelbeam.llm.words import mix
 from fuelbeam.operators.components import connected_components
 
 SAMPLE = 32_768
@@ -54,21 +55,26 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 @dataclass
 class Node:
-    """An inner node (vantage point and radius) or a leaf with its number and block count."""
+    """An inner node (vantage point, radius, the bits compared) or a leaf with its number and block count."""
 
     vantage: int = 0
     radius: int = 0
+    mask: int = 0
+    reach: int = 0
     near: Node | None = None
     far: Node | None = None
     leaf: int = 0
     blocks: int = 1
 
 
-def plant(sample: np.ndarray, total: int, leaf_size: int = LEAF) -> Node:
+def plant(sample: np.ndarray, total: int, metrics: list[tuple[int, int]], leaf_size: int = LEAF) -> Node:
     """A vantage-point tree whose leaves hold about ``leaf_size`` of ``total`` fingerprints.
 
-    Each node splits its part of the sample at the median distance from one
-    of its members. A leaf that cannot be split small enough is dealt out to
+    ``metrics`` lists masks of bits, each with the most bits in which a pair
+    may differ there; the first one that still splits a node is used. Each
+    node splits its part of the sample near the median distance from one of
+    its members, of some tried the one with the fewest members within reach of
+    the boundary. A leaf that no vantage point splits well is dealt out to
     several blocks.
     """
     numbers = iter(range(2 * len(sample) + 1))
@@ -76,26 +82,31 @@ def plant(sample: np.ndarray, total: int, leaf_size: int = LEAF) -> Node:
 
     def grow(part: np.ndarray) -> Node:
         if len(part) * share > leaf_size and len(part) >= 8:
-            vantage = part[0]
-            distance = np.bitwise_count(part ^ vantage)
-            radius = int(np.median(distance[1:]))
-            near = distance <= radius
-            if near.all():
-                near = distance < radius
-                radius -= 1
-            if near.any() and len(part) - near.sum() > 0:
-                # Members at the vantage point itself always fall on the near side.
-                return Node(int(vantage), radius, grow(part[near][::-1]), grow(part[~near]))
+            for mask, reach in metrics:
+                bits, splits = part & np.uint64(mask), []
+                for vantage in bits[:: max(1, len(part) // 16)].tolist():
+                    counts = np.bincount(np.bitwise_count(bits ^ np.uint64(vantage)), minlength=65)
+                    inside = np.concatenate([np.zeros(reach, np.int64), np.cumsum(counts), np.full(reach, len(part))])
+                    middle = inside[reach : reach + 65]
+                    edge = inside[2 * reach :] - inside[:65]
+                    for radius in np.flatnonzero((4 * middle >= len(part)) & (4 * middle <= 3 * len(part))).tolist():
+                        splits.append((int(edge[radius]), vantage, radius))
+                if splits and 4 * min(splits)[0] <= 3 * len(part):
+                    _, vantage, radius = min(splits)
+                    near = np.bitwise_count(bits ^ np.uint64(vantage)) <= radius
+                    return Node(vantage, radius, mask, reach, grow(part[near]), grow(part[~near]))
         return Node(leaf=next(numbers), blocks=max(1, round(len(part) * share / (4 * leaf_size))))
 
     return grow(sample)
 
 
-def route(node: Node, prints: np.ndarray, home: np.ndarray, reach: int) -> Iterator[tuple[Node, np.ndarray, np.ndarray]]:
+def route(
+    node: Node, prints: np.ndarray, home: np.ndarray
+) -> Iterator[tuple[Node, np.ndarray, np.ndarray]]:
     """Yield each leaf with the fingerprints to compare there and whether they live there.
 
-    By the triangle inequality two fingerprints within ``reach`` differ by at
-    most ``reach`` in their distance from a vantage point. Of a pair that a
+    By the triangle inequality two fingerprints within reach differ by at
+    most the reach in their distance from a vantage point. Of a pair that a
     node separates, the nearer one visits the far side.
     """
     if not len(prints):
@@ -103,12 +114,18 @@ def route(node: Node, prints: np.ndarray, home: np.ndarray, reach: int) -> Itera
     if node.near is None:
         yield node, prints, home
         return
-    distance = np.bitwise_count(prints ^ np.uint64(node.vantage)).astype(np.int64)
+    distance = np.bitwise_count((prints & np.uint64(node.mask)) ^ np.uint64(node.vantage)).astype(np.int64)
     inside = distance <= node.radius
-    near = np.where(home, inside, distance - reach <= node.radius)
-    far = np.where(home & ~inside, True, distance + reach > node.radius)
-    yield from route(node.near, prints[near], home[near], reach)
-    yield from route(node.far, prints[far], (home & ~inside)[far], reach)
+    near = np.where(home, inside, distance - node.reach <= node.radius)
+    far = np.where(home & ~inside, True, distance + node.reach > node.radius)
+    yield from route(node.near, prints[near], home[near])
+    yield from route(node.far, prints[far], (home & ~inside)[far])
+
+
+def bit_fields(fields: int) -> list[int]:
+    """Masks that cut 64 bits into ``fields`` parts of nearly equal size."""
+    cuts = [64 * i // fields for i in range(fields + 1)]
+    return [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
 
 
 def linked_stars(homes: np.ndarray, visitors: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,30 +158,42 @@ def linked_stars(homes: np.ndarray, visitors: np.ndarray, reach: int) -> tuple[n
 def fingerprint_links(distinct: DataFrame, reach: int = 4, leaf_size: int = LEAF) -> DataFrame:
     """Edges ``(src, dst)`` that connect exactly the fingerprints linked at ``reach`` bits or fewer.
 
-    ``distinct`` holds one row per fingerprint. The tree is fitted on at most
-    ``SAMPLE`` of them; every fingerprint is routed through it and compared.
+    Distances between random fingerprints lie close together, so one tree over
+    all 64 bits would send most fingerprints to most leaves. Instead each of
+    ``reach + 1`` parts of the bits has its tree. A pair within ``reach``
+    agrees on one part at least, so the upper nodes, which measure distances
+    on that part alone, never separate it. Nodes below compare all bits and
+    send fingerprints within reach of a boundary to both sides. Whole
+    fingerprints are compared in the leaves.
+
+    ``distinct`` holds one row per fingerprint. The trees are fitted on at most
+    ``SAMPLE`` of them; every fingerprint is routed through them and compared.
     """
     total = distinct.count()
     sample = distinct.select("fingerprint").orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).collect()
-    tree = plant(np.array([r[0] for r in sample], np.int64).view(np.uint64), total, leaf_size)
+    sampled = np.array([r[0] for r in sample], np.int64).view(np.uint64)
+    fields = reach + 1
+    trees = [plant(sampled, total, [(mask, 0), ((1 << 64) - 1, reach)], leaf_size) for mask in bit_fields(fields)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = batch.column(0).to_numpy().view(np.uint64)
-            for node, here, home in route(tree, prints, np.ones(len(prints), bool), reach):
-                own = (here % np.uint64(node.blocks)).astype(np.int64)
-                for block in range(node.blocks):
-                    # A leaf's members also visit its later blocks.
-                    comes = ~home | (own <= block)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.full(comes.sum(), node.leaf, np.int64)),
-                            pa.array(np.full(comes.sum(), block, np.int64)),
-                            pa.array(here[comes].view(np.int64)),
-                            pa.array((home & (own == block))[comes]),
-                        ],
-                        names=["leaf", "block", "fingerprint", "home"],
-                    )
+            for field, tree in enumerate(trees):
+                for node, here, home in route(tree, prints, np.ones(len(prints), bool)):
+                    own = (mix(here) % np.uint64(node.blocks)).astype(np.int64)
+                    for block in range(node.blocks):
+                        # A leaf's members also visit its later blocks.
+                        comes = ~home | (own <= block)
+                        n = int(comes.sum())
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                pa.array(np.full(n, node.leaf * fields + field, np.int64)),
+                                pa.array(np.full(n, block, np.int64)),
+                                pa.array(here[comes].view(np.int64)),
+                                pa.array((home & (own == block))[comes]),
+                            ],
+                            names=["leaf", "block", "fingerprint", "home"],
+                        )
 
     def compare(table: pa.Table) -> pa.Table:
         prints = table.column("fingerprint").to_numpy().view(np.uint64)
