@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuelbeam.llm.archives import read_archives, write_archives
+from fuelbeam.llm.neighbours import nearest_neighbours
 from fuelbeam.llm.packing import pack_documents
 from fuelbeam.llm.pieces import decode_texts, encode_texts
 from fuelbeam.llm.quality import measure_quality
@@ -16,6 +18,7 @@ from fuelbeam.llm.simhash import simhash_groups
 from fuelbeam.llm.storage import read_table
 from fuelbeam.llm.url_rules import filter_urls
 from fuelbeam.llm.words import WORD_BREAKS
+from fuelbeam.workspace import work_dir
 
 # Length of a training sequence in bytes, for models that read UTF-8 bytes.
 SEQUENCE_BYTES = 8192
@@ -83,3 +86,17 @@ def document_pieces(spark: SparkSession, root: str, model_file: str | None = Non
     encoded = encode_texts(read_table(spark, root, "documents"), model_file, n=4)
     decoded = decode_texts(encoded, model_file)
     return decoded.withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+
+
+def page_archives(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write every page to web archives under ``path`` (a shared work folder if not given) and list their records."""
+    path = path or work_dir(spark, "page-archives")
+    write_archives(read_table(spark, root, "pages"), path, date="1970-01-01T00:00:00Z")
+    return read_archives(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
