@@ -1,16 +1,18 @@
 """Streaming price jobs: current prices, hourly statistics and alerts.
 
-Every job reads price report files as a stream and writes each micro-batch
-with ``foreachBatch`` into its own ``batch_id=N`` folder, replacing that
-folder when a batch is replayed. Together with the query checkpoint this
-gives exactly-once output across restarts: a batch that ran before a crash
-is rewritten, never appended twice. Readers compact the batch folders.
+Every job reads price report files as a stream. Each micro-batch is reduced
+on its own and written into its own ``batch_id=N`` folder, which a replay
+replaces; with the query checkpoint this gives exactly-once output across
+restarts. Readers combine the batches. No job keeps a watermark, so a file
+may arrive at any time and in any order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -21,36 +23,43 @@ from fuelbeam.workspace import work_dir
 # Reports may arrive up to three days after their German day, or one day early.
 MAX_LATE_DAYS = 3
 MAX_EARLY_DAYS = 1
-# Watermark delay: covers the whole accepted lateness span plus a DST hour.
-HOURLY_WATERMARK = "6 days"
 ALERT_CEILING = 3.0
-# How far behind the newest file day a re-delivered file is still recognised as a repeat.
-ALERT_DEDUPE_WINDOW = "31 days"
+# Files per micro-batch, so that a backlog is worked off in parts.
+MAX_FILES = 500
 
 
-def table_stream(spark: SparkSession, root: str, name: str = "price_reports", max_files: int | None = None) -> DataFrame:
-    """A stream over a stored table's files (a pattern, since a stream source starts at a folder or glob)."""
-    reader = spark.readStream.schema(PRICE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
+def folder_stream(spark: SparkSession, folder: str, max_files: int = MAX_FILES) -> DataFrame:
+    """A stream over a folder (or pattern) into which price report Parquet files land."""
+    return spark.readStream.schema(PRICE_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(folder)
+
 
+def table_stream(spark: SparkSession, root: str, name: str = "price_reports", max_files: int = MAX_FILES) -> DataFrame:
+    """A stream over a stored table's files (a pattern, since a stream source starts at a folder or glob)."""
+    return folder_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]", max_files)
 
-def folder_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """A stream over a folder into which price report Parquet files land."""
-    reader = spark.readStream.schema(PRICE_SCHEMA)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
 
+def run_batches(
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    until_done: bool = True,
+    partition_by: tuple[str, ...] = (),
+    known: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+):
+    """Write ``reduce`` of every micro-batch into ``<sink>/batch_id=N`` (replaced on replay).
 
-def run_batches(stream: DataFrame, sink: str, checkpoint: str, output_mode: str, until_done: bool = True):
-    """Write every micro-batch into ``<sink>/batch_id=N`` (replaced on replay)."""
+    ``known(rows, earlier)`` may drop rows that earlier batches wrote.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        rows = reduce(batch)
+        if known:
+            earlier = read_batches(batch.sparkSession, sink, rows.schema).where(F.col("batch_id") < batch_id)
+            rows = known(rows, earlier.drop("batch_id"))
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{sink}/batch_id={batch_id}")
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if until_done:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -63,37 +72,37 @@ def read_batches(spark: SparkSession, sink: str, schema: StructType) -> DataFram
     """All batch folders of a sink, with their ``batch_id``; empty when none was written."""
     full = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
     try:
-        return spark.read.schema(full).parquet(sink)
+        return spark.read.schema(full).option("basePath", sink).parquet(sink)
     except AnalysisException as err:  # a sink folder appears with its first batch
         if err.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], full)
         raise
 
 
+def _schema_of(spark: SparkSession, reduce: Callable[[DataFrame], DataFrame]) -> StructType:
+    return reduce(spark.createDataFrame([], PRICE_SCHEMA)).schema
+
+
 # --- current price per station and fuel -------------------------------------------------
 
-def latest_price_updates(stream: DataFrame) -> DataFrame:
-    """Stateful aggregate: per station and fuel, the latest valid report (ties to the smallest price)."""
-    rows = stream.where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
-    long = fuel_prices(rows, ["station_uuid", "date"])
+def latest_prices(rows: DataFrame) -> DataFrame:
+    """Per station and fuel, the latest valid report (ties to the smallest price)."""
+    timed = rows.where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
+    long = fuel_prices(timed, ["station_uuid", "date"])
     return long.groupBy("station_uuid", "fuel").agg(
         F.max(F.struct(F.col("date"), (-F.col("price")).alias("neg"))).alias("latest")
     )
 
 
-def compact_latest(updates: DataFrame) -> DataFrame:
-    """The current-price table from all emitted updates (the max is associative, so order does not matter)."""
-    best = updates.groupBy("station_uuid", "fuel").agg(F.max("latest").alias("latest"))
-    return best.select("station_uuid", "fuel", (-F.col("latest.neg")).alias("price"), F.col("latest.date").alias("reported_at"))
-
-
 def maintain_latest_prices(stream: DataFrame, sink: str, checkpoint: str, until_done: bool = True):
-    return run_batches(latest_price_updates(stream), sink, checkpoint, "update", until_done)
+    return run_batches(stream, sink, checkpoint, latest_prices, until_done)
 
 
 def read_latest_prices(spark: SparkSession, sink: str) -> DataFrame:
-    schema = latest_price_updates(spark.createDataFrame([], PRICE_SCHEMA)).schema
-    return compact_latest(read_batches(spark, sink, schema))
+    """The current-price table: the latest of all batches."""
+    rows = read_batches(spark, sink, _schema_of(spark, latest_prices))
+    best = rows.groupBy("station_uuid", "fuel").agg(F.max("latest").alias("latest"))
+    return best.select("station_uuid", "fuel", (-F.col("latest.neg")).alias("price"), F.col("latest.date").alias("reported_at"))
 
 
 def streaming_latest_prices(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
@@ -103,62 +112,71 @@ def streaming_latest_prices(spark: SparkSession, root: str, sink: str | None = N
     return read_latest_prices(spark, f"{base}/out")
 
 
-# --- hourly statistics tolerating late delivery ------------------------------------------
+# --- hourly statistics ---------------------------------------------------------------------
 
-def hourly_price_updates(stream: DataFrame) -> DataFrame:
-    """Hourly (UTC-aligned) count, min and max of valid prices per fuel, dropping misdated rows."""
+def hourly_prices(rows: DataFrame) -> DataFrame:
+    """Hourly (UTC-aligned) count, min and max of valid prices per fuel, without misdated rows."""
     day = local_day("date")
-    timely = stream.where(
+    timely = rows.where(
         F.col("date").isNotNull()
         & (day >= F.date_sub("file_day", MAX_LATE_DAYS))
         & (day <= F.date_add("file_day", MAX_EARLY_DAYS))
     )
-    long = fuel_prices(timely.withWatermark("date", HOURLY_WATERMARK), ["date"])
-    return long.groupBy(F.window("date", "1 hour"), "fuel").agg(
+    return fuel_prices(timely, ["date"]).groupBy(F.window("date", "1 hour")["start"].alias("window_start"), "fuel").agg(
         F.count(F.lit(1)).alias("n_reports"), F.min("price").alias("min_price"), F.max("price").alias("max_price")
     )
 
 
-def compact_hourly(updates: DataFrame) -> DataFrame:
-    """Final hourly rows: the value of each window and fuel from its latest batch."""
-    latest = updates.groupBy(F.col("window.start").alias("window_start"), "fuel").agg(
-        F.max(F.struct("batch_id", "n_reports", "min_price", "max_price")).alias("v")
+def maintain_hourly_prices(stream: DataFrame, sink: str, checkpoint: str, until_done: bool = True):
+    return run_batches(stream, sink, checkpoint, hourly_prices, until_done)
+
+
+def read_hourly_prices(spark: SparkSession, sink: str) -> DataFrame:
+    """Hourly statistics over all batches."""
+    return read_batches(spark, sink, _schema_of(spark, hourly_prices)).groupBy("window_start", "fuel").agg(
+        F.sum("n_reports").alias("n_reports"), F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")
     )
-    return latest.select("window_start", "fuel", "v.n_reports", "v.min_price", "v.max_price")
 
 
 def streaming_hourly_prices(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
     """Hourly minimum, maximum and count of valid prices per fuel from the report stream."""
     base = sink or work_dir(spark, "hourly-prices")
-    run_batches(hourly_price_updates(table_stream(spark, root)), f"{base}/out", f"{base}/checkpoint", "update")
-    schema = hourly_price_updates(spark.createDataFrame([], PRICE_SCHEMA)).schema
-    return compact_hourly(read_batches(spark, f"{base}/out", schema))
+    maintain_hourly_prices(table_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
+    return read_hourly_prices(spark, f"{base}/out")
 
 
 # --- alerts on implausible prices ---------------------------------------------------------
 
-def price_alerts(stream: DataFrame, ceiling: float = ALERT_CEILING, dedupe_window: str = ALERT_DEDUPE_WINDOW) -> DataFrame:
-    """One alert per distinct report and fuel whose price is too high, zero, negative or NaN.
+def alert_reason(price: Column, ceiling: float = ALERT_CEILING) -> Column:
+    return F.when(F.isnan(price), "nan").when(price >= ceiling, "too_high").when(price == 0, "zero").when(price < 0, "negative")
 
-    Only reports that can raise an alert enter the de-duplication state, a
-    small share of all reports. Repeats carry the same file day, so the state
-    is keyed on it and dropped once the file day falls ``dedupe_window``
-    behind the newest one; a file fetched again within that window alerts once.
-    """
-    def reason(p):
-        return F.when(F.isnan(p), "nan").when(p >= ceiling, "too_high").when(p == 0, "zero").when(p < 0, "negative")
 
+def suspicious_reports(rows: DataFrame) -> DataFrame:
+    """The distinct reports with a price that raises an alert, a small share of all."""
     suspicious = F.lit(False)
     for f in FUELS:
-        suspicious = suspicious | reason(F.col(f)).isNotNull()
-    keyed = (
-        stream.where(suspicious)
-        .withColumn("_file_ts", F.to_timestamp("file_day"))
-        .withWatermark("_file_ts", dedupe_window)
-    )
-    distinct = keyed.dropDuplicates([*PRICE_COLUMNS, "_file_ts"])
-    long = fuel_prices(distinct, ["date", "station_uuid", "file_day"], valid_only=False)
-    return long.withColumn("reason", reason(F.col("price"))).where(F.col("reason").isNotNull()).select(
+        suspicious = suspicious | alert_reason(F.col(f)).isNotNull()
+    return rows.where(suspicious).select(*PRICE_COLUMNS).dropDuplicates()
+
+
+def _not_alerted(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Reports that no earlier batch holds; only the partitions of their file days are read."""
+    days = [r["file_day"] for r in rows.select("file_day").distinct().collect()]  # calendar-bounded
+    past = earlier.where(F.col("file_day").isin(days)).select(*[F.col(c).alias(f"_{c}") for c in PRICE_COLUMNS])
+    same = [rows[c].eqNullSafe(past[f"_{c}"]) for c in PRICE_COLUMNS]
+    return rows.join(past, same, "left_anti")
+
+
+def maintain_price_alerts(stream: DataFrame, sink: str, checkpoint: str, until_done: bool = True):
+    """Store each suspicious report once, however often and late its file arrives."""
+    return run_batches(stream, sink, checkpoint, suspicious_reports, until_done, ("file_day",), _not_alerted)
+
+
+def read_price_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """One alert per stored report and fuel whose price is too high, zero, negative or NaN."""
+    reports = read_batches(spark, sink, PRICE_SCHEMA)
+    long = fuel_prices(reports, ["date", "station_uuid", "file_day"], valid_only=False)
+    return long.withColumn("reason", alert_reason(F.col("price"))).where(F.col("reason").isNotNull()).select(
         "date", "station_uuid", "file_day", "fuel", "price", "reason"
     )
 
@@ -166,9 +184,8 @@ def price_alerts(stream: DataFrame, ceiling: float = ALERT_CEILING, dedupe_windo
 def streaming_price_alerts(spark: SparkSession, root: str, sink: str | None = None) -> DataFrame:
     """Alerts on implausible or invalid prices, once per distinct report and fuel."""
     base = sink or work_dir(spark, "price-alerts")
-    run_batches(price_alerts(table_stream(spark, root)), f"{base}/out", f"{base}/checkpoint", "append")
-    schema = price_alerts(spark.createDataFrame([], PRICE_SCHEMA)).schema
-    return read_batches(spark, f"{base}/out", schema).drop("batch_id")
+    maintain_price_alerts(table_stream(spark, root), f"{base}/out", f"{base}/checkpoint")
+    return read_price_alerts(spark, f"{base}/out")
 
 
 STREAMING_LATEST_PRICES_SQL = """

@@ -12,12 +12,12 @@ from fuelbeam.sources.csv_files import (
     window_days,
 )
 
-# Made-up report lines for the tests.
+# Invented report lines: one with an hour offset, one without and with an empty price, one cut short with junk.
 HEADER = "date,station_uuid,diesel,e5,e10,dieselchange,e5change,e10change\n"
 LINES = [
-    "2023-01-06 00:00:10+01,dfc32f99-aa65-4fd4-b16e-a2cc53f9be15,1.894,1.829,1.949,1,0,1\n",
-    "2023-01-06 00:00:10,75b5a2e6-8ee6-49a3-93a2-f58b034bdecc,1.699,,1.793,1,0,1\n",
-    "2023-01-06 00:01:00+01,68a52029-8a60-496c-ba3b-e0f35ec9689f,abc,1.769,1.829\n",
+    "2023-05-20 07:15:30+02,station-west,1.559,1.739,1.679,0,1,1\n",
+    "2023-05-20 07:15:30,station-east,1.569,,1.689,1,0,0\n",
+    "2023-05-20 08:00:00+02,station-cut,n/a,1.749,1.699\n",
 ]
 
 
@@ -28,14 +28,14 @@ def _write(path, text):
 
 
 def test_price_csv_round_trip(spark, tmp_out):
-    path = f"{tmp_out}/prices/2023/01/2023-01-06-prices.csv"
+    path = f"{tmp_out}/prices/2023/05/2023-05-20-prices.csv"
     _write(path, HEADER + "".join(LINES))
-    rows = sorted(read_price_csv(spark, path).collect(), key=lambda r: r["station_uuid"])
-    assert [r["station_uuid"][:8] for r in rows] == ["68a52029", "75b5a2e6", "dfc32f99"]
-    assert rows[2]["date"] == dt.datetime(2023, 1, 5, 23, 0, 10) and rows[2]["e10"] == 1.949
-    assert rows[1]["e5"] is None and rows[1]["date"] == dt.datetime(2023, 1, 6, 0, 0, 10)
-    assert rows[0]["diesel"] is None and rows[0]["e10_change"] is None
-    assert {r["file_day"] for r in rows} == {dt.date(2023, 1, 6)}
+    rows = {r["station_uuid"]: r for r in read_price_csv(spark, path).collect()}
+    assert set(rows) == {"station-west", "station-east", "station-cut"}
+    assert rows["station-west"]["date"] == dt.datetime(2023, 5, 20, 5, 15, 30) and rows["station-west"]["e10"] == 1.679
+    assert rows["station-east"]["e5"] is None and rows["station-east"]["date"] == dt.datetime(2023, 5, 20, 7, 15, 30)
+    assert rows["station-cut"]["diesel"] is None and rows["station-cut"]["e10_change"] is None
+    assert {r["file_day"] for r in rows.values()} == {dt.date(2023, 5, 20)}
     assert read_price_csv(spark, path).select("date", "station_uuid", "e10").columns == ["date", "station_uuid", "e10"]
 
 

@@ -8,11 +8,18 @@ from fuelbeam.schemas import PRICE_SCHEMA
 from fuelbeam.sinks import read_by_month
 from tests.oracle import assert_same
 
-# Made-up reports for the tests; ids look like station ids but are invented.
-A = (dt.datetime(2023, 1, 6, 0, 0, 10), "dfc32f99-aa65-4fd4-b16e-a2cc53f9be15", 1.894, 1.829, 1.949, 1, 0, 1, dt.date(2023, 1, 6))
-B = (dt.datetime(2023, 8, 12, 0, 0, 10), "fb69eb8d-6404-4dda-808e-ae839a3ffa7d", 1.799, 1.759, 1.949, 0, 1, 1, dt.date(2023, 8, 12))
-C = (dt.datetime(2023, 12, 8, 0, 0, 10), "68a52029-8a60-496c-ba3b-e0f35ec9689f", 1.899, 1.769, 1.829, 0, 0, 0, dt.date(2023, 12, 8))
-D = (dt.datetime(2023, 1, 6, 0, 0, 10), "75b5a2e6-8ee6-49a3-93a2-f58b034bdecc", 1.699, 1.659, 1.793, 1, 0, 1, dt.date(2023, 1, 6))
+# Invented reports: three stations share no price, two share the highest one.
+
+
+def _report(month, day, station, e10, file_day=None):
+    when = dt.datetime(2023, month, day, 9, 30)
+    return (when, station, 1.5, 1.6, e10, 0, 0, 1, file_day or when.date())
+
+
+NORTH = _report(3, 14, "station-north", 2.119)
+SOUTH = _report(10, 2, "station-south", 2.119)
+HARBOUR = _report(5, 27, "station-harbour", 1.989)
+VILLAGE = _report(3, 15, "station-village", 1.679)
 
 
 def _prices(spark, rows):
@@ -26,59 +33,54 @@ def _by_result(df):
     return {k: sorted(v) for k, v in out.items()}
 
 
-def test_ties_and_ceiling(spark):
-    prices = _prices(spark, [A, B, C, D])
-    lists = h.collect_price_lists(prices, n=3, ceiling=1.90)
-    assert lists == {"max": [1.949, 1.829, 1.793], "under_threshold": [1.829, 1.793]}
-    res = _by_result(h.run_highest_e10_job(prices, n=3, ceiling=1.90))
-    assert len(res["max"]) == 4
-    assert res["under_threshold"] == [(1.793, D[1], "2023-01"), (1.829, C[1], "2023-12")]
-    assert (1.949, B[1], "2023-08") in res["max"]
+def test_every_holder_of_a_top_price_is_returned(spark):
+    cheaper = _report(7, 1, "station-cheap", 1.559)
+    prices = _prices(spark, [cheaper, VILLAGE, SOUTH, HARBOUR, NORTH])
+    assert h.collect_price_lists(prices, n=2, ceiling=2.0) == {"max": [2.119, 1.989], "under_threshold": [1.989, 1.679]}
+    res = _by_result(h.run_highest_e10_job(prices, n=2, ceiling=2.0))
+    assert res["max"] == [
+        (1.989, "station-harbour", "2023-05"), (2.119, "station-north", "2023-03"), (2.119, "station-south", "2023-10"),
+    ]
+    assert res["under_threshold"] == [(1.679, "station-village", "2023-03"), (1.989, "station-harbour", "2023-05")]
 
 
-def test_invalid_prices_vanish(spark):
-    b = B[:4] + (None,) + B[5:]
-    c = C[:4] + (-1.829,) + C[5:]
-    nan = D[:4] + (float("nan"),) + D[5:]
-    zero = D[:4] + (0.0,) + D[5:]
-    prices = _prices(spark, [A, b, c, D, nan, zero])
-    lists = h.collect_price_lists(prices, n=3, ceiling=2.0)
-    assert lists == {"max": [1.949, 1.793], "under_threshold": [1.949, 1.793]}
-    res = _by_result(h.run_highest_e10_job(prices, n=3, ceiling=2.0))
-    assert res["max"] == res["under_threshold"]
-    assert len(res["max"]) == 2
+@pytest.mark.parametrize("invalid", [None, float("nan"), 0.0, -2.5])
+def test_invalid_prices_never_count(spark, invalid):
+    prices = _prices(spark, [HARBOUR, _report(6, 6, "station-broken", invalid)])
+    assert h.collect_price_lists(prices, n=5) == {"max": [1.989], "under_threshold": [1.989]}
+    assert {r["station_uuid"] for r in h.run_highest_e10_job(prices, n=5).collect()} == {"station-harbour"}
 
 
 def test_limit_counts_distinct_values(spark):
-    rows = [A[:4] + (p,) + A[5:] for p in (2.0, 2.0, 1.9, 1.8, 1.7)]
+    rows = [_report(3, 14, "station-north", p) for p in (2.0, 2.0, 1.9, 1.8, 1.7)]
     res = _by_result(h.run_highest_e10_job(_prices(spark, rows), n=2, ceiling=None))
     assert [r[0] for r in res["max"]] == [1.9, 2.0, 2.0]
 
 
 def test_ceiling_is_strict_unless_inclusive(spark):
-    rows = [A[:4] + (p,) + A[5:] for p in (2.999, 3.0, 4.999)]
+    rows = [_report(3, 14, "station-north", p) for p in (2.999, 3.0, 4.999)]
     prices = _prices(spark, rows)
     assert h.collect_price_lists(prices, n=1)["under_threshold"] == [2.999]
     assert h.collect_price_lists(prices, n=1, inclusive=True)["under_threshold"] == [3.0]
 
 
 def test_no_valid_price_fails(spark):
-    prices = _prices(spark, [A[:4] + (None,) + A[5:]])
+    prices = _prices(spark, [_report(3, 14, "station-north", None)])
     with pytest.raises(ValueError):
         h.run_highest_e10_job(prices)
     with pytest.raises(ValueError):
-        h.collect_price_lists(_prices(spark, [A]), n=0)
+        h.collect_price_lists(_prices(spark, [NORTH]), n=0)
 
 
 def test_year_is_a_file_day_filter(spark):
     late = (dt.datetime(2024, 1, 2), "x", 1.0, 1.0, 2.5, 0, 0, 0, dt.date(2024, 1, 2))
-    prices = _prices(spark, [A, late])
-    assert h.collect_price_lists(prices, n=1)["max"] == [1.949]
+    prices = _prices(spark, [NORTH, late])
+    assert h.collect_price_lists(prices, n=1)["max"] == [2.119]
     assert h.collect_price_lists(prices, n=1, year=None)["max"] == [2.5]
 
 
 def test_nothing_below_ceiling_gives_empty_result_with_columns(spark, tmp_out):
-    prices = _prices(spark, [A[:4] + (4.5,) + A[5:]])
+    prices = _prices(spark, [_report(3, 14, "station-north", 4.5)])
     res = h.run_highest_e10_job(prices, output=tmp_out, n=3, ceiling=3.0)
     assert res.where(F.col("result") == "under_threshold").count() == 0
     back = spark.read.option("header", True).csv(f"{tmp_out}/max")
@@ -89,9 +91,9 @@ def test_nothing_below_ceiling_gives_empty_result_with_columns(spark, tmp_out):
 def test_write_is_one_file_and_overwrites(spark, tmp_out):
     import glob
 
-    prices = _prices(spark, [A, B, C, D])
+    prices = _prices(spark, [NORTH, SOUTH, HARBOUR, VILLAGE])
     for _ in range(2):
-        h.run_highest_e10_job(prices, output=tmp_out + "/", n=3, ceiling=1.90)
+        h.run_highest_e10_job(prices, output=tmp_out + "/", n=3, ceiling=2.0)
     assert len(glob.glob(f"{tmp_out}/max/part-*.csv")) == 1
     assert spark.read.option("header", True).csv(f"{tmp_out}/max").count() == 4
 
@@ -99,15 +101,15 @@ def test_write_is_one_file_and_overwrites(spark, tmp_out):
 def test_month_folders_round_trip(spark, tmp_out):
     from fuelbeam.sinks import write_by_month
 
-    rows = h.run_highest_e10_job(_prices(spark, [A, B, C, D]), n=3, ceiling=None)
+    rows = h.run_highest_e10_job(_prices(spark, [NORTH, SOUTH, HARBOUR, VILLAGE]), n=3, ceiling=None)
     rows = rows.where(F.col("result") == "max").drop("result")
     for path in (tmp_out, tmp_out + "/"):
         write_by_month(rows, path)
     schema = h.RESULT_SCHEMA
     back = read_by_month(spark, tmp_out, type(schema)([f for f in schema.fields if f.name != "result"]))
     assert back.count() == 4
-    assert sorted(r["year_month"] for r in back.collect()) == ["2023-01", "2023-01", "2023-08", "2023-12"]
-    assert {r["date"] for r in back.collect()} == {A[0], B[0], C[0]}
+    assert sorted(r["year_month"] for r in back.collect()) == ["2023-03", "2023-03", "2023-05", "2023-10"]
+    assert {r["date"] for r in back.collect()} == {NORTH[0], SOUTH[0], HARBOUR[0], VILLAGE[0]}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

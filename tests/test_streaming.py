@@ -1,4 +1,4 @@
-"""Streaming jobs against batch reference SQL, including a stop and restart between files."""
+"""Streaming jobs against batch reference SQL, with files in any order and a stop and restart between them."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,27 +16,25 @@ def test_streams_match_batch_sql(spark, data_root, scale, tmp_out):
     assert_same(sp.streaming_price_alerts(spark, root, f"{tmp_out}/c"), root, sp.STREAMING_PRICE_ALERTS_SQL)
 
 
-def test_restart_neither_loses_nor_repeats(spark, data_root, tmp_out):
+def test_files_newest_first_with_restart_and_repeated_delivery(spark, data_root, tmp_out):
     root = f"{data_root}/odd"
+    month = F.date_format("file_day", "yyyy-MM")
     prices = price_reports(spark, root)
-    landing = f"{tmp_out}/landing"
-    months = [r["m"] for r in prices.select(F.date_format("file_day", "yyyy-MM").alias("m")).distinct().orderBy("m").collect()]
+    months = [r["m"] for r in prices.select(month.alias("m")).distinct().orderBy(F.desc("m")).collect()]
     half = len(months) // 2
-    # Files land in two waves; the job is stopped after the first and restarted on the same checkpoint.
-    for i, wave in enumerate((months[:half], months[half:])):
+    jobs = {"latest": sp.maintain_latest_prices, "hourly": sp.maintain_hourly_prices, "alerts": sp.maintain_price_alerts}
+    # The newest months land first; the jobs stop after each wave and restart on their checkpoints.
+    for wave in (months[:half], months[half:]):
         for m in wave:
-            prices.where(F.date_format("file_day", "yyyy-MM") == m).write.mode("overwrite").parquet(f"{landing}/{m}")
-        for name, build, mode in (
-            ("latest", sp.latest_price_updates, "update"),
-            ("alerts", sp.price_alerts, "append"),
-            ("hourly", sp.hourly_price_updates, "update"),
-        ):
-            stream = spark.readStream.schema(prices.schema).parquet(f"{landing}/*")
-            sp.run_batches(build(stream), f"{tmp_out}/{name}/out", f"{tmp_out}/{name}/cp", mode)
+            prices.where(month == m).coalesce(1).write.parquet(f"{tmp_out}/landing/{m}")
+        for name, maintain in jobs.items():
+            stream = sp.folder_stream(spark, f"{tmp_out}/landing/*", max_files=2)
+            maintain(stream, f"{tmp_out}/{name}/out", f"{tmp_out}/{name}/checkpoint")
     assert_same(sp.read_latest_prices(spark, f"{tmp_out}/latest/out"), root, sp.STREAMING_LATEST_PRICES_SQL)
-    alerts_schema = sp.price_alerts(spark.createDataFrame([], prices.schema)).schema
-    alerts = sp.read_batches(spark, f"{tmp_out}/alerts/out", alerts_schema).drop("batch_id")
-    assert_same(alerts, root, sp.STREAMING_PRICE_ALERTS_SQL)
-    hourly_schema = sp.hourly_price_updates(spark.createDataFrame([], prices.schema)).schema
-    hourly = sp.compact_hourly(sp.read_batches(spark, f"{tmp_out}/hourly/out", hourly_schema))
-    assert_same(hourly, root, sp.STREAMING_HOURLY_PRICES_SQL)
+    assert_same(sp.read_hourly_prices(spark, f"{tmp_out}/hourly/out"), root, sp.STREAMING_HOURLY_PRICES_SQL)
+    assert_same(sp.read_price_alerts(spark, f"{tmp_out}/alerts/out"), root, sp.STREAMING_PRICE_ALERTS_SQL)
+    # The oldest month is delivered again: no alert is raised twice.
+    prices.where(month == months[-1]).coalesce(1).write.parquet(f"{tmp_out}/landing/again")
+    stream = sp.folder_stream(spark, f"{tmp_out}/landing/*")
+    sp.maintain_price_alerts(stream, f"{tmp_out}/alerts/out", f"{tmp_out}/alerts/checkpoint")
+    assert_same(sp.read_price_alerts(spark, f"{tmp_out}/alerts/out"), root, sp.STREAMING_PRICE_ALERTS_SQL)
