@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+# Stands for a "▁" of the text itself while spaces are written that way.
+_OWN_MARK = "\uffff"
 _LONGEST_TOGETHER = 24
 _KNOWN_UNITS = 300_000
 
@@ -88,7 +90,7 @@ def _lattice(unit: str, vocabulary: Vocabulary) -> tuple[list[list[Arc]], list[f
             if found:
                 arcs.append((start, found[1], found[0]))
         if not arcs or arcs[-1][0] != end - 1:
-            raw = unit[end - 1].replace(SPACE, " ").encode()
+            raw = unit[end - 1].replace(SPACE, " ").replace(_OWN_MARK, SPACE).encode()
             arcs.append((end - 1, vocabulary.byte_score * len(raw), tuple([vocabulary.byte_ids[b] for b in raw])))
         forward[end] = max([forward[start] + score for start, score, _ in arcs])
         ending.append(arcs)
@@ -281,7 +283,7 @@ class Encoder:
         Each of these is its score and the changes against the best ids:
         ``(first id, number of ids, new ids)``, from left to right.
         """
-        split = [self.units.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        split = [self.units.findall(SPACE + text.replace(SPACE, _OWN_MARK).replace(" ", SPACE)) if text else [] for text in texts]
         self.known.learn(set(chain.from_iterable(split)))
         return [self._encode(units) for units in split]
 
@@ -394,4 +396,4 @@ def decode_texts(encoded: DataFrame, model_file: str, ids_col: str = "ids") -> D
                 texts = [None if x is None else decode(x, vocabulary.value) for x in part.column(ids_col).to_pylist()]
                 yield part.append_column("text", pa.array(texts, pa.string()))
 
-    return encoded.mapInArrow(run, encoded.withColumn("text", F.lit("")).schema)
+    return encoded.mapInArrow(run, encoded.withColumn("text", F.lit(None).cast("string")).schema)
