@@ -13,6 +13,7 @@ from fuelbeam.functions.time import (
     BERLIN,
     berlin_day_start_seconds,
     epoch_seconds,
+    is_timely,
     local_day,
     local_hour,
     local_iso_weekday,

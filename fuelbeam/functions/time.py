@@ -55,3 +55,9 @@ def berlin_day_start_seconds(day: str | Column, tz: str = BERLIN) -> Column:
     """Epoch seconds of the local midnight that starts ``day`` in ``tz``."""
     wall_midnight = F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * 86400)
     return F.unix_timestamp(F.to_utc_timestamp(wall_midnight, tz))
+
+
+def is_timely(date: str = "date", file_day: str = "file_day") -> Column:
+    """A report whose German day is at most three days before its file's day, or one after; others have a wrong clock."""
+    day = local_day(date)
+    return (day >= F.date_sub(F.col(file_day), 3)) & (day <= F.date_add(F.col(file_day), 1))

@@ -1,7 +1,7 @@
 """Next-day average diesel price per station from its own daily history.
 
-The forecast is an exponentially weighted mean of the station's most recent
-daily averages: recent days count most, and a single odd day is damped.
+The forecast is an exponentially weighted mean of all the station's daily
+averages: recent days count most, and a single odd day is damped.
 Daily averages are combinable aggregates, and the window that weights them
 holds one row per station and day, so its size is bounded by the calendar.
 """
@@ -11,27 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fuelbeam.functions import is_valid_price, local_day
+from fuelbeam.functions import is_timely, is_valid_price, local_day
 from fuelbeam.sources import price_reports
 
 # Smoothing: weight of the newest day; older days decay by (1 - ALPHA) per step.
-ALPHA = 0.5
-# Number of most recent days that enter a forecast.
-HISTORY_DAYS = 7
+ALPHA = 0.3
 
 
 def daily_diesel(prices: DataFrame) -> DataFrame:
-    """Mean valid diesel price per station and German day."""
-    valid = prices.where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull() & is_valid_price("diesel"))
+    """Mean valid diesel price per station and German day, without reports of a wrong clock."""
+    valid = prices.where(F.col("station_uuid").isNotNull() & is_timely() & is_valid_price("diesel"))
     return valid.groupBy("station_uuid", local_day("date").alias("day")).agg(F.avg("diesel").alias("daily_mean"))
 
 
-def forecast_next_day(daily: DataFrame, alpha: float = ALPHA, history: int = HISTORY_DAYS) -> DataFrame:
+def forecast_next_day(daily: DataFrame, alpha: float = ALPHA, keys: tuple[str, ...] = ("station_uuid",)) -> DataFrame:
     """Per station: forecast for the day after its last observed day."""
-    newest_first = Window.partitionBy("station_uuid").orderBy(F.col("day").desc())
-    recent = daily.withColumn("_age", F.row_number().over(newest_first) - 1).where(F.col("_age") < history)
+    newest_first = Window.partitionBy(*keys).orderBy(F.col("day").desc())
+    recent = daily.withColumn("_age", F.row_number().over(newest_first) - 1)
     weight = F.pow(F.lit(1.0 - alpha), F.col("_age"))
-    return recent.groupBy("station_uuid").agg(
+    return recent.groupBy(*keys).agg(
         F.max("day").alias("last_day"),
         F.date_add(F.max("day"), 1).alias("forecast_day"),
         (F.sum(weight * F.col("daily_mean")) / F.sum(weight)).alias("forecast_diesel"),
@@ -45,21 +43,22 @@ def station_price_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast_next_day(daily_diesel(price_reports(spark, root)))
 
 
-def forecast_backtest(spark: SparkSession, root: str, alpha: float = ALPHA) -> DataFrame:
-    """Held-out check: forecast each station's last day from the days before it.
+def forecast_backtest(spark: SparkSession, root: str, alpha: float = ALPHA, days: int = 14) -> DataFrame:
+    """Held-out check: forecast each of a station's last ``days`` days from the days before it.
 
-    Returns one row with the number of stations, the mean absolute error of
+    Returns one row with the number of forecasts, the mean absolute error of
     the forecast and of the naive forecast (the previous day's mean).
     """
+    keys = ("station_uuid", "_held")
     daily = daily_diesel(price_reports(spark, root))
     newest_first = Window.partitionBy("station_uuid").orderBy(F.col("day").desc())
     ranked = daily.withColumn("_r", F.row_number().over(newest_first))
-    held_out = ranked.where(F.col("_r") == 1).select("station_uuid", F.col("day").alias("forecast_day"), F.col("daily_mean").alias("actual"))
-    fitted = forecast_next_day(ranked.where(F.col("_r") > 1).drop("_r"), alpha).drop("forecast_day")
-    # Only stations whose held-out day directly follows their history are scored.
-    scored = fitted.join(held_out, "station_uuid").where(F.col("forecast_day") == F.date_add("last_day", 1))
+    held_out = ranked.select("station_uuid", F.col("_r").alias("_held"), F.col("day").alias("_day"), F.col("daily_mean").alias("actual"))
+    known = ranked.withColumn("_held", F.explode(F.sequence(F.lit(1), F.lit(days)))).where(F.col("_r") > F.col("_held")).drop("_r")
+    # Only days that directly follow the history before them are scored.
+    scored = forecast_next_day(known, alpha, keys).join(held_out, list(keys)).where(F.col("forecast_day") == F.col("_day"))
     return scored.agg(
-        F.count(F.lit(1)).alias("n_stations"),
+        F.count(F.lit(1)).alias("n_forecasts"),
         F.avg(F.abs(F.col("forecast_diesel") - F.col("actual"))).alias("mae_forecast"),
         F.avg(F.abs(F.col("last_daily_mean") - F.col("actual"))).alias("mae_naive"),
     )

@@ -140,20 +140,23 @@ def run_highest_e10_job(
     return result
 
 
-def highest_e10_job(spark: SparkSession, root: str) -> DataFrame:
-    """Reports of 2023 at the three highest distinct valid E10 prices, overall and below 3.00."""
-    return run_highest_e10_job(price_reports(spark, root))
+def highest_e10_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Reports of 2023 at the three highest distinct valid E10 prices, overall and below 3.00.
+
+    Both results are written as CSV under ``output`` (a shared work folder if not given).
+    """
+    return run_highest_e10_job(price_reports(spark, root), output=output or work_dir(spark, "highest-e10"))
 
 
 def highest_e10(spark: SparkSession, root: str) -> DataFrame:
     """Reports of 2023 at the three highest distinct valid E10 prices (no ceiling)."""
-    result = highest_e10_job(spark, root)
+    result = run_highest_e10_job(price_reports(spark, root))
     return result.where(F.col("result") == "max").drop("result")
 
 
 def highest_e10_under_ceiling(spark: SparkSession, root: str) -> DataFrame:
     """Reports of 2023 at the three highest distinct valid E10 prices strictly below 3.00."""
-    result = highest_e10_job(spark, root)
+    result = run_highest_e10_job(price_reports(spark, root))
     return result.where(F.col("result") == "under_threshold").drop("result")
 
 

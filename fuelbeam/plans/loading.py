@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fuelbeam.functions import redact_credentials
 from fuelbeam.plans.highest_e10 import HIGHEST_E10_JOB_SQL, run_highest_e10_job
@@ -16,6 +17,8 @@ from fuelbeam.sinks.csv_results import ensure_replaceable
 from fuelbeam.sources import fetch_log, price_lines, price_reports, station_lines, station_snapshots
 from fuelbeam.sources.csv_files import window_days
 from fuelbeam.sources.landed import (
+    clean_price_lines,
+    clean_station_lines,
     parse_price_lines,
     parse_station_lines,
     price_line_faults,
@@ -36,14 +39,24 @@ def load_station_files(spark: SparkSession, root: str) -> DataFrame:
     return parse_station_lines(station_lines(spark, root))
 
 
-def quarantine_price_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Landed price lines that break the layout, with a reason."""
-    return price_line_faults(price_lines(spark, root))
+def quarantine_price_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the sound price lines and set the others aside, with a reason; returns those.
+
+    Writes the tables ``loaded`` and ``quarantine`` under ``target`` (a shared work folder if not given).
+    """
+    lines = price_lines(spark, root)
+    return _load_apart(clean_price_lines(lines), price_line_faults(lines), target or work_dir(spark, "price-lines"))
+
+
+def quarantine_station_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """As ``quarantine_price_lines``, for landed station lines."""
+    lines = station_lines(spark, root)
+    return _load_apart(clean_station_lines(lines), station_line_faults(lines), target or work_dir(spark, "station-lines"))
 
 
-def quarantine_station_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Landed station lines with a fault, with a reason."""
-    return station_line_faults(station_lines(spark, root))
+def _load_apart(good: DataFrame, bad: DataFrame, target: str) -> DataFrame:
+    write_with_quarantine(good, bad, f"{target}/loaded", f"{target}/quarantine")
+    return good.sparkSession.read.schema(bad.schema).parquet(f"{target}/quarantine")
 
 
 def write_with_quarantine(good: DataFrame, bad: DataFrame, table: str, quarantine: str) -> None:
@@ -53,9 +66,10 @@ def write_with_quarantine(good: DataFrame, bad: DataFrame, table: str, quarantin
         frame.write.mode("overwrite").parquet(path)
 
 
-def highest_e10_from_files(spark: SparkSession, root: str) -> DataFrame:
-    """The highest-E10 job run on the parsed landed price lines of 2023."""
-    return run_highest_e10_job(parse_price_lines(price_lines(spark, root)))
+def highest_e10_from_files(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The highest-E10 job run on the parsed landed price lines of 2023, with its CSV results under ``output``."""
+    prices = parse_price_lines(price_lines(spark, root))
+    return run_highest_e10_job(prices, output=output or work_dir(spark, "highest-e10-files"))
 
 
 def redact_fetch_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -86,8 +100,8 @@ LOAD_WINDOWS = {
 }
 
 
-def load_report_table(spark: SparkSession, root: str, windows=LOAD_WINDOWS) -> DataFrame:
-    """Per kind and day of its window: status, attempts, rows loaded and the last error (redacted)."""
+def load_status(spark: SparkSession, root: str, windows=LOAD_WINDOWS) -> DataFrame:
+    """Per kind and day of its window: status, attempts and the last error (redacted), from the fetch log."""
     days = None
     for kind, (start, end) in windows.items():
         d = spark.range(1).select(
@@ -99,22 +113,30 @@ def load_report_table(spark: SparkSession, root: str, windows=LOAD_WINDOWS) -> D
         F.max(F.col("status_code") == 200).alias("_ok"),
         F.max(F.struct("started_at", "attempt_id", "error"))["error"].alias("_last_error"),
     )
-    rows = (
-        price_reports(spark, root).groupBy(F.lit("prices").alias("kind"), F.col("file_day").alias("day")).count()
-        .unionByName(station_snapshots(spark, root).groupBy(F.lit("stations").alias("kind"), F.col("day")).count())
-    )
-    report = days.join(attempts, ["kind", "day"], "left").join(rows, ["kind", "day"], "left")
     status = F.when(F.col("_ok"), "ok").when(F.col("attempts") > 0, "failed").otherwise("missing")
-    return report.select(
+    return days.join(attempts, ["kind", "day"], "left").select(
         "kind",
         "day",
         status.alias("status"),
         F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
-        F.coalesce("count", F.lit(0)).cast("long").alias("n_rows"),
         F.when(~F.coalesce(F.col("_ok"), F.lit(False)), redact_credentials("_last_error")).alias("error"),
     )
 
 
+def load_report_table(spark: SparkSession, root: str, windows=LOAD_WINDOWS) -> DataFrame:
+    """``load_status`` with the number of rows loaded; only the days of the windows are scanned."""
+    tables = {"prices": (price_reports, "file_day"), "stations": (station_snapshots, "day")}
+    counts = None
+    for kind, (first, last) in windows.items():
+        read, day = tables[kind]
+        rows = read(spark, root).where(F.col(day).between(F.lit(first), F.lit(last)))
+        rows = rows.groupBy(F.lit(kind).alias("kind"), F.col(day).alias("day")).count()
+        counts = rows if counts is None else counts.unionByName(rows)
+    return load_status(spark, root, windows).join(counts, ["kind", "day"], "left").select(
+        "kind", "day", "status", "attempts", F.coalesce("count", F.lit(0)).cast("long").alias("n_rows"), "error"
+    )
+
+
 def check_load_report(report: DataFrame, on_error: str = "skip") -> list:
     """Apply the failure policy: 'skip' logs failed days, 'fail' raises on the first.
 
@@ -138,9 +160,8 @@ def check_load_report(report: DataFrame, on_error: str = "skip") -> list:
 
 def load_report(spark: SparkSession, root: str, on_error: str = "skip") -> DataFrame:
     """Completeness report of the daily loads, after applying the failure policy."""
-    report = load_report_table(spark, root)
-    check_load_report(report, on_error)
-    return report
+    check_load_report(load_status(spark, root), on_error)
+    return load_report_table(spark, root)
 
 
 def scan_day_window(
@@ -152,13 +173,13 @@ def scan_day_window(
 
 
 class PriceTableLoader:
-    """Load price reports day by day into a Parquet table partitioned by ``file_day``.
+    """Load price reports day by day into a Parquet table that only grows.
 
-    Each batch of days is written with dynamic partition overwrite, so a day
-    loaded again replaces its folder and never appends. Spark stages the new
-    files and moves whole partitions at commit, so readers never see a
-    partly written day. Completed days are recorded in a manifest next to
-    the table; a restarted load skips them.
+    Each load writes a new folder ``load=N`` partitioned by ``file_day`` and
+    then one small manifest file that names its days. Readers take every day
+    from its latest load. So a day loaded again replaces its earlier rows, even
+    if it has none now, a partly written load is never seen on any store, and
+    a restarted job skips the days it has finished.
     """
 
     def __init__(self, spark: SparkSession, table: str):
@@ -166,53 +187,56 @@ class PriceTableLoader:
         self.table = table.rstrip("/")
         # A folder starting with '_' is skipped by the Parquet reader of the table.
         self.manifest = f"{self.table}/_loaded_days"
-        self._done: set[dt.date] | None = None
+
+    def loads(self) -> dict[dt.date, int]:
+        """The latest load of each day (one manifest row per day and load)."""
+        try:
+            rows = self.spark.read.schema("load long, day date").json(self.manifest).groupBy("day").agg(F.max("load")).collect()
+        except AnalysisException:
+            rows = []
+        return {day: load for day, load in rows}
 
     def loaded_days(self) -> set[dt.date]:
-        """Days recorded as complete; read from the manifest once per loader."""
-        if self._done is None:
-            try:
-                rows = self.spark.read.schema("day date").json(self.manifest).collect()  # one row per loaded day
-            except AnalysisException:
-                rows = []
-            self._done = {r["day"] for r in rows}
-        return set(self._done)
-
-    def _record(self, days: set[dt.date]) -> None:
-        frame = self.spark.createDataFrame([(d,) for d in sorted(days)], "day date")
-        frame.coalesce(1).write.mode("overwrite").json(self.manifest)
-        self._done = set(days)
+        return set(self.loads())
 
     def load(self, source: DataFrame, days: list[dt.date], reload: bool = False) -> list[dt.date]:
         """Load the given days (one write job); returns the days written."""
-        done = self.loaded_days()
+        done = self.loads()
         todo = sorted(d for d in days if reload or d not in done)
         if not todo:
             return []
-        rows = source.where(F.col("file_day").isin(todo))
-        # No repartition by day: every task writes its share of each day, so a
-        # large day is written by many tasks in parallel.
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_day")
-            .parquet(self.table)
+        number = max(done.values(), default=0) + 1
+        # Few files per day, while a large day is still written by many tasks.
+        rows = source.where(F.col("file_day").isin(todo)).hint("rebalance", "file_day")
+        rows.write.mode("overwrite").partitionBy("file_day").parquet(f"{self.table}/load={number}")
+        self.spark.createDataFrame([(number, d) for d in todo], "load long, day date").coalesce(1).write.mode("append").json(
+            self.manifest
         )
-        self._record(done | set(todo))
         return todo
 
     def read(self) -> DataFrame:
-        """The loaded table with the declared schema (the day column comes from the folder names)."""
-        return self.spark.read.schema(PRICE_SCHEMA).parquet(self.table).select(*PRICE_COLUMNS)
+        """The current rows of all loaded days, with the declared schema."""
+        days: dict[int, list[dt.date]] = {}
+        for day, load in self.loads().items():
+            days.setdefault(load, []).append(day)
+        current = F.lit(False)
+        for load, of_load in days.items():
+            current = current | ((F.col("load") == load) & F.col("file_day").isin(of_load))
+        schema = StructType([*PRICE_SCHEMA.fields, StructField("load", LongType())])
+        return self.spark.read.schema(schema).parquet(self.table).where(current).select(*PRICE_COLUMNS)
+
 
+def incremental_price_load(spark: SparkSession, root: str, days_per_batch: int | None = None, table: str | None = None) -> DataFrame:
+    """Load every file day of the price table that is not loaded yet and return the loaded table.
 
-def incremental_price_load(spark: SparkSession, root: str, days_per_batch: int = 31, table: str | None = None) -> DataFrame:
-    """Load every file day of the price table incrementally and return the loaded table."""
+    A backfill reads the source once; ``days_per_batch`` cuts it into restartable parts.
+    """
     prices = price_reports(spark, root)
     days = sorted(r["file_day"] for r in prices.select("file_day").distinct().collect())  # calendar-bounded
     loader = PriceTableLoader(spark, table or work_dir(spark, "prices-table"))
-    for i in range(0, len(days), days_per_batch):
-        loader.load(prices, days[i : i + days_per_batch])
+    step = days_per_batch or max(1, len(days))
+    for i in range(0, len(days), step):
+        loader.load(prices, days[i : i + step])
     return loader.read()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelbeam.functions import (
+    is_timely,
     epoch_seconds,
     fuel_prices,
     is_valid_price,
@@ -22,6 +23,7 @@ from fuelbeam.functions import (
 )
 from fuelbeam.operators import ranked_values
 from fuelbeam.plans.highest_e10 import year_filter
+from fuelbeam.plans.sequences import berlin_range
 from fuelbeam.plans.sql_parts import BERLIN_DAY, BERLIN_TIME, LONG_PRICES, valid
 from fuelbeam.schemas import FUELS, PRICE_COLUMNS
 from fuelbeam.sources import price_reports, station_snapshots
@@ -184,13 +186,13 @@ def station_daily_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _daily_min_diesel_2023(spark: SparkSession, root: str) -> DataFrame:
+    start, end = berlin_range(dt.date(2023, 1, 1), dt.date(2023, 12, 31))
     prices = price_reports(spark, root).where(
-        F.col("station_uuid").isNotNull() & F.col("date").isNotNull() & is_valid_price("diesel")
+        F.col("station_uuid").isNotNull() & (F.col("date") >= start) & (F.col("date") < end) & is_valid_price("diesel")
     )
     day = local_day("date")
     return (
-        prices.where(F.year(day) == 2023)
-        .groupBy("station_uuid", day.alias("day"))
+        prices.groupBy("station_uuid", day.alias("day"))
         .agg(F.min("diesel").alias("daily_min"))
     )
 
@@ -214,13 +216,13 @@ def cheapest_hour_per_station(spark: SparkSession, root: str) -> DataFrame:
         & F.col("date").isNotNull()
         & is_valid_price("diesel")
     )
-    hourly = prices.groupBy("station_uuid", local_hour("date").cast("int").alias("hour")).agg(
-        F.avg("diesel").alias("avg_diesel")
-    )
+    # Exact decimal means, so that equal means tie whatever number of reports they come from.
+    mean = F.sum(F.col("diesel").cast("decimal(12,6)")) / F.count(F.lit(1))
+    hourly = prices.groupBy("station_uuid", local_hour("date").cast("int").alias("hour")).agg(mean.alias("avg_diesel"))
     return hourly.groupBy("station_uuid").agg(
         F.min(F.struct("avg_diesel", "hour"))["hour"].alias("best_hour"),
-        F.min("avg_diesel").alias("best_avg"),
-        F.max("avg_diesel").alias("worst_avg"),
+        F.min("avg_diesel").cast("double").alias("best_avg"),
+        F.max("avg_diesel").cast("double").alias("worst_avg"),
         F.count(F.lit(1)).cast("int").alias("n_hours"),
     )
 
@@ -241,25 +243,29 @@ def daily_price_change_counts(spark: SparkSession, root: str) -> DataFrame:
 def station_reporting_reliability(spark: SparkSession, root: str) -> DataFrame:
     """Per station and German calendar month: share of days with a report and median reports per such day.
 
-    Reports are first counted per station and day (combined map-side), so the
-    median runs over at most 31 daily counts per station and month.
+    Covers every month of the price files for every station, silent months
+    included; reports of a wrong clock do not count. Reports are first counted
+    per station and day (combined map-side), so the median runs over at most
+    31 daily counts per station and month.
     """
-    prices = price_reports(spark, root).where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
-    daily = prices.groupBy("station_uuid", local_day("date").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
-    month_start = F.trunc("day", "month")
-    per_month = daily.groupBy("station_uuid", F.date_format("day", "yyyy-MM").alias("month")).agg(
-        F.count(F.lit(1)).alias("n_days_reporting"),
-        F.first(F.datediff(F.add_months(month_start, 1), month_start)).alias("days_in_month"),
-        F.sum("_n").alias("n_reports"),
-        F.median("_n").alias("median_daily_reports"),
+    prices = price_reports(spark, root)
+    timely = prices.where(F.col("station_uuid").isNotNull() & is_timely())
+    daily = timely.groupBy("station_uuid", local_day("date").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
+    per_month = daily.groupBy("station_uuid", F.trunc("day", "month").alias("_start")).agg(
+        F.count(F.lit(1)).alias("n_days_reporting"), F.sum("_n").alias("n_reports"), F.median("_n").alias("median_daily_reports")
     )
-    return per_month.select(
+    first, last = prices.agg(F.min("file_day"), F.max("file_day")).first()
+    months = F.sequence(F.trunc(F.lit(first), "month"), F.trunc(F.lit(last), "month"), F.expr("INTERVAL 1 MONTH"))
+    every = daily.select("station_uuid").distinct().select("station_uuid", F.explode(months).alias("_start"))
+    days = F.datediff(F.add_months("_start", 1), "_start")
+    reporting = F.coalesce("n_days_reporting", F.lit(0))
+    return every.join(per_month, ["station_uuid", "_start"], "left").select(
         "station_uuid",
-        "month",
-        "n_days_reporting",
-        F.col("days_in_month").cast("int"),
-        (F.col("n_days_reporting") / F.col("days_in_month")).alias("share_days"),
-        "n_reports",
+        F.date_format("_start", "yyyy-MM").alias("month"),
+        reporting.alias("n_days_reporting"),
+        days.cast("int").alias("days_in_month"),
+        (reporting / days).alias("share_days"),
+        F.coalesce("n_reports", F.lit(0)).alias("n_reports"),
         "median_daily_reports",
     )
 
@@ -427,7 +433,7 @@ FROM d GROUP BY 1
 
 CHEAPEST_HOUR_PER_STATION_SQL = f"""
 WITH h AS (
-  SELECT station_uuid, CAST(hour({BERLIN_TIME}) AS INTEGER) AS hour, avg(diesel) AS a FROM price_reports
+  SELECT station_uuid, CAST(hour({BERLIN_TIME}) AS INTEGER) AS hour, round(sum(CAST(diesel AS DECIMAL(12, 6))) / count(*), 12) AS a FROM price_reports
   WHERE file_day BETWEEN DATE '2023-01-01' AND DATE '2023-12-31' AND station_uuid IS NOT NULL
     AND date IS NOT NULL AND {valid('diesel')}
   GROUP BY 1, 2)
@@ -477,10 +483,11 @@ GROUP BY 1
 
 STATION_REPORTING_RELIABILITY_SQL = f"""
 WITH d AS (SELECT station_uuid, {BERLIN_DAY} AS day, count(*) AS n FROM price_reports
-           WHERE station_uuid IS NOT NULL AND date IS NOT NULL GROUP BY 1, 2)
-SELECT station_uuid, strftime(day, '%Y-%m') AS month, count(*) AS n_days_reporting,
-       CAST(max(date_diff('day', date_trunc('month', day), date_trunc('month', day) + INTERVAL 1 MONTH)) AS INTEGER) AS days_in_month,
-       count(*) / max(date_diff('day', date_trunc('month', day), date_trunc('month', day) + INTERVAL 1 MONTH)) AS share_days,
-       sum(n) AS n_reports, median(n) AS median_daily_reports
-FROM d GROUP BY 1, 2
+           WHERE station_uuid IS NOT NULL AND {BERLIN_DAY} BETWEEN file_day - 3 AND file_day + 1 GROUP BY 1, 2),
+m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(file_day)), date_trunc('month', max(file_day)), INTERVAL 1 MONTH)) AS DATE) AS start
+      FROM price_reports),
+e AS (SELECT station_uuid, start, date_diff('day', start, start + INTERVAL 1 MONTH) AS days FROM (SELECT DISTINCT station_uuid FROM d), m)
+SELECT e.station_uuid, strftime(start, '%Y-%m') AS month, count(day) AS n_days_reporting, CAST(days AS INTEGER) AS days_in_month,
+       count(day) / days AS share_days, coalesce(sum(n), 0) AS n_reports, median(n) AS median_daily_reports
+FROM e LEFT JOIN d ON d.station_uuid = e.station_uuid AND date_trunc('month', day) = start GROUP BY e.station_uuid, start, days
 """

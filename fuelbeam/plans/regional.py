@@ -7,7 +7,7 @@ moves one row per station and day and a busy station adds no skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelbeam.functions import area_of_post_code, is_valid_price, normalise_brand
@@ -59,9 +59,9 @@ def brand_price_premium(spark: SparkSession, root: str) -> DataFrame:
     """Per month and normalised brand: how far its diesel price lies above the same day's market.
 
     premium is the report-weighted mean of (price minus that day's average
-    over all listed stations). Brands come from each snapshot day's list
-    (trimmed, lower-cased, smallest per station); reports are joined on their
-    file day.
+    over all listed stations). A station's brand on a file day comes from the
+    latest station list up to that day that names it (trimmed, lower-cased,
+    smallest per station); earlier reports are left out.
     """
     b = normalise_brand("brand")
     brands = (
@@ -70,7 +70,12 @@ def brand_price_premium(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("day", "uuid")
         .agg(F.min(F.struct(b.isNull().alias("n"), b.alias("b")))["b"].alias("brand"))
     )
-    per_station = brands.join(station_day_sums(price_reports(spark, root)), ["day", "uuid"]).where(F.col("c_diesel") > 0)
+    # Lists and report days of a station in one window; its rows are bounded by the calendar.
+    sums = station_day_sums(price_reports(spark, root)).select("day", "uuid", "s_diesel", "c_diesel")
+    listed = brands.select("day", "uuid", F.struct("brand").alias("listed"))
+    so_far = Window.partitionBy("uuid").orderBy("day", F.col("listed").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    both = listed.unionByName(sums, allowMissingColumns=True).withColumn("listed", F.last("listed", ignorenulls=True).over(so_far))
+    per_station = both.where(F.col("listed").isNotNull() & (F.col("c_diesel") > 0)).withColumn("brand", F.col("listed.brand"))
     per_brand_day = per_station.groupBy("day", "brand").agg(F.sum("s_diesel").alias("s"), F.sum("c_diesel").alias("c"))
     market = per_brand_day.groupBy("day").agg((F.sum("s") / F.sum("c")).alias("market"))
     joined = per_brand_day.join(market, "day")
@@ -84,7 +89,7 @@ def brand_price_premium(spark: SparkSession, root: str) -> DataFrame:
 
 BRAND_PRICE_PREMIUM_SQL = f"""
 WITH b AS (SELECT day, uuid, min({norm_brand('brand')}) AS brand FROM station_snapshots WHERE uuid IS NOT NULL GROUP BY 1, 2),
-j AS (SELECT b.day, b.brand, p.diesel FROM b JOIN price_reports p ON p.station_uuid = b.uuid AND p.file_day = b.day
+j AS (SELECT p.file_day AS day, b.brand, p.diesel FROM price_reports p ASOF JOIN b ON p.station_uuid = b.uuid AND p.file_day >= b.day
       WHERE {valid('p.diesel')}),
 m AS (SELECT day, avg(diesel) AS market FROM j GROUP BY day)
 SELECT strftime(j.day, '%Y-%m') AS month, j.brand, count(DISTINCT j.day) AS n_days, count(*) AS n_reports,

@@ -1,9 +1,8 @@
 """Queries over each station's reports in time order.
 
 The previous or next report of a station comes from ``with_neighbour``.
-Ordinary stations are windowed whole; a hot station (one sends about a
-tenth of all reports) is windowed per hour and stitched across hours, so no
-task ever holds all of its reports.
+It windows the reports of a station in fixed time slots and stitches them
+together, so no task ever holds all reports of a station.
 """
 
 from __future__ import annotations
@@ -21,63 +20,39 @@ from fuelbeam.schemas import FUELS, PRICE_COLUMNS
 from fuelbeam.sources import price_reports
 
 
-# A station with at least this many reports is split into hourly buckets.
-HEAVY_MIN_ROWS = 1_000_000
-# At most this many stations are split, so the list of hot stations stays small.
-MAX_HEAVY_KEYS = 1000
+# Length of the time slots that a station's reports are windowed in.
+SLOT_SECONDS = 4 * 3600
 
 
-def hour_bucket(col: str = "date"):
-    """The hour of a report time: a bucket that grows with the time order."""
-    return F.date_trunc("hour", F.col(col))
+def by_station_slot(df: DataFrame) -> DataFrame:
+    """Add ``_slot``, the time slot of a report, and hash-partition once on (station, slot).
 
-
-def with_station_buckets(df: DataFrame, heavy_rows: int = HEAVY_MIN_ROWS) -> DataFrame:
-    """Add ``_hour``: the report hour for hot stations, one shared bucket for all others.
-
-    A station with at most ``heavy_rows`` reports is windowed whole; a hot
-    station (one sends about a tenth of all reports) is windowed per hour
-    and stitched across hours. The threshold is raised to total/1000 when
-    needed, so at most a thousand stations are split and their list is a
-    bounded broadcast.
-    """
-    counts = df.groupBy("station_uuid").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    limit = max(heavy_rows, -(-total // MAX_HEAVY_KEYS))
-    hot = counts.where(F.col("_n") >= limit).select("station_uuid", F.lit(True).alias("_hot"))
-    marked = df.join(F.broadcast(hot), "station_uuid", "left")
-    bucket = F.when(F.col("_hot"), hour_bucket()).otherwise(F.lit(None).cast("timestamp"))
-    return marked.withColumn("_hour", F.coalesce(bucket, F.lit(0).cast("timestamp"))).drop("_hot").select(*df.columns, "_hour")
-
-
-def by_station_hour(df: DataFrame, heavy_rows: int = HEAVY_MIN_ROWS) -> DataFrame:
-    """Hash-partition reports once on (station, bucket).
-
-    De-duplication, per-(station, bucket) windows and the neighbour join all
+    Every station is cut the same way, however many reports it sends.
+    De-duplication, the windows within a slot and the neighbour join all
     accept this partitioning, so the reports cross the network only once.
     """
-    return with_station_buckets(df, heavy_rows).repartition("station_uuid", "_hour")
+    return df.withColumn("_slot", F.floor(F.unix_seconds("date") / SLOT_SECONDS)).repartition("station_uuid", "_slot")
 
 
-def _distinct_timed_reports(spark: SparkSession, root: str, heavy_rows: int) -> DataFrame:
+def _distinct_timed_reports(spark: SparkSession, root: str) -> DataFrame:
     reports = price_reports(spark, root).where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
-    return by_station_hour(reports, heavy_rows).dropDuplicates([*PRICE_COLUMNS, "_hour"])
+    return by_station_slot(reports).dropDuplicates([*PRICE_COLUMNS, "_slot"])
 
 
 def price_jump_events(
-    spark: SparkSession, root: str, threshold: float = 0.10, heavy_rows: int = HEAVY_MIN_ROWS
+    spark: SparkSession, root: str, threshold: float = 0.10
 ) -> DataFrame:
     """Changes of at least ``threshold`` between a station's consecutive valid reports of a fuel."""
-    reports = _distinct_timed_reports(spark, root, heavy_rows).select(
-        "station_uuid", "date", "_hour", *[F.col(f).alias(f"_o_{f}") for f in FUELS], *FUELS
+    reports = _distinct_timed_reports(spark, root).select(
+        "station_uuid", "date", "_slot", *[F.col(f).alias(f"_o_{f}") for f in FUELS], *FUELS
     )
-    # explode (unlike unpivot) keeps the (station, hour) partitioning of its input.
+    # explode (unlike unpivot) keeps the (station, slot) partitioning of its input.
     per_fuel = F.array(*[F.struct(F.lit(f).alias("fuel"), F.col(f).alias("price")) for f in FUELS])
-    long = reports.select("station_uuid", "date", "_hour", *[f"_o_{f}" for f in FUELS], F.inline(per_fuel)).where(
+    long = reports.select("station_uuid", "date", "_slot", *[f"_o_{f}" for f in FUELS], F.inline(per_fuel)).where(
         is_valid_price("price")
     )
     paired = with_neighbour(
-        long, ["station_uuid", "fuel"], ["date", *[f"_o_{f}" for f in FUELS]], ["date", "price"], "_hour"
+        long, ["station_uuid", "fuel"], ["date", *[f"_o_{f}" for f in FUELS]], ["date", "price"], "_slot"
     )
     delta = F.col("price") - F.col("prev_price")
     return paired.where(F.abs(delta) >= threshold - 1e-9).select(
@@ -91,12 +66,12 @@ def price_jump_events(
     )
 
 
-def change_flag_consistency(spark: SparkSession, root: str, heavy_rows: int = HEAVY_MIN_ROWS) -> DataFrame:
+def change_flag_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Per fuel: how often the published change flag agrees with an actual price change."""
     flags = [f"{f}_change" for f in FUELS]
-    reports = _distinct_timed_reports(spark, root, heavy_rows).withColumn("_one", F.lit(1))
+    reports = _distinct_timed_reports(spark, root).withColumn("_one", F.lit(1))
     # "_one" marks that a previous row exists even when all its prices are null.
-    paired = with_neighbour(reports, ["station_uuid"], ["date", *FUELS, *flags], [*FUELS, "_one"], "_hour")
+    paired = with_neighbour(reports, ["station_uuid"], ["date", *FUELS, *flags], [*FUELS, "_one"], "_slot")
     per_fuel = F.array(
         *[
             F.struct(
@@ -117,7 +92,8 @@ def change_flag_consistency(spark: SparkSession, root: str, heavy_rows: int = HE
     )
 
 
-def _berlin_range(first: dt.date, last: dt.date):
+def berlin_range(first: dt.date, last: dt.date):
+    """Start of the first and end of the last German day, as instants."""
     tz = ZoneInfo(BERLIN)
     start = dt.datetime.combine(first, dt.time(0), tzinfo=tz)
     end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(0), tzinfo=tz)
@@ -129,16 +105,15 @@ def reporting_gaps(
     root: str,
     first: dt.date = dt.date(2023, 1, 1),
     last: dt.date = dt.date(2024, 1, 31),
-    min_gap: dt.timedelta = dt.timedelta(hours=24),
-    heavy_rows: int = HEAVY_MIN_ROWS,
+    min_gap: dt.timedelta = dt.timedelta(hours=24)
 ) -> DataFrame:
     """Periods longer than ``min_gap`` in which a station sent no report (German days first..last)."""
-    start, end = _berlin_range(first, last)
+    start, end = berlin_range(first, last)
     reports = price_reports(spark, root).where(
         F.col("station_uuid").isNotNull() & (F.col("date") >= start) & (F.col("date") < end)
     )
-    times = by_station_hour(reports.select("station_uuid", "date"), heavy_rows).distinct()
-    paired = with_neighbour(times, ["station_uuid"], ["date"], ["date"], "_hour")
+    times = by_station_slot(reports.select("station_uuid", "date")).distinct()
+    paired = with_neighbour(times, ["station_uuid"], ["date"], ["date"], "_slot")
     micros = F.unix_micros("date") - F.unix_micros("prev_date")
     return paired.where(micros > int(min_gap.total_seconds() * 1_000_000)).select(
         "station_uuid",
@@ -152,8 +127,7 @@ def time_weighted_daily_price(
     spark: SparkSession,
     root: str,
     first: dt.date = dt.date(2023, 1, 1),
-    last: dt.date = dt.date(2024, 1, 31),
-    heavy_rows: int = HEAVY_MIN_ROWS,
+    last: dt.date = dt.date(2024, 1, 31)
 ) -> DataFrame:
     """Time-weighted average diesel price per station and German day.
 
@@ -161,12 +135,12 @@ def time_weighted_daily_price(
     (or the end of the range). Every holding interval is cut at German
     midnights (days of 23, 24 or 25 hours) and the pieces are summed per day.
     """
-    start, end = _berlin_range(first, last)
+    start, end = berlin_range(first, last)
     valid = price_reports(spark, root).where(
         F.col("station_uuid").isNotNull() & (F.col("date") >= start) & (F.col("date") < end) & is_valid_price("diesel")
     )
-    reports = by_station_hour(valid, heavy_rows).groupBy("station_uuid", "_hour", "date").agg(F.min("diesel").alias("price"))
-    held = with_neighbour(reports, ["station_uuid"], ["date"], ["date"], "_hour", direction="next")
+    reports = by_station_slot(valid).groupBy("station_uuid", "_slot", "date").agg(F.min("diesel").alias("price"))
+    held = with_neighbour(reports, ["station_uuid"], ["date"], ["date"], "_slot", direction="next")
     held = held.withColumn("_until", F.coalesce(F.col("next_date"), end))
     t0 = F.unix_micros("date") / 1e6
     t1 = F.unix_micros("_until") / 1e6

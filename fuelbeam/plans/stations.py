@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelbeam.functions import (
@@ -19,7 +19,7 @@ from fuelbeam.functions import (
     normalise_brand,
     parse_plain_decimal,
 )
-from fuelbeam.operators import extreme_values, first_per_key, ranked_values
+from fuelbeam.operators import first_per_key, ranked_values
 from fuelbeam.plans.sql_parts import VALID_COORDINATES, five_digits, norm_brand, trimmed
 from fuelbeam.sources import station_snapshots
 from fuelbeam.sources.csv_files import window_days
@@ -99,9 +99,21 @@ def extreme_station_locations(spark: SparkSession, root: str, n: int = 3) -> Dat
     """
     rows = valid_coordinates(station_snapshots(spark, root))
     axis = {"south": ("latitude", False), "north": ("latitude", True), "west": ("longitude", False), "east": ("longitude", True)}
+    both = F.array(*[F.struct(F.lit(c).alias("axis"), F.col(c).alias("value")) for c in ("latitude", "longitude")])
+    values = rows.select(F.inline(both)).distinct()
+    place = F.row_number()
+    ends = values.select(
+        "axis",
+        "value",
+        place.over(Window.partitionBy("axis").orderBy("value")).alias("low"),
+        place.over(Window.partitionBy("axis").orderBy(F.desc("value"))).alias("high"),
+    )
+    found = ends.where((F.col("low") <= n) | (F.col("high") <= n)).collect()  # at most 4n values
     extremes: dict[str, list[float]] = {}
     for direction, (column, largest) in axis.items():
-        extremes[direction] = extreme_values(rows.select(column), column, n, largest)  # at most n values
+        side = "high" if largest else "low"
+        ranked_here = sorted((r[side], r["value"]) for r in found if r["axis"] == column and r[side] <= n)
+        extremes[direction] = [value for _, value in ranked_here]
     lat_values = sorted(set(extremes["south"]) | set(extremes["north"]))
     lon_values = sorted(set(extremes["west"]) | set(extremes["east"]))
     held = rows.where(F.col("latitude").isin(lat_values) | F.col("longitude").isin(lon_values))

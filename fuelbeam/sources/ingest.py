@@ -24,18 +24,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuelbeam.workspace import work_dir
+
 # Statuses worth retrying: rate limiting and transient server errors.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 STATUS_SCHEMA = "kind string, day date, url string, path string, attempts int, status_code int, bytes long, error string"
 
-_USERINFO = re.compile(r"://[^/\s@]*@")
-
-
-def redact(text: str | None) -> str | None:
-    """Remove ``user:password@`` after every ``://`` (same rule as the column function)."""
-    return None if text is None else _USERINFO.sub("://", text)
-
-
 def daily_manifest(
     spark: SparkSession, base_url: str, kinds: Sequence[str], first: dt.date, last: dt.date
 ) -> DataFrame:
@@ -52,16 +46,6 @@ def daily_manifest(
     )
 
 
-def http_fetch(url: str, headers: dict, timeout: float) -> tuple[int, bytes, dict]:
-    """Fetch with the standard library; returns status, body and response headers."""
-    request = urllib.request.Request(url, headers=headers)
-    try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            return getattr(response, "status", 200) or 200, response.read(), dict(response.headers or {})
-    except urllib.error.HTTPError as err:
-        return err.code, b"", dict(err.headers or {})
-
-
 def download_partition(
     destination: str,
     credentials: tuple[str, str] | None = None,
@@ -87,7 +71,9 @@ def download_partition(
     pause = sleep or time.sleep
 
     def standard_fetch(url: str, request_headers: dict, seconds: float) -> tuple[int, bytes, dict]:
-        request = urllib.request.Request(url, headers=request_headers)
+        request = urllib.request.Request(url)
+        for name, value in request_headers.items():
+            request.add_unredirected_header(name, value)  # a redirect may lead to another host
         try:
             with urllib.request.urlopen(request, timeout=seconds) as response:
                 return getattr(response, "status", 200) or 200, response.read(), dict(response.headers or {})
@@ -147,7 +133,15 @@ def ingest_files(
 ) -> DataFrame:
     """Download every manifest file into ``destination``; one status row per file.
 
-    ``parallelism`` caps the number of concurrent downloads (tasks).
+    ``parallelism`` caps the number of concurrent downloads (tasks). The
+    downloads run once, when this is called; their status table is kept in the
+    shared work folder. ``destination`` must be a path that every executor
+    mounts; addresses of object stores are refused.
     """
+    if "://" in destination or destination.startswith(("s3a:", "hdfs:")):
+        raise ValueError(f"{destination} is not a mounted path")
     spread = manifest.repartition(parallelism)
-    return spread.mapInPandas(download_partition(destination, credentials, **options), STATUS_SCHEMA)
+    statuses = spread.mapInPandas(download_partition(destination, credentials, **options), STATUS_SCHEMA)
+    kept = work_dir(manifest.sparkSession, "download-status")
+    statuses.write.parquet(kept)
+    return manifest.sparkSession.read.schema(STATUS_SCHEMA).parquet(kept)

@@ -17,9 +17,9 @@ from fuelbeam.schemas import STATION_TEXT_COLUMNS
 # Columns of a daily price file, bound by position.
 PRICE_FIELDS = ["date", "station_uuid", "diesel", "e5", "e10", "diesel_change", "e5_change", "e10_change"]
 # Report time as published: local time with an optional hour offset ('+01').
-REPORT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2})?$"
-UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
-DAY_IN_PATH = r"([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$"
+REPORT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2})?\z"
+UUID_TEXT = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+DAY_IN_PATH = r"([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*\z"
 
 
 # One CSV field after its separating comma: a quoted field (doubled quotes inside) or plain text.
@@ -48,13 +48,13 @@ def day_of_path(path: Column) -> Column:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines of each file: header skipped, one trailing CR removed, empty lines dropped."""
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), "\r\\z", "")
     return lines.where(F.col("line_no") > 1).withColumn("text", body).where(F.col("text") != "")
 
 
 def parse_report_time(text: Column) -> Column:
     """Instant of 'yyyy-MM-dd HH:mm:ss[+HH]'; no offset means UTC; other forms or impossible times give null."""
-    with_offset = F.when(text.rlike(r"[+-][0-9]{2}$"), text).otherwise(F.concat(text, F.lit("+00")))
+    with_offset = F.when(text.rlike(r"[+-][0-9]{2}\z"), text).otherwise(F.concat(text, F.lit("+00")))
     return F.when(text.rlike(REPORT_TIME), F.try_to_timestamp(with_offset, F.lit("yyyy-MM-dd HH:mm:ssX")))
 
 
@@ -63,7 +63,7 @@ def _number(text: Column) -> Column:
 
 
 def _flag(text: Column) -> Column:
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
 def _split_price_lines(lines: DataFrame) -> DataFrame:
@@ -73,8 +73,12 @@ def _split_price_lines(lines: DataFrame) -> DataFrame:
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Typed price reports from landed price lines, bound by position; bad fields become null."""
+    return _typed_prices(_split_price_lines(lines))
+
+
+def _typed_prices(split: DataFrame) -> DataFrame:
     f = F.col("f")
-    return _split_price_lines(lines).select(
+    return split.select(
         "path",
         "line_no",
         parse_report_time(F.get(f, 0)).alias("date"),
@@ -109,13 +113,12 @@ def price_line_faults(lines: DataFrame) -> DataFrame:
 
 def clean_price_lines(lines: DataFrame) -> DataFrame:
     """Only the lines without fault, parsed (the counterpart of the quarantine)."""
-    faults = price_line_faults(lines).select("path", "line_no")
-    return parse_price_lines(lines.join(faults, ["path", "line_no"], "left_anti"))
+    return _typed_prices(_split_price_lines(lines).where(_price_fault(F.col("f"), F.col("n_fields")).isNull()))
 
 
 def station_headers(lines: DataFrame) -> DataFrame:
     """``(path, header)``: the column names of each landed station file."""
-    first = F.regexp_replace(F.regexp_replace(F.col("line"), "^﻿", ""), "\r$", "")
+    first = F.regexp_replace(F.regexp_replace(F.col("line"), "^﻿", ""), "\r\\z", "")
     return lines.where(F.col("line_no") == 1).select("path", F.split(first, ",").alias("header"))
 
 
@@ -133,31 +136,36 @@ def _bind(column: str) -> Column:
 
 def parse_station_lines(lines: DataFrame) -> DataFrame:
     """Station rows bound by each file's header names; text kept as written, day from the file name."""
-    split = _split_station_lines(lines)
+    return _named_station_fields(_split_station_lines(lines))
+
+
+def _named_station_fields(split: DataFrame) -> DataFrame:
     return split.select(
         "path", "line_no", day_of_path(F.col("path")).alias("day"), *[_bind(c).alias(c) for c in STATION_TEXT_COLUMNS]
     )
 
 
-def station_line_faults(lines: DataFrame) -> DataFrame:
-    """Landed station lines with a fault, with the first reason that applies."""
-    split = _split_station_lines(lines)
+def _station_fault() -> Column:
     uuid, lat, lon, post = _bind("uuid"), trim_space(_bind("latitude")), trim_space(_bind("longitude")), _bind("post_code")
 
     def bad_coordinate(c: Column) -> Column:
         return c.isNotNull() & (c != "") & ~c.rlike(PLAIN_DECIMAL)
 
-    reason = (
+    return (
         F.when(F.col("n_fields") != F.size("header"), "field_count")
         .when(uuid.isNull(), "missing_uuid")
         .when(~uuid.rlike(UUID_TEXT), "bad_uuid")
         .when(bad_coordinate(lat) | bad_coordinate(lon), "bad_coordinates")
         .when(~F.coalesce(post.rlike(FIVE_DIGITS), F.lit(False)), "bad_post_code")
     )
-    return split.withColumn("reason", reason).where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
+
+
+def station_line_faults(lines: DataFrame) -> DataFrame:
+    """Landed station lines with a fault, with the first reason that applies."""
+    split = _split_station_lines(lines).withColumn("reason", _station_fault())
+    return split.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
 
 
 def clean_station_lines(lines: DataFrame) -> DataFrame:
     """Only the station lines without fault, bound by header name."""
-    faults = station_line_faults(lines).select("path", "line_no")
-    return parse_station_lines(lines.join(faults, ["path", "line_no"], "left_anti"))
+    return _named_station_fields(_split_station_lines(lines).where(_station_fault().isNull()))

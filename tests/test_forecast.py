@@ -1,7 +1,9 @@
+import datetime as dt
 import math
 
 import pytest
 
+from fuelbeam.functions import is_timely
 from fuelbeam.plans import forecast
 from fuelbeam.sources import price_reports
 
@@ -20,9 +22,10 @@ def test_forecast_weights(spark):
 def test_held_out_accuracy(spark, data_root, scale):
     root = f"{data_root}/{scale}"
     out = forecast.station_price_forecast(spark, root)
-    stations = price_reports(spark, root).where("station_uuid is not null and diesel > 0 and not isnan(diesel) and date is not null")
+    stations = price_reports(spark, root).where("station_uuid is not null and diesel > 0 and not isnan(diesel)").where(is_timely())
     assert out.count() == stations.select("station_uuid").distinct().count()
     r = forecast.forecast_backtest(spark, root).first()
-    assert r["n_stations"] > 0
-    # Daily means stay within a plausible range, so the held-out error is small in euros.
-    assert r["mae_forecast"] < 0.25
+    assert r["n_forecasts"] > 0
+    assert r["mae_forecast"] <= r["mae_naive"]
+    last = price_reports(spark, root).agg({"file_day": "max"}).first()[0]
+    assert out.agg({"forecast_day": "max"}).first()[0] <= last + dt.timedelta(days=2)

@@ -72,19 +72,3 @@ def test_nearest_rank_percentiles(spark, xs):
     m = exact_median(df, ["g"], "v").first()["median"]
     mid = len(s) // 2
     assert math.isclose(m, s[mid] if len(s) % 2 else (s[mid - 1] + s[mid]) / 2)
-
-
-def test_hot_station_split_is_bounded(spark, data_root):
-    from fuelbeam.plans.sequences import MAX_HEAVY_KEYS, with_station_buckets
-    from fuelbeam.sources import price_reports
-
-    reports = price_reports(spark, f"{data_root}/sf0.01").where("station_uuid is not null and date is not null")
-    total = reports.count()
-    marked = with_station_buckets(reports, heavy_rows=1)
-    per_station = marked.groupBy("station_uuid").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("_hour").alias("buckets")
-    ).collect()
-    hot = [r for r in per_station if r["buckets"] > 1]
-    assert len(hot) <= MAX_HEAVY_KEYS
-    assert all(r["n"] >= total / MAX_HEAVY_KEYS for r in hot)
-    assert all(r["buckets"] == 1 for r in per_station if r["n"] < total / MAX_HEAVY_KEYS)

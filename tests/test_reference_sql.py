@@ -89,10 +89,15 @@ def test_daily_history_merge_equals_batch_history(spark, data_root):
     (sequences.reporting_gaps, sequences.REPORTING_GAPS_SQL),
     (sequences.time_weighted_daily_price, sequences.TIME_WEIGHTED_DAILY_PRICE_SQL),
 ], ids=lambda v: getattr(v, "__name__", "sql"))
-def test_sequences_with_hot_stations_split(spark, data_root, query, sql):
-    # A tiny threshold marks many stations as hot, so the hourly stitching carries real work.
-    root = f"{data_root}/sf0.01"
-    assert_same(query(spark, root, heavy_rows=200), root, sql)
+def test_sequences_with_one_station_sending_most_reports(spark, data_root, query, sql, tmp_out):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{data_root}/sf0.001/price_reports.parquet")
+    at = table.schema.get_field_index("station_uuid")
+    ids = [s if i % 5 == 0 else "busy" for i, s in enumerate(table.column(at).to_pylist())]
+    pq.write_table(table.set_column(at, "station_uuid", pa.array(ids, pa.string())), f"{tmp_out}/price_reports.parquet")
+    assert_same(query(spark, tmp_out), tmp_out, sql)
 
 
 def test_upsert_is_unchanged_by_reprocessed_days(spark, data_root):
