@@ -38,7 +38,7 @@ def test_neighbour_queries_shuffle_reports_once(spark, data_root):
     shuffles = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
     # Every shuffle is keyed on the station: the de-duplication on all columns adds none of its own.
     assert shuffles and all(line.startswith("Arguments: hashpartitioning(station_uuid") for line in shuffles)
-    assert any("_hour" in line and "REPARTITION_BY_COL" in line for line in shuffles)
+    assert any("_slot" in line and "REPARTITION_BY_COL" in line for line in shuffles)
 
 
 @pytest.mark.parametrize("name", sorted(set(queries()) - {"incremental_price_load", "station_dimension_upsert"}))
