@@ -29,7 +29,7 @@ _MODULES = [
 ]
 
 # Functions that take (spark, root) but are steps or checks, not queries.
-_NOT_QUERIES = {"day_inputs", "run_cheapest_diesel_job", "load_report_table", "forecast_backtest", "table_stream"}
+_NOT_QUERIES = {"day_inputs", "run_cheapest_diesel_job", "load_report_table", "load_status", "forecast_backtest", "table_stream"}
 
 
 def queries() -> dict[str, Query]:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fuelbeam.functions import area_of_post_code, is_valid_price, normalise_brand
-from fuelbeam.plans.sql_parts import five_digits, norm_brand, trimmed, valid
+from fuelbeam.functions import area_of_post_code, is_valid_price, local_day, normalise_brand
+from fuelbeam.operators import with_neighbour
+from fuelbeam.plans.sequences import by_station_slot
+from fuelbeam.plans.sql_parts import BERLIN_DAY, five_digits, norm_brand, trimmed, valid
 from fuelbeam.schemas import FUELS
 from fuelbeam.sources import price_reports, station_snapshots
 
@@ -87,6 +89,66 @@ def brand_price_premium(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def diesel_changes(prices: DataFrame) -> DataFrame:
+    """``(station_uuid, date, price, prev_price)``: valid diesel reports whose price differs from the station's previous one.
+
+    A station's reports at one instant count as one, at their lowest price.
+    """
+    timed = prices.where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull() & is_valid_price("diesel"))
+    reports = by_station_slot(timed.select("station_uuid", "date", "diesel"))
+    reports = reports.groupBy("station_uuid", "_slot", "date").agg(F.min("diesel").alias("price"))
+    paired = with_neighbour(reports, ["station_uuid"], ["date"], ["price"], "_slot")
+    return paired.where(F.col("price") != F.col("prev_price")).select("station_uuid", "date", "price", "prev_price")
+
+
+def station_area_and_brand(stations: DataFrame) -> DataFrame:
+    """``(station_uuid, area, brand)``, each from the latest day that has it; stations without an area are left out."""
+    area, brand = area_of_post_code("post_code"), normalise_brand("brand")
+    newest = -F.datediff("day", F.lit("1970-01-01").cast("date"))
+    found = stations.where(F.col("uuid").isNotNull()).groupBy(F.col("uuid").alias("station_uuid")).agg(
+        F.min(F.when(area.isNotNull(), F.struct(newest.alias("d"), area.alias("v"))))["v"].alias("area"),
+        F.min(F.struct(newest.alias("d"), brand.isNull().alias("n"), brand.alias("v")))["v"].alias("brand"),
+    )
+    return found.where(F.col("area").isNotNull())
+
+
+def brand_price_leadership(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and brand: on how many days its stations changed the diesel price first in their area.
+
+    Only areas and days with changes at two stations or more count. Changes
+    are reduced to the first of each station and day before they meet the
+    station list, so a busy station adds no skew.
+    """
+    day = local_day("date")
+    first = diesel_changes(price_reports(spark, root)).groupBy("station_uuid", day.alias("day")).agg(F.min("date").alias("at"))
+    placed = first.join(station_area_and_brand(station_snapshots(spark, root)), "station_uuid")
+    brands = placed.groupBy("area", "day", "brand").agg(F.min("at").alias("at"), F.count(F.lit(1)).alias("n"))
+    here = Window.partitionBy("area", "day")
+    judged = brands.withColumn("_n", F.sum("n").over(here)).withColumn("_first", F.min("at").over(here)).where(F.col("_n") >= 2)
+    led = F.count_if(F.col("at") == F.col("_first"))
+    return judged.groupBy(F.date_format("day", "yyyy-MM").alias("month"), "brand").agg(
+        F.count(F.lit(1)).alias("n_area_days"), led.alias("n_first"), (led / F.count(F.lit(1))).alias("share_first")
+    )
+
+
+BRAND_PRICE_LEADERSHIP_SQL = f"""
+WITH r AS (SELECT station_uuid, date, min(diesel) AS p FROM price_reports
+           WHERE station_uuid IS NOT NULL AND date IS NOT NULL AND {valid('diesel')} GROUP BY 1, 2),
+w AS (SELECT *, lag(p) OVER (PARTITION BY station_uuid ORDER BY date) AS q FROM r),
+c AS (SELECT station_uuid, date, {BERLIN_DAY} AS day FROM w WHERE p <> q),
+a AS (SELECT uuid, min(substr({trimmed('post_code')}, 1, 2)) AS area
+      FROM (SELECT *, max(day) OVER (PARTITION BY uuid) AS latest FROM station_snapshots WHERE {five_digits('post_code')})
+      WHERE day = latest GROUP BY 1),
+b AS (SELECT uuid, min({norm_brand('brand')}) AS brand
+      FROM (SELECT *, max(day) OVER (PARTITION BY uuid) AS latest FROM station_snapshots) WHERE day = latest GROUP BY 1),
+j AS (SELECT c.*, area, brand FROM c JOIN a ON a.uuid = station_uuid JOIN b ON b.uuid = station_uuid),
+d AS (SELECT area, day, min(date) AS first FROM j GROUP BY 1, 2 HAVING count(DISTINCT station_uuid) >= 2),
+e AS (SELECT area, day, brand, bool_or(date = first) AS led FROM j JOIN d USING (area, day) GROUP BY 1, 2, 3)
+SELECT strftime(day, '%Y-%m') AS month, brand, count(*) AS n_area_days, count(*) FILTER (WHERE led) AS n_first,
+       count(*) FILTER (WHERE led) / count(*) AS share_first
+FROM e GROUP BY 1, 2
+"""
+
 BRAND_PRICE_PREMIUM_SQL = f"""
 WITH b AS (SELECT day, uuid, min({norm_brand('brand')}) AS brand FROM station_snapshots WHERE uuid IS NOT NULL GROUP BY 1, 2),
 j AS (SELECT p.file_day AS day, b.brand, p.diesel FROM price_reports p ASOF JOIN b ON p.station_uuid = b.uuid AND p.file_day >= b.day

@@ -55,6 +55,7 @@ CASES = [
     (sequences.time_weighted_daily_price, sequences.TIME_WEIGHTED_DAILY_PRICE_SQL),
     (regional.regional_daily_prices, regional.REGIONAL_DAILY_PRICES_SQL),
     (regional.brand_price_premium, regional.BRAND_PRICE_PREMIUM_SQL),
+    (regional.brand_price_leadership, regional.BRAND_PRICE_LEADERSHIP_SQL),
     (cheapest.cheapest_price_support_daily, cheapest.CHEAPEST_PRICE_SUPPORT_DAILY_SQL),
 ]
 
