@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import email.utils
 import os
 import re
 import time
@@ -88,6 +89,15 @@ def download_partition(
         text = userinfo.sub("://", text)
         return text.replace(secret, "***") if secret else text
 
+    def seconds_until(retry_after: str) -> float:
+        """The header holds seconds or a date; anything else asks for no wait."""
+        if str(retry_after).isdigit():
+            return float(retry_after)
+        try:
+            return email.utils.parsedate_to_datetime(retry_after).timestamp() - time.time()
+        except (TypeError, ValueError):
+            return 0.0
+
     def one(row) -> dict:
         target = f"{destination.rstrip('/')}/{row.relative_path}"
         status, body, error, attempts = None, b"", None, 0
@@ -102,8 +112,7 @@ def download_partition(
                 break
             wait = backoff * (2 ** (attempt - 1))
             retry_after = (reply or {}).get("Retry-After")
-            if retry_after and str(retry_after).isdigit():
-                wait = max(wait, float(retry_after))
+            wait = max(wait, seconds_until(retry_after) if retry_after else 0.0)
             pause(wait)
         if status == 200:
             os.makedirs(os.path.dirname(target), exist_ok=True)

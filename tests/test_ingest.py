@@ -52,3 +52,26 @@ def test_retries_backoff_and_redaction(spark, tmp_out):
     assert out.loc["https://host/gone.csv", "attempts"] == 4
     assert waits[:2] == [0.5, 1.0]
     assert all(SECRET not in str(v) for v in out.to_dict("records"))
+
+
+def test_retry_after_may_be_a_date(tmp_out):
+    import email.utils
+    import time
+
+    import pandas as pd
+
+    # An invented server that first asks to wait until a date, then sends an unusable header, then answers.
+    replies = iter([(429, b"", {"Retry-After": email.utils.formatdate(time.time() + 90)}), (503, b"", {"Retry-After": "soon"}), (200, b"x", {})])
+    waits = []
+    run = download_partition(tmp_out, fetch=lambda *_: next(replies), sleep=waits.append, backoff=0.5)
+    manifest = pd.DataFrame([{"kind": "prices", "day": None, "url": "https://example.org/a", "relative_path": "a/b.csv"}])
+    status = next(run(iter([manifest]))).iloc[0]
+    assert (status["status_code"], status["attempts"]) == (200, 3)
+    assert 80 < waits[0] <= 90 and waits[1] == 1.0
+
+
+def test_object_stores_are_refused(spark):
+    import pytest
+
+    with pytest.raises(ValueError):
+        ingest_files(spark.createDataFrame([], "kind string"), "s3a://bucket/landing")
