@@ -9,6 +9,7 @@ values such as 4.999 are data errors rather than prices.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +39,10 @@ def year_filter(column: str, year: int | None):
     return F.col(column).between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
 
 
-def valid_e10(prices: DataFrame, year: int | None = 2023) -> DataFrame:
-    """Reports of the year's files with a valid E10 price, projected for the job."""
+def valid_e10(prices: DataFrame, year: int | None = 2023, keep: Sequence[str] = ()) -> DataFrame:
+    """Reports of the year's files with a valid E10 price, projected for the job and the columns of ``keep``."""
     return prices.where(year_filter("file_day", year) & is_valid_price("e10")).select(
-        F.col("e10").alias("e10_price"), "date", "station_uuid"
+        F.col("e10").alias("e10_price"), "date", "station_uuid", *keep
     )
 
 
@@ -82,14 +83,16 @@ def collect_price_lists(
     return lists
 
 
-def records_at(prices: DataFrame, lists: dict[str, list[float]], year: int | None = 2023) -> DataFrame:
+def records_at(
+    prices: DataFrame, lists: dict[str, list[float]], year: int | None = 2023, keep: Sequence[str] = ()
+) -> DataFrame:
     """Every report at one of the listed prices, labelled with the list(s) it belongs to.
 
     The ``IN`` predicate is pushed into the scan; labelling is a narrow
     ``explode``, so no join or shuffle is needed.
     """
     wanted = sorted(set(lists["max"]) | set(lists["under_threshold"]))
-    rows = valid_e10(prices, year).where(F.col("e10_price").isin(wanted))
+    rows = valid_e10(prices, year, keep).where(F.col("e10_price").isin(wanted))
     labels = F.array_compact(
         F.array(
             *[
@@ -105,6 +108,7 @@ def records_at(prices: DataFrame, lists: dict[str, list[float]], year: int | Non
         "date",
         "station_uuid",
         year_month("date", "UTC").alias("year_month"),
+        *keep,
     )
 
 

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from fuelbeam.plans import cheapest, history, market, regional, sequences, stations
+from fuelbeam.plans import cheapest, history, market, price_history, regional, rivals, sequences, stations
 from tests.oracle import assert_same
 
 CASES = [
@@ -57,6 +57,11 @@ CASES = [
     (regional.brand_price_premium, regional.BRAND_PRICE_PREMIUM_SQL),
     (regional.brand_price_leadership, regional.BRAND_PRICE_LEADERSHIP_SQL),
     (cheapest.cheapest_price_support_daily, cheapest.CHEAPEST_PRICE_SUPPORT_DAILY_SQL),
+    (price_history.price_history_intervals, price_history.PRICE_HISTORY_INTERVALS_SQL),
+    (price_history.daily_price_revisions, price_history.DAILY_PRICE_REVISIONS_SQL),
+    (price_history.highest_e10_evidence, price_history.HIGHEST_E10_EVIDENCE_SQL),
+    (rivals.local_price_gap, rivals.LOCAL_PRICE_GAP_SQL),
+    (rivals.price_follow_lag, rivals.PRICE_FOLLOW_LAG_SQL),
 ]
 
 
