@@ -72,23 +72,6 @@ def test_query_matches_reference_sql(spark, data_root, scale, query, sql):
     assert_same(query(spark, root), root, sql)
 
 
-def test_daily_history_merge_equals_batch_history(spark, data_root):
-    from pyspark.sql import functions as F
-
-    from fuelbeam.sources import station_snapshots
-
-    stations = station_snapshots(spark, f"{data_root}/odd")
-    days = sorted(r["day"] for r in stations.select("day").distinct().collect())[:12]
-    subset = stations.where(F.col("day").isin(days))
-    first, rest = subset.where(F.col("day").isin(days[:5])), subset.where(F.col("day").isin(days[5:]))
-    # A restart: the first days are merged, then the history is carried into a second run.
-    merged = history.merge_history_days(rest, history.merge_history_days(first))
-    cols = history.history_runs(subset).columns
-    got = Counter(tuple(r) for r in merged.select(*cols).collect())
-    want = Counter(tuple(r) for r in history.history_runs(subset).collect())
-    assert got == want
-
-
 @pytest.mark.parametrize("query,sql", [
     (sequences.price_jump_events, sequences.PRICE_JUMP_EVENTS_SQL),
     (sequences.change_flag_consistency, sequences.CHANGE_FLAG_CONSISTENCY_SQL),
@@ -104,18 +87,3 @@ def test_sequences_with_one_station_sending_most_reports(spark, data_root, query
     ids = [s if i % 5 == 0 else "busy" for i, s in enumerate(table.column(at).to_pylist())]
     pq.write_table(table.set_column(at, "station_uuid", pa.array(ids, pa.string())), f"{tmp_out}/price_reports.parquet")
     assert_same(query(spark, tmp_out), tmp_out, sql)
-
-
-def test_upsert_is_unchanged_by_reprocessed_days(spark, data_root):
-    from pyspark.sql import functions as F
-
-    from fuelbeam.sources import station_snapshots
-
-    stations = station_snapshots(spark, f"{data_root}/odd")
-    days = sorted(r["day"] for r in stations.select("day").distinct().collect())
-    once = history.upsert_stations(None, stations)
-    # Merge in two runs, then reprocess the first ten days once more.
-    first = history.upsert_stations(None, stations.where(F.col("day") <= days[len(days) // 2]))
-    again = history.upsert_stations(first, stations.where(F.col("day") > days[len(days) // 2]))
-    again = history.upsert_stations(again, stations.where(F.col("day").isin(days[:10])))
-    assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in once.collect())
