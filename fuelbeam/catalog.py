@@ -15,7 +15,9 @@ from fuelbeam.plans import (
     history,
     loading,
     market,
+    price_history,
     regional,
+    rivals,
     sequences,
     stations,
 )
@@ -25,7 +27,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [
     highest_e10, cheapest, stations, history, market, sequences, loading, approx,
-    regional, duplicates, forecast, streaming_prices,
+    price_history, regional, rivals, duplicates, forecast, streaming_prices,
 ]
 
 # Functions that take (spark, root) but are steps or checks, not queries.

@@ -1,4 +1,4 @@
-"""The three core analyses run directly on daily CSV files.
+"""The core analyses run directly on daily CSV files, downloaded first if need be.
 
 Files follow the publisher's layout ``<root>/<kind>/YYYY/MM/YYYY-MM-DD-<kind>.csv``
 (or, for staged price files, any path or glob). Only the files of the
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fuelbeam.plans.cheapest import cheapest_rows, result_profile
 from fuelbeam.plans.highest_e10 import run_highest_e10_job
 from fuelbeam.plans.stations import southernmost_stations
+from fuelbeam.sources import ingest
 from fuelbeam.sources.csv_files import (
     daily_file_paths,
     existing_paths,
@@ -23,6 +24,7 @@ from fuelbeam.sources.csv_files import (
     read_station_csv,
     window_days,
 )
+from fuelbeam.sources.landed import parse_station_lines
 
 log = logging.getLogger(__name__)
 
@@ -76,3 +78,28 @@ def cheapest_diesel_from_csv(
     prices = read_price_csv(spark, paths["prices"])
     result = cheapest_rows(stations, prices.where(F.col("file_day") == F.lit(day)), "diesel", n)
     return result, result_profile(result)
+
+
+def refresh_southernmost(manifest: DataFrame, destination: str, n: int = 3, **options) -> DataFrame:
+    """Download the station files of ``manifest`` and find the southernmost stations in those that arrived.
+
+    Returns the stations from south to north (section ``station``), then the
+    days whose file is missing or empty, each with its last status (section
+    ``failed_day``). Fails when no file arrives. ``options`` go to ``ingest_files``.
+    """
+    spark = manifest.sparkSession
+    arrived = (F.col("status_code") == 200) & (F.col("bytes") > 0)
+    files = ingest.ingest_files(manifest, destination, **options).withColumn("arrived", F.coalesce(arrived, F.lit(False)))
+    paths = [r["path"] for r in files.where("arrived").select("path").collect()]  # one per day of the window
+    failed = files.where("NOT arrived").select(F.lit("failed_day").alias("section"), "day", "status_code")
+    if not paths:
+        raise RuntimeError(f"no station file arrived for {sorted(str(r['day']) for r in failed.collect())}")
+    # A station file lists each station once, so a file fits into one row.
+    texts = spark.read.text([f"file://{p}" for p in paths], wholetext=True)
+    lines = texts.select(F.col("_metadata.file_path").alias("path"), F.posexplode(F.split("value", "\n")).alias("at", "line"))
+    stations = parse_station_lines(lines.withColumn("line_no", F.col("at") + 1))
+    found = southernmost_stations(stations, n).withColumn("section", F.lit("station"))
+    both = found.unionByName(failed, allowMissingColumns=True).orderBy(F.desc("section"), "latitude", "uuid", "day")
+    return both.select(
+        "section", "day", "status_code", "uuid", "name", "brand", "street", "city", "latitude", "longitude"
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -205,10 +206,10 @@ class PriceTableLoader:
         todo = sorted(d for d in days if reload or d not in done)
         if not todo:
             return []
-        number = max(done.values(), default=0) + 1
+        number = max(time.time_ns(), max(done.values(), default=0) + 1)  # never the folder of a stopped load
         # Few files per day, while a large day is still written by many tasks.
         rows = source.where(F.col("file_day").isin(todo)).hint("rebalance", "file_day")
-        rows.write.mode("overwrite").partitionBy("file_day").parquet(f"{self.table}/load={number}")
+        rows.write.partitionBy("file_day").parquet(f"{self.table}/load={number}")
         self.spark.createDataFrame([(number, d) for d in todo], "load long, day date").coalesce(1).write.mode("append").json(
             self.manifest
         )

@@ -25,11 +25,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuelbeam.schemas import FETCH_LOG_SCHEMA
+from fuelbeam.sources.tables import table_path
 from fuelbeam.workspace import work_dir
 
 # Statuses worth retrying: rate limiting and transient server errors.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
-STATUS_SCHEMA = "kind string, day date, url string, path string, attempts int, status_code int, bytes long, error string"
+STATUS_SCHEMA = (
+    "kind string, day date, url string, path string, attempts int, status_code int, bytes long, error string, "
+    "log array<struct<attempt: int, started_at: timestamp, status_code: int, bytes: long, error: string>>"
+)
+
 
 def daily_manifest(
     spark: SparkSession, base_url: str, kinds: Sequence[str], first: dt.date, last: dt.date
@@ -67,7 +73,7 @@ def download_partition(
         headers["Authorization"] = f"Basic {token}"
     secret = credentials[1] if credentials else None
     userinfo = re.compile(r"://[^/\s@]*@")
-    columns = [c.split()[0] for c in STATUS_SCHEMA.split(", ")]
+    columns = ["kind", "day", "url", "path", "attempts", "status_code", "bytes", "error", "log"]
     retry_statuses = set(RETRY_STATUSES)
     pause = sleep or time.sleep
 
@@ -100,14 +106,18 @@ def download_partition(
 
     def one(row) -> dict:
         target = f"{destination.rstrip('/')}/{row.relative_path}"
-        status, body, error, attempts = None, b"", None, 0
+        status, body, error, attempts, tries = None, b"", None, 0, []
         for attempt in range(1, retries + 2):
-            attempts = attempt
+            attempts, started = attempt, dt.datetime.now(dt.timezone.utc)
             try:
                 status, body, reply = get(row.url, headers, timeout)
                 error = None if status == 200 else f"HTTP {status} for {row.url}"
             except Exception as err:  # timeouts and connection errors are retried
                 status, body, reply, error = None, b"", {}, f"{type(err).__name__}: {err}"
+            received = None if status is None else len(body)
+            tries.append(
+                {"attempt": attempt, "started_at": started, "status_code": status, "bytes": received, "error": clean(error)}
+            )
             if status == 200 or (status is not None and status not in retry_statuses) or attempt > retries:
                 break
             wait = backoff * (2 ** (attempt - 1))
@@ -123,7 +133,7 @@ def download_partition(
         return {
             "kind": row.kind, "day": row.day, "url": clean(row.url), "path": target if status == 200 else None,
             "attempts": attempts, "status_code": status, "bytes": len(body) if status == 200 else None,
-            "error": clean(error),
+            "error": clean(error), "log": tries,
         }
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -133,24 +143,39 @@ def download_partition(
     return run
 
 
+def attempt_log(statuses: DataFrame) -> DataFrame:
+    """One row per download attempt, in the layout of the fetch log that the load report reads."""
+    tries = statuses.select("kind", "day", "url", F.inline("log"))
+    return tries.select(
+        F.xxhash64("url", "started_at", "attempt").alias("attempt_id"),
+        *[F.col(f.name) for f in FETCH_LOG_SCHEMA.fields if f.name != "attempt_id"],
+    )
+
+
 def ingest_files(
     manifest: DataFrame,
     destination: str,
     credentials: tuple[str, str] | None = None,
     parallelism: int = 4,
+    log_root: str | None = None,
     **options,
 ) -> DataFrame:
     """Download every manifest file into ``destination``; one status row per file.
 
     ``parallelism`` caps the number of concurrent downloads (tasks). The
     downloads run once, when this is called; their status table is kept in the
-    shared work folder. ``destination`` must be a path that every executor
-    mounts; addresses of object stores are refused.
+    shared work folder, and all attempts are added to the table ``fetch_log``
+    under ``log_root`` if given. ``destination`` must be a path that every
+    executor mounts; addresses of object stores are refused.
     """
     if "://" in destination or destination.startswith(("s3a:", "hdfs:")):
         raise ValueError(f"{destination} is not a mounted path")
+    spark = manifest.sparkSession
     spread = manifest.repartition(parallelism)
     statuses = spread.mapInPandas(download_partition(destination, credentials, **options), STATUS_SCHEMA)
-    kept = work_dir(manifest.sparkSession, "download-status")
+    kept = work_dir(spark, "download-status")
     statuses.write.parquet(kept)
-    return manifest.sparkSession.read.schema(STATUS_SCHEMA).parquet(kept)
+    statuses = spark.read.schema(STATUS_SCHEMA).parquet(kept)
+    if log_root is not None:
+        attempt_log(statuses).write.mode("append").parquet(table_path(log_root, "fetch_log"))
+    return statuses.drop("log")

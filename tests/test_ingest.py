@@ -75,3 +75,41 @@ def test_object_stores_are_refused(spark):
 
     with pytest.raises(ValueError):
         ingest_files(spark.createDataFrame([], "kind string"), "s3a://bucket/landing")
+
+
+def test_credentials_stay_off_redirects(tmp_out, monkeypatch):
+    import io
+    import urllib.request
+    import urllib.response
+
+    import pandas as pd
+
+    sent = []
+
+    def fake_open(request, timeout):
+        # An invented answer that sends the client on to another host.
+        moved = urllib.request.HTTPRedirectHandler().redirect_request(request, None, 302, "moved", {}, "https://other.example/a")
+        sent.extend([dict(request.header_items()), dict(moved.header_items())])
+        return urllib.response.addinfourl(io.BytesIO(b"x"), {}, request.full_url, 200)
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_open)
+    manifest = pd.DataFrame([{"kind": "prices", "day": None, "url": "https://example.org/a", "relative_path": "a.csv"}])
+    next(download_partition(tmp_out, (USER, SECRET), retries=0)(iter([manifest])))
+    assert "Authorization" in sent[0] and "Authorization" not in sent[1]
+
+
+def test_attempts_reach_the_load_report_and_files_load_once(spark, tmp_out):
+    from fuelbeam.plans.loading import load_status
+
+    source = f"{tmp_out}/remote/prices/2024/01/2024-01-02-prices.csv"
+    os.makedirs(os.path.dirname(source))
+    with open(source, "w") as fh:
+        fh.write("date,station_uuid\n")
+    first, last = dt.date(2024, 1, 2), dt.date(2024, 1, 4)
+    manifest = daily_manifest(spark, f"file://{tmp_out}/remote", ["prices"], first, dt.date(2024, 1, 3))
+    status = ingest_files(manifest, f"{tmp_out}/landing", retries=1, backoff=0.01, log_root=tmp_out)
+    with open(source, "w") as fh:
+        fh.write("changed after the download\n")
+    assert sorted((r["day"].day, r["bytes"]) for r in status.where("bytes > 0").collect()) == [(2, 18)]
+    report = load_status(spark, tmp_out, {"prices": (first, last)}).orderBy("day").collect()
+    assert [(r["status"], r["attempts"]) for r in report] == [("ok", 1), ("failed", 2), ("missing", 0)]

@@ -61,3 +61,14 @@ def test_highest_e10_from_a_glob_and_the_command_line(spark, files, tmp_out):
         ("max", 4.999), ("under_threshold", 1.7), ("under_threshold", 1.7), ("under_threshold", 1.7)]
     assert main(["highest-e10", "--input", f"{files}/prices/*/*/*.csv", "--out", f"{tmp_out}/res", "--top-n", "1"]) == 0
     assert spark.read.option("header", True).csv(f"{tmp_out}/res/under_threshold").count() == 3
+
+
+def test_southernmost_of_downloaded_files(spark, files, tmp_out):
+    from fuelbeam.sources.ingest import daily_manifest
+
+    manifest = daily_manifest(spark, f"file://{files}", ["stations"], dt.date(2024, 1, 13), dt.date(2024, 1, 15))
+    rows = jobs.refresh_southernmost(manifest, f"{tmp_out}/landing", retries=0).collect()
+    assert [(r["section"], r["uuid"], r["latitude"], r["day"]) for r in rows] == [
+        ("station", "b", 47.4, None), ("station", "a", 47.5, None), ("failed_day", None, None, dt.date(2024, 1, 13))]
+    with pytest.raises(RuntimeError, match="2024-01-13"):
+        jobs.refresh_southernmost(manifest.where("day = '2024-01-13'"), f"{tmp_out}/landing", retries=0)
