@@ -58,17 +58,13 @@ class Bins:
 def pack_items(items: Iterable[tuple[int, int | None, int | None]], capacity: int) -> list[tuple[int, int]]:
     """``(bin, start)`` of each ``(length, source, cluster)`` item, the longest packed first.
 
-    No bin holds two items of one cluster, or of one source. A source with more
-    items than half the bins that the total length needs is dealt into lanes,
-    and then only items of one lane exclude each other; else a source with a
-    large share would leave bins half empty. None never conflicts. Equal
+    No bin holds two items of one cluster, or of one source. So a source with
+    a large share needs a bin for each of its items, and bins stay partly empty
+    where the other sources cannot fill them. None never conflicts. Equal
     lengths keep their order.
     """
     items = list(items)
-    needed = max(1, sum(length for length, _, _ in items) / capacity)
-    lanes = {s: -(-2 * n // needed) for s, n in Counter(s for _, s, _ in items).items()}
-    dealt: Counter[int] = Counter()
-    sources: dict[tuple[int, int], int] = {}
+    sources: dict[int, int] = {}
     clusters: dict[int, int] = {}
     repeated: set[int] = set()
     once: set[int] = set()
@@ -77,11 +73,7 @@ def pack_items(items: Iterable[tuple[int, int | None, int | None]], capacity: in
     bins, places = Bins(capacity), [(0, 0)] * len(items)
     for i in sorted(range(len(items)), key=lambda i: -items[i][0]):
         length, source, cluster = items[i]
-        held = 0
-        if source is not None:
-            lane = dealt[source] % lanes[source]
-            dealt[source] += 1
-            held = 1 << sources.setdefault((source, lane), len(sources))
+        held = 1 << sources.setdefault(source, len(sources)) if source is not None else 0
         # A cluster with a single member here cannot conflict and needs no bit.
         alike = 1 << clusters.setdefault(cluster, len(clusters)) if cluster is not None and cluster in repeated else 0
         places[i] = bins.place(length, held, alike)
@@ -102,8 +94,7 @@ def pack_documents(
     ``length`` gives a document's length in the units of ``capacity`` and
     ``cluster`` names its group of duplicates. A document longer than a bin is
     cut: full parts fill bins of their own and the rest is packed. Documents
-    of one cluster never share a bin, and those of one source only if it is
-    too frequent to be kept apart (see ``pack_items``).
+    of one cluster or of one source never share a bin.
 
     Documents are dealt by a hash of the row into groups of about
     ``group_size``, each packed by one task; so a source or cluster of any

@@ -164,3 +164,10 @@ def test_best_fit_takes_the_tightest_compatible_bin():
     # Copies of one text never meet.
     assert len({b for b, _ in pack_items([(10, None, 7)] * 5, 100)}) == 5
     assert pack_items([], 100) == []
+
+
+def test_frequent_source_never_shares_a_bin():
+    items = [(10 + i % 7, 1 if i % 3 else 2 + i, None) for i in range(60)]
+    places = pack_items(items, 100)
+    assert len({b for (b, _), item in zip(places, items) if item[1] == 1}) == 40
+    assert len({b for b, _ in places}) == 40
