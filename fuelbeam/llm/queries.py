@@ -14,8 +14,8 @@ from fuelbeam.llm.pieces import decode_texts, encode_texts
 from fuelbeam.llm.quality import measure_quality
 from fuelbeam.llm.repeats import remove_repeats
 from fuelbeam.llm.shards import assign_shards
-from fuelbeam.llm.simhash import simhash_groups
-from fuelbeam.llm.storage import read_table
+from fuelbeam.llm.simhash import near_copy_clusters, simhash_groups
+from fuelbeam.llm.storage import read_table, written
 from fuelbeam.llm.url_rules import filter_urls
 from fuelbeam.llm.words import WORD_BREAKS
 from fuelbeam.workspace import work_dir
@@ -65,11 +65,13 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def pack_texts(docs: DataFrame) -> DataFrame:
     """Place every text in byte sequences, each text followed by one separator.
 
-    Texts that agree but for case and white space never share a sequence.
+    Near copies never share a sequence, nor do texts that agree but for case
+    and white space: fingerprints are taken from the lower-cased words.
     """
     text = F.coalesce("text", F.lit(""))
-    alike = F.xxhash64(F.lower(F.regexp_replace(text, WORD_BREAKS, " ")))
-    return pack_documents(docs, SEQUENCE_BYTES, F.octet_length(text) + 1, alike)
+    sized = docs.select("doc_id", "source", (F.octet_length(text) + 1).alias("length"), F.lower(text).alias("text"))
+    rows = written(near_copy_clusters(sized, ["source", "length"]), "near-copy-clusters")
+    return pack_documents(rows, SEQUENCE_BYTES, F.col("length"), F.col("cluster"))
 
 
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:

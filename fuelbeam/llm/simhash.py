@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from fuelbeam.llm.storage import written
 from fuelbeam.llm.words import mix
@@ -17,22 +18,27 @@ from fuelbeam.operators.components import connected_components
 
 SAMPLE = 32_768
 LEAF = 2_048
+BANDS, BAND_ROWS = 30, 6
+_FACTORS = np.random.default_rng(8).integers(1, 2**64, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 
 
-def fingerprint(text: str | None, shingle: int = 4) -> int:
-    """64-bit SimHash of a text's word shingles, each hashed by XXH64 with seed 42.
+def shingle_hashes(text: str | None, shingle: int = 4) -> np.ndarray:
+    """XXH64 with seed 42 of each word shingle of a text.
 
-    ASCII letters are lower-cased. Repeated shingles count each time. A text
-    of fewer words is one shingle; one without words gives zero.
+    ASCII letters are lower-cased. A text of fewer words is one shingle.
     """
     words = (text or "").encode().lower().split()
     if not words:
-        return 0
+        return np.zeros(0, np.uint64)
     joined = b" ".join(words)
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.concatenate([[0], ends[:-1] + 1]).tolist()
     hash64 = xxhash.xxh64_intdigest
-    hashes = np.array([hash64(joined[a:b], 42) for a, b in zip(starts, ends[shingle - 1 :].tolist())] or [hash64(joined, 42)], np.uint64)
+    return np.array([hash64(joined[a:b], 42) for a, b in zip(starts, ends[shingle - 1 :].tolist())] or [hash64(joined, 42)], np.uint64)
+
+
+def simhash(hashes: np.ndarray) -> int:
+    """64-bit SimHash of shingle hashes; repeated ones count each time, none give zero."""
     counts = np.zeros(64, np.int64)
     for i in range(0, len(hashes), 1 << 16):
         part = hashes[i : i + (1 << 16)]
@@ -40,17 +46,53 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
-    """``(id, fingerprint)`` of each document, the 64 bits held in a long."""
+def fingerprint(text: str | None, shingle: int = 4) -> int:
+    """SimHash of a text's word shingles; one without words gives zero."""
+    return simhash(shingle_hashes(text, shingle))
+
+
+def min_hash_bands(hashes: np.ndarray) -> np.ndarray:
+    """Keys of ``BANDS`` groups of least hashes; similar sets of shingles agree on one at least.
+
+    Two sets that share the part s of their union agree on a band with
+    probability s ** BAND_ROWS: at 0.8 on some band in 99.99 % of cases, at
+    0.3 in 2 %.
+    """
+    least = np.full(BANDS * BAND_ROWS, np.iinfo(np.uint64).max, np.uint64)
+    for i in range(0, len(hashes), 512):
+        np.minimum(least, (_FACTORS[:, None] * hashes[None, i : i + 512]).min(1), out=least)
+    return mix((least * _FACTORS[::-1]).reshape(BANDS, BAND_ROWS).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+
+
+def fingerprints(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shingle: int = 4,
+    kept: Sequence[str] = (),
+    bands: bool = False,
+) -> DataFrame:
+    """``(id, fingerprint, *kept)`` of each document, the 64 bits held in a long; ``bands`` adds its min-hash bands."""
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *kept)
+    fields = [StructField("id", LongType()), StructField("fingerprint", LongType()), *rows.schema.fields[2:]]
+    if bands:
+        fields.append(StructField("bands", ArrayType(LongType())))
+    names = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=["id", "fingerprint"])
+            prints, keys = np.zeros(batch.num_rows, np.uint64), []
+            for i, text in enumerate(batch.column(1)):
+                hashes = shingle_hashes(text.as_py(), shingle)
+                prints[i] = simhash(hashes)
+                if bands:
+                    keys.append(min_hash_bands(hashes).view(np.int64))
+            columns = [batch.column(0), pa.array(prints.view(np.int64)), *batch.columns[2:]]
+            if bands:
+                columns.append(pa.array(keys, pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, "id long, fingerprint long"
-    )
+    return rows.mapInArrow(run, StructType(fields))
 
 
 @dataclass
@@ -205,6 +247,32 @@ def fingerprint_links(distinct: DataFrame, reach: int = 4, leaf_size: int = LEAF
     return dealt.groupBy("leaf", "block").applyInArrow(compare, "src long, dst long")
 
 
+def band_links(prints: DataFrame) -> DataFrame:
+    """Edges ``(src, dst)`` from each fingerprint to the smallest one that shares a band with it."""
+    rows = prints.select("fingerprint", F.explode("bands").alias("band"))
+    shared = rows.groupBy("band").agg(F.min("fingerprint").alias("src"), F.max("fingerprint").alias("_last"))
+    shared = shared.where(F.col("src") < F.col("_last"))
+    return rows.join(shared, "band").where(F.col("src") != F.col("fingerprint")).select("src", F.col("fingerprint").alias("dst")).distinct()
+
+
+def linked_fingerprints(prints: DataFrame, reach: int = 4) -> DataFrame:
+    """``(fingerprint, least, component)``, one row per distinct fingerprint of ``prints``.
+
+    ``least`` is the smallest id with that fingerprint, ``component`` the
+    smallest fingerprint reachable over links of at most ``reach`` bits, or
+    over shared bands if ``prints`` has them.
+    """
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
+    edges = fingerprint_links(distinct, reach)
+    if "bands" in prints.columns:
+        edges = edges.unionByName(band_links(prints))
+    edges = written(edges, "fingerprint-links")
+    linked = connected_components(edges)
+    return distinct.join(linked, distinct["fingerprint"] == linked["node"], "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")
+    )
+
+
 def simhash_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, reach: int = 4
 ) -> DataFrame:
@@ -216,18 +284,28 @@ def simhash_groups(
     stay null and never name a component that holds another id.
     """
     prints = written(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    edges = written(fingerprint_links(distinct, reach), "fingerprint-links")
-    linked = connected_components(edges)
-    labels = distinct.join(linked, distinct["fingerprint"] == linked["node"], "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")
-    )
+    labels = linked_fingerprints(prints, reach)
     least = labels.groupBy("component").agg(F.min("least").alias("component_id"))
     named = labels.join(least, "component").select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), digits.alias("fingerprint"), "component_id")
 
 
+def near_copy_clusters(
+    docs: DataFrame, kept: Sequence[str], id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, reach: int = 4
+) -> DataFrame:
+    """``(id_col, *kept, cluster)``, one row per input row; near copies have the same ``cluster``.
+
+    Documents are linked as in ``simhash_groups``, and also if they share a
+    min-hash band: copies with a tenth of their shingles changed differ in more
+    fingerprint bits than ``reach``. Clusters are named by a fingerprint, not
+    by an id, so rows with null or repeated ids have one too.
+    """
+    prints = written(fingerprints(docs, id_col, text_col, shingle, kept, bands=True), "fingerprints")
+    clusters = linked_fingerprints(prints, reach).select("fingerprint", F.col("component").alias("cluster"))
+    return prints.join(clusters, "fingerprint").select(F.col("id").alias(id_col), *kept, "cluster")
+
+
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, reach: int = 4
 ) -> DataFrame:

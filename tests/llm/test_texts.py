@@ -7,6 +7,7 @@ import xxhash
 
 from fuelbeam.llm.packing import pack_documents, pack_items
 from fuelbeam.llm.quality import measure_quality
+from fuelbeam.llm.queries import pack_texts
 from fuelbeam.llm.repeats import remove_repeats
 from fuelbeam.llm.simhash import drop_near_duplicates, fingerprint, simhash_groups
 from pyspark.sql import functions as F
@@ -166,6 +167,19 @@ def test_best_fit_takes_the_tightest_compatible_bin():
     assert pack_items([], 100) == []
 
 
+def test_near_copies_never_share_a_sequence(spark):
+    # Made-up copies of one text with another last word or other case, two of them without an id.
+    texts = [f"{_passage(0, 400)} tail{i}" for i in range(6)] + [f"{_passage(0, 400)} TAIL0", "ÄÖÜ ß", "äöü\n ß"]
+    # Five words changed: nine in ten shingles are still shared.
+    texts.append(" ".join(f"new{i}" if i % 80 == 40 else f"w{i}" for i in range(400)))
+    rows = [(None if i in (2, 3) else i, t, f"s{i}", "", "", "") for i, t in enumerate(texts)]
+    places = pack_texts(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(places) == len(texts)
+    bins = Counter(r["bin"] for r in places if r["part_length"] > 100)
+    assert len(bins) == 8
+    assert len({r["bin"] for r in places if r["part_length"] < 100}) == 2
+
+
 def test_frequent_source_never_shares_a_bin():
     items = [(10 + i % 7, 1 if i % 3 else 2 + i, None) for i in range(60)]
     places = pack_items(items, 100)
