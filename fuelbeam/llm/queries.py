@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fuelbeam.llm.alignment import align_documents
 from fuelbeam.llm.archives import read_archives, write_archives
+from fuelbeam.llm.divergence import audit_sources
+from fuelbeam.llm.mixing import mix_sources
 from fuelbeam.llm.neighbours import nearest_neighbours
 from fuelbeam.llm.packing import pack_documents
 from fuelbeam.llm.pieces import decode_texts, encode_texts
@@ -102,3 +105,26 @@ def page_archives(spark: SparkSession, root: str, path: str | None = None) -> Da
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     return nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs the sources 3, 1 and 2 in turn and is half as long again as the corpus."""
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    mixed = mix_sources(read_table(spark, root, "documents"), n_words, weights=(3, 1, 2), share=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ from one another, and by which terms from the language."""
+    return audit_sources(read_table(spark, root, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in every document.
+
+    ``tokenizers`` is the folder of the vocabulary files and defaults to the one TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    return align_documents(
+        read_table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    )
