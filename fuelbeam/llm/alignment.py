@@ -18,7 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 
 from fuelbeam.llm.joins import join_by_frequency
 from fuelbeam.llm.storage import written
+from fuelbeam.llm.words import slices
 
 _UNIT_BREAK = re.compile(r"(?<=\S) (?=\S)")
-_KNOWN_UNITS = 200_000
+_KNOWN_UNITS = 400_000
+_UNITS_TOGETHER = 4_096
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links")
 _PAIR_BITS = 32
-_TEXTS_TOGETHER = 512
 # Pairs sent to every task at most; some 30 bytes each.
 MOST_PAIRS = 1_000_000
 
@@ -49,29 +50,17 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-class Unit(NamedTuple):
-    """The alignment of one unit of text; ``pairs`` are the linked ids, A in the high bits."""
+class Alignments(NamedTuple):
+    """The alignments of several texts or units, one after the other."""
 
-    a: list[int]
-    b: list[int]
-    groups: str
-    n_groups: int
-    pairs: list[int]
+    counts: np.ndarray  # tokens of A, tokens of B, groups and links of each one
+    pairs: np.ndarray  # linked ids of all, A in the high bits
+    groups: list[str]  # "a1,a2|b1;" for each group of each one
 
 
-def align(a: list[int], a_sizes: list[int], b: list[int], b_sizes: list[int]) -> Unit:
-    """Align two token sequences over the same bytes, given the bytes of each token."""
-    a_ends, b_ends = list(accumulate(a_sizes)), list(accumulate(b_sizes))
-    groups, pairs, i, j = [], [], 0, 0
-    first_a = first_b = 0
-    while i < len(a) and j < len(b):
-        pairs.append(a[i] << _PAIR_BITS | b[j])
-        x, y = a_ends[i], b_ends[j]
-        i, j = i + (x <= y), j + (y <= x)
-        if x == y:
-            groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-            first_a, first_b = i, j
-    return Unit(a, b, ";".join(groups), len(groups), pairs)
+def _counts(ends: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many of the sorted ``ends`` lie in each part that ``limits`` close."""
+    return np.diff(np.searchsorted(ends, limits, "right"), prepend=0)
 
 
 class Aligner:
@@ -86,31 +75,83 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
         alphabet = byte_level_alphabet()
-        self.a_bytes = {i: bytes(map(alphabet.__getitem__, entry)) for entry, i in self.a.get_vocab().items()}
+        self.a_bytes = [bytes(map(alphabet.__getitem__, self.a.id_to_token(i))) for i in range(self.a.get_vocab_size())]
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
-        self.known: dict[str, Unit | None] = {}
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
+        # Each id as written within its group, and as the last of its side.
+        written_ids = [f"{i}{mark}" for entries, marks in ((self.a_bytes, ",|"), (self.b_bytes, ",;")) for mark in marks for i in range(len(entries))]
+        self.written = np.array(written_ids, object)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.counts, self.pairs, self.groups = np.zeros((0, 4), np.int64), np.zeros(0, np.int64), []
+
+    def align(self, units: list[str]) -> Alignments | None:
+        """Align units that stand one after the other with a space before each; None if a tokenizer does not give them back."""
+        text = " ".join(units)
+        a = np.array(self.a.encode(" " + text, add_special_tokens=False).ids, np.int64)
+        b = np.array(self.b.encode(text, num_threads=1), np.int64)
+        raw = b" " + text.encode()
+        if b"".join(map(self.a_bytes.__getitem__, a.tolist())) != raw or b"".join(map(self.b_bytes.__getitem__, b.tolist())) != raw:
+            return None
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        closed = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        # Between two neighbouring ends lie the bytes that one A and one B token share: a link.
+        cuts = np.union1d(a_ends, b_ends)
+        pairs = a[np.searchsorted(a_ends, cuts)] << _PAIR_BITS | b[np.searchsorted(b_ends, cuts)]
+        limits = np.cumsum([len(unit.encode()) + 1 for unit in units])
+        counts = np.stack([_counts(ends, limits) for ends in (a_ends, b_ends, closed, cuts)], 1)
+
+        sides = []
+        for ends in (a_ends, b_ends):
+            group = np.searchsorted(closed, ends)
+            sides.append((2 * group + len(sides), np.diff(group, append=-1) != 0))
+        codes = np.concatenate([a + len(self.a_bytes) * sides[0][1], b + 2 * len(self.a_bytes) + len(self.b_bytes) * sides[1][1]])
+        tokens = self.written[codes[np.argsort(np.concatenate([sides[0][0], sides[1][0]]), kind="stable")]].tolist()
+        ends = np.cumsum(counts[:, 0] + counts[:, 1]).tolist()
+        return Alignments(counts, pairs, ["".join(tokens[x:y]) for x, y in zip([0, *ends], ends)])
 
     def learn(self, units: set[str]) -> None:
-        """Align all ``units`` not known yet; one that a tokenizer does not give back becomes None."""
+        """Align all ``units`` not known yet; one that a tokenizer does not give back gets the number -1."""
         if len(self.known) > _KNOWN_UNITS:
-            self.known.clear()
+            self.forget()
         new = [u for u in units if u not in self.known]
-        encoded = self.a.encode_batch([" " + u for u in new], add_special_tokens=False)
-        for unit, left, b in zip(new, encoded, self.b.encode(new, num_threads=1)):
-            a, raw = left.ids, b" " + unit.encode()
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            same = b"".join(a_parts) == raw == b"".join(b_parts)
-            self.known[unit] = align(a, list(map(len, a_parts)), b, list(map(len, b_parts))) if same else None
-
-    def __call__(self, texts: list[str]) -> list[list[Unit]]:
-        """The aligned units of each text; none if a tokenizer does not give the text back."""
+        plain = [u for u in new if not (u[0].isspace() or u[-1].isspace())]
+        parts = [plain[i : i + _UNITS_TOGETHER] for i in range(0, len(plain), _UNITS_TOGETHER)]
+        parts += [[u] for u in new if u[0].isspace() or u[-1].isspace()]
+        found = [Alignments(self.counts, self.pairs, self.groups)]
+        while parts:
+            part = parts.pop()
+            aligned = self.align(part)
+            if aligned:
+                self.known.update(zip(part, range(len(self.groups), len(self.groups) + len(part))))
+                self.groups += aligned.groups
+                found.append(aligned)
+            elif len(part) > 1:
+                parts += [part[: len(part) // 2], part[len(part) // 2 :]]
+            else:
+                self.known[part[0]] = -1
+        self.counts = np.concatenate([f.counts for f in found])
+        self.pairs = np.concatenate([f.pairs for f in found])
+        self.starts = np.cumsum(self.counts[:, 3]) - self.counts[:, 3]
+
+    def __call__(self, texts: list[str]) -> Alignments:
+        """Align whole texts; one that a tokenizer does not give back has no tokens."""
         split = [_UNIT_BREAK.split(text) if text else [] for text in texts]
         self.learn(set(chain.from_iterable(split)))
-        found = [[self.known[u] for u in units] for units in split]
-        return [[] if None in units else units for units in found]
+        found = [list(map(self.known.__getitem__, units)) for units in split]
+        found = [[] if -1 in numbers else numbers for numbers in found]
+        sizes = list(map(len, found))
+        numbers = np.fromiter(chain.from_iterable(found), np.int64, sum(sizes))
+        sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(self.counts[numbers], 0)])
+        counts = np.diff(sums[np.cumsum([0, *sizes])], axis=0)
+        links = self.counts[numbers, 3]
+        pairs = self.pairs[np.repeat(self.starts[numbers] - np.cumsum(links) + links, links) + np.arange(links.sum())]
+        return Alignments(counts, pairs, ["".join(map(self.groups.__getitem__, units)) for units in found])
 
 
 @lru_cache(1)
@@ -119,15 +160,14 @@ def shared_aligner(byte_level: str, pieces: bytes) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def _count_pairs(texts: list[list[Unit]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _count_pairs(aligned: Alignments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """End of each text's list of distinct pairs, the pairs, and how often each is linked there."""
-    sizes = [sum(len(u.pairs) for u in units) for units in texts]
-    flat = np.fromiter(chain.from_iterable(u.pairs for units in texts for u in units), np.int64, sum(sizes))
-    distinct, number = np.unique(flat, return_inverse=True)
-    keys = np.repeat(np.arange(len(texts)), sizes) * max(1, len(distinct)) + number
+    links = aligned.counts[:, 3]
+    distinct, number = np.unique(aligned.pairs, return_inverse=True)
+    keys = np.repeat(np.arange(len(links)), links) * max(1, len(distinct)) + number
     keys, times = np.unique(keys, return_counts=True)
     row, number = np.divmod(keys, max(1, len(distinct)))
-    return np.searchsorted(row, np.arange(len(texts) + 1)), distinct[number], times
+    return np.searchsorted(row, np.arange(len(links) + 1)), distinct[number], times
 
 
 def align_texts(texts: DataFrame, byte_level_file: str, piece_file: str, kept: list[str]) -> DataFrame:
@@ -144,22 +184,15 @@ def align_texts(texts: DataFrame, byte_level_file: str, piece_file: str, kept: l
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = shared_aligner(*files.value)
         for batch in batches:
-            for at in range(0, batch.num_rows, _TEXTS_TOGETHER):
-                part = batch.slice(at, _TEXTS_TOGETHER)
+            for part in slices(batch, "text"):
                 aligned = aligner(part.column("text").to_pylist())
                 ends, pairs, times = _count_pairs(aligned)
-                counts = [
-                    [sum(len(u.a) for u in units) for units in aligned],
-                    [sum(len(u.b) for u in units) for units in aligned],
-                    [sum(u.n_groups for u in units) for units in aligned],
-                    [sum(len(u.pairs) for u in units) for units in aligned],
-                ]
-                digests = [hashlib.sha256(";".join([u.groups for u in units]).encode()).hexdigest() if units else "" for units in aligned]
+                digests = [hashlib.sha256(groups[:-1].encode()).hexdigest() if groups else "" for groups in aligned.groups]
                 linked = pa.StructArray.from_arrays([pa.array(pairs), pa.array(times.astype(np.int32))], fields=list(pair_type))
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(part.column(c) for c in kept),
-                        *(pa.array(c, pa.int64()) for c in counts),
+                        *(pa.array(c) for c in aligned.counts.T),
                         pa.array(digests, pa.string()),
                         pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), linked),
                     ],
