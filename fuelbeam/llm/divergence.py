@@ -37,13 +37,12 @@ def chunks(text: str) -> Iterator[list[bytes]]:
 
 
 def term_counts(docs: DataFrame, lang_col: str, source_col: str, text_col: str) -> DataFrame:
-    """``(lang, source, term, n, docs)``: partial occurrence and document counts, and a row with a null term per group."""
-    rows = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in (lang_col, source_col, text_col)])
+    """``(lang, source, term, n, docs)``: occurrences and documents of each term, in several parts."""
+    rows = docs.select(*[F.coalesce(F.col(c), F.lit("")) for c in (lang_col, source_col, text_col)])
 
     def emit(counted: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
         for (lang, source), (n, in_docs) in counted.items():
-            terms = [None, *n]
-            columns = [[lang] * len(terms), [source] * len(terms), terms, [0, *n.values()], [0, *map(in_docs.__getitem__, n)]]
+            columns = [[lang] * len(n), [source] * len(n), list(n), list(n.values()), list(map(in_docs.__getitem__, n))]
             types = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
             columns = [pa.array(c, t) for c, t in zip(columns, types)]
             columns[2] = columns[2].cast(pa.string())
@@ -74,7 +73,9 @@ def term_counts(docs: DataFrame, lang_col: str, source_col: str, text_col: str)
 def _share(count: Column, base: Column) -> Column:
     """``1 + floor(SCALE * (count + 1) / base)``, exact for any counts."""
     scaled = (count + 1).cast("decimal(19,0)") * F.lit(SCALE).cast("decimal(10,0)")
-    return 1 + F.call_function("div", scaled, base.cast("decimal(19,0)"))
+    exact = F.call_function("div", scaled, base.cast("decimal(19,0)"))
+    # Products below 2**63 need no decimals, which are slow.
+    return 1 + F.when(count < 2**63 // SCALE - 1, F.call_function("div", (count + 1) * SCALE, base)).otherwise(exact)
 
 
 def _divergence(count: Column, base: Column, other: Column, other_base: Column) -> Column:
@@ -109,28 +110,30 @@ def audit_sources(
     is compared like any other. Repeated rows count each time. An empty table
     gives an empty result.
     """
-    found = written(term_counts(docs, lang_col, source_col, text_col), "term-counts")
-    counts = found.where("term IS NOT NULL").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    by_term = counts.groupBy("lang", "term").agg(
+    # Terms are shuffled once: both sums below keep the partitioning.
+    counts = term_counts(docs, lang_col, source_col, text_col).repartition("lang", "term").groupBy("lang", "source", "term")
+    by_term = counts.agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).groupBy("lang", "term").agg(
         F.sum("n").alias("total"), F.sum("docs").alias("docs"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("uses")
     )
     terms = written(by_term.where(F.col("docs") >= min_docs).drop("docs"), "kept-terms")
     uses = terms.select("lang", "term", "total", F.inline("uses"))
+    cells = written(uses.groupBy("lang", "source", "n", "total").agg(F.count(F.lit(1)).alias("m")), "term-cells")
 
     # One row per source, with the divisor of its shares.
-    langs = found.select("lang").distinct().join(
+    sources = docs.select(F.coalesce(lang_col, F.lit("")).alias("lang"), F.coalesce(source_col, F.lit("")).alias("source")).distinct()
+    langs = sources.select("lang").distinct().join(
         terms.groupBy("lang").agg(F.count(F.lit(1)).alias("kept"), F.sum("total").alias("total")), "lang", "left"
     ).select("lang", F.coalesce("kept", F.lit(0)).alias("kept"), F.coalesce(F.col("kept") + F.col("total"), F.lit(0)).alias("lang_base"))
-    used = uses.groupBy("lang", "source").agg(F.sum("n").alias("_n"), F.count(F.lit(1)).alias("own"))
+    used = cells.groupBy("lang", "source").agg(F.sum(F.col("n") * F.col("m")).alias("_n"), F.sum("m").alias("own"))
     groups = (
-        found.select("lang", "source").distinct().join(used, ["lang", "source"], "left").join(langs, "lang")
+        sources.join(used, ["lang", "source"], "left").join(langs, "lang")
         .select("lang", "source", "kept", "lang_base", F.coalesce("own", F.lit(0)).alias("own"), (F.coalesce("_n", F.lit(0)) + F.col("kept")).alias("base"))
     )
     groups = written(groups, "source-sizes")
-    return _pairs(terms, uses, groups).unionByName(_terms(uses, groups, most_terms))
+    return _pairs(terms, cells, groups).unionByName(_terms(uses, cells, groups, most_terms))
 
 
-def _pairs(terms: DataFrame, uses: DataFrame, groups: DataFrame) -> DataFrame:
+def _pairs(terms: DataFrame, cells: DataFrame, groups: DataFrame) -> DataFrame:
     """Part ``pair``: the summed divergence of each source from each other one of its language.
 
     Most terms are missing from most sources. So every pair first gets the sum
@@ -146,9 +149,9 @@ def _pairs(terms: DataFrame, uses: DataFrame, groups: DataFrame) -> DataFrame:
 
     none, a, b = F.lit(0), F.col("a"), F.col("b")
     neither = pairs.select("lang", "source", "item", ((F.col("kept") - F.col("a_own") - F.col("b_own")) * value(none, none)).alias("value"))
-    cells = uses.groupBy("lang", "source", "n").agg(F.count(F.lit(1)).alias("m"))
-    only_a = pairs.join(cells.withColumnRenamed("n", "a"), ["lang", "source"])
-    only_b = pairs.join(cells.select("lang", F.col("source").alias("item"), F.col("n").alias("b"), "m"), ["lang", "item"])
+    counts = cells.groupBy("lang", "source", "n").agg(F.sum("m").alias("m"))
+    only_a = pairs.join(counts.withColumnRenamed("n", "a"), ["lang", "source"])
+    only_b = pairs.join(counts.select("lang", F.col("source").alias("item"), F.col("n").alias("b"), "m"), ["lang", "item"])
     # Terms that the same sources use equally often are one profile.
     profiles = terms.where(F.size("uses") > 1).groupBy("lang", "uses").agg(F.count(F.lit(1)).alias("m"))
     both = (
@@ -172,9 +175,9 @@ def _pairs(terms: DataFrame, uses: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _terms(uses: DataFrame, groups: DataFrame, most_terms: int) -> DataFrame:
+def _terms(uses: DataFrame, cells: DataFrame, groups: DataFrame, most_terms: int) -> DataFrame:
     """Part ``term``: the terms that each source uses most beyond its language."""
-    cells = uses.groupBy("lang", "source", "n", "total").agg(F.count(F.lit(1)).alias("m")).join(groups, ["lang", "source"])
+    cells = cells.join(groups, ["lang", "source"])
     n, total = (F.col("n"), F.col("base")), (F.col("total"), F.col("lang_base"))
     cells = cells.where(_share(*n) > _share(*total)).select("lang", "source", "n", "total", "m", _divergence(*n, *total).alias("value"))
     values = cells.groupBy("lang", "source", "value").agg(F.sum("m").alias("m"))
