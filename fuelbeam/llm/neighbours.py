@@ -139,31 +139,54 @@ def nearest_neighbours(
     leaf. ``projections`` must be even. The tree is fitted on at most
     ``SAMPLE`` vectors; all are indexed.
 
-    Rows with a null id, and vectors that are null, zero, not finite or
-    shorter than the longest one, take no part. Rows that share an id are
-    candidates each, but never for a query of that id; equal queries are
-    searched once.
+    Rows with a null id, and vectors that are null, zero or not finite, take
+    no part. Vectors of different lengths have no inner product, so each
+    length is searched apart. Rows that share an id are candidates each, but
+    never for a query of that id; of queries with one id and length one is
+    searched.
     """
-    spark = vectors.sparkSession
     clean = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), queries.alias("asks")
     ).where(F.col("id").isNotNull() & usable(F.col("vector")))
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    size, longest, count, asking = clean.agg(
-        F.max(F.size("vector")), F.sqrt(F.max(squared)), F.count(F.lit(1)), F.count_if("asks")
-    ).first()
-    empty = "query_id long, rank int, vec_id long, score double"
-    if not asking:
-        return spark.createDataFrame([], empty)
-    clean = clean.where(F.size("vector") == size)
+    # One row per length, so one for the vectors of one model.
+    lengths = clean.groupBy(F.size("vector").alias("size")).agg(
+        F.sqrt(F.max(squared)).alias("longest"), F.count(F.lit(1)).alias("count"), F.count_if("asks").alias("asking")
+    ).where("asking > 0").orderBy("size").collect()
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for row in lengths:
+        alike = clean.where(F.size("vector") == row["size"])
+        found = found.unionByName(_search(alike, *row, k, projections, certainty, leaf_size, seed))
+    return found
+
+
+def _search(
+    clean: DataFrame,
+    size: int,
+    longest: float,
+    count: int,
+    asking: int,
+    k: int,
+    projections: int,
+    certainty: float,
+    leaf_size: int,
+    seed: int,
+) -> DataFrame:
+    """``nearest_neighbours`` among ``count`` vectors of one ``size``, ``asking`` of which are queries."""
     directions = np.random.default_rng(seed).standard_normal((size + 1, projections))
 
     def project(matrix: np.ndarray, query: bool) -> np.ndarray:
         rest = np.zeros(len(matrix)) if query else np.sqrt(np.maximum(longest**2 - (matrix**2).sum(1), 0))
         return matrix @ directions[:-1] + rest[:, None] * directions[-1]
 
-    sample = clean.orderBy(F.xxhash64("id", "vector")).select("vector").limit(SAMPLE).collect()
-    tree = plant(project(np.array([r[0] for r in sample]), False), math.ceil(count / leaf_size))
+    def project_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = project(_matrix(batch.column(0), size), False)
+            yield pa.RecordBatch.from_arrays([pa.array(list(points), pa.list_(pa.float64()))], names=["point"])
+
+    sample = clean.orderBy(F.xxhash64("id", "vector")).select("vector").limit(SAMPLE)
+    points = sample.mapInArrow(project_all, "point array<double>").collect()
+    tree = plant(np.array([r[0] for r in points]), math.ceil(count / leaf_size))
 
     def find_leaf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
