@@ -34,10 +34,28 @@ def unescape(text: str) -> str:
 
 
 def count_tokens(text: str) -> int:
-    """Words and punctuation marks: a measure for budgets that needs no vocabulary."""
+    """Words and punctuation marks: a rough measure that needs no vocabulary, for languages that part words."""
     return sum(1 for _ in _TOKEN.finditer(text))
 
 
+class PieceCounter:
+    """Counts the tokens of a SentencePiece model. The file is read once, here; tasks get its contents."""
+
+    def __init__(self, model_file: str):
+        with open(model_file, "rb") as f:
+            self.model, self.encode = f.read(), None
+
+    def __getstate__(self) -> dict:
+        return {"model": self.model, "encode": None}
+
+    def __call__(self, text: str) -> int:
+        if self.encode is None:
+            from sentencepiece import SentencePieceProcessor
+
+            self.encode = SentencePieceProcessor(model_proto=self.model).encode
+        return len(self.encode(text, num_threads=1))
+
+
 @dataclass
 class Turn:
     role: str
@@ -143,6 +161,9 @@ def format_conversations(
 ) -> DataFrame:
     """Windows of all conversations in ``turns`` (``conv_id, turn, role, text``).
 
+    ``tokens`` counts the tokens of a written turn; pass a ``PieceCounter`` to
+    keep to the budget of a model.
+
     Returns ``conv_id, window, text, n_turns, n_repeated, n_tokens, loss``; the
     first ``n_repeated`` turns of a window stand in earlier ones, and ``loss``
     lists character spans. A conversation's windows follow each other in one

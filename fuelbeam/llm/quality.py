@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from fuelbeam.llm.words import WORD_BREAKS
 
 SYMBOLS = "#*$%&|<>"
-# Frequent function words of English, German, French and Spanish.
+STOP_WORD_LANGS = ("en", "de", "fr", "es")
+# Frequent function words of these languages.
 STOP_WORDS = (
     "a an and are as at be by for from in is it of on or that the this to was with "
     "auf das dem den der des die ein eine für im ist mit nicht sich und von zu "
@@ -21,18 +22,19 @@ STOP_WORDS = (
 
 
 class Threshold(NamedTuple):
-    """Texts of at least ``min_words`` words must have ``measure`` within ``low..high``."""
+    """Texts of at least ``min_words`` words, in one of ``langs`` if given, must have ``measure`` within ``low..high``."""
 
     measure: str
     low: float | None = None
     high: float | None = None
     min_words: int = 10
+    langs: tuple[str, ...] | None = None
 
 
 THRESHOLDS = (
     Threshold("mean_word_chars", low=2.5, high=12.0),
     Threshold("symbols_per_word", high=0.3),
-    Threshold("stop_word_ratio", low=0.05, min_words=50),
+    Threshold("stop_word_ratio", low=0.05, min_words=50, langs=STOP_WORD_LANGS),
     Threshold("duplicate_line_ratio", high=0.5),
 )
 
@@ -75,6 +77,7 @@ def _repeat_words(words: Column, size: int = 5) -> Column:
 def measure_quality(
     docs: DataFrame,
     text_col: str = "text",
+    lang_col: str = "lang",
     thresholds: Sequence[Threshold] = THRESHOLDS,
     stop_words: Sequence[str] = tuple(STOP_WORDS),
 ) -> DataFrame:
@@ -82,6 +85,8 @@ def measure_quality(
 
     ``base_failed``: fewer than 10 words, or over a fifth of the words lie in
     repeated 5-word windows. ``kept``: not failed, and every threshold holds.
+    Thresholds for certain languages pass over texts whose ``lang_col`` is
+    null, missing or another one.
     A null or blank text has no words and fails. Rows are judged one by one,
     so repeated rows agree; input columns with the names of results are
     replaced.
@@ -91,10 +96,12 @@ def measure_quality(
     row = F.struct(*[c for c in docs.columns if c not in results])
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     words = F.filter(F.split(text, WORD_BREAKS), lambda w: w != "")
-    split = docs.select(row.alias("row"), text.alias("text"), words.alias("words"), lines.alias("lines"))
+    lang = F.col(lang_col) if lang_col in docs.columns else F.lit(None).cast("string")
+    split = docs.select(row.alias("row"), lang.alias("lang"), text.alias("text"), words.alias("words"), lines.alias("lines"))
     plain = F.array(*[F.lit(w) for w in stop_words])
     counted = split.select(
         "row",
+        "lang",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
@@ -117,7 +124,10 @@ def measure_quality(
             inside &= measures[t.measure] >= t.low
         if t.high is not None:
             inside &= measures[t.measure] <= t.high
-        holds &= inside | (F.col("n_words") < t.min_words)
+        applies = F.col("n_words") >= t.min_words
+        if t.langs is not None:
+            applies &= F.coalesce(F.col("lang").isin(*t.langs), F.lit(False))
+        holds &= inside | ~applies
     return counted.select(
         "row.*",
         "n_words",

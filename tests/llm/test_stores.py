@@ -171,6 +171,28 @@ def test_texts_survive_encoding(spark, model_file):
     assert pieces.encode_texts(docs.limit(0), model_file).count() == 0
 
 
+def test_windows_keep_to_the_budget_of_a_model(spark):
+    # Made-up turns: languages that write without spaces need far more tokens than words.
+    said = ["今天天气很好我们去公园散步吧" * 12, "short", "Ein Satz mit mehreren Wörtern. " * 9, "東京の夏は暑い" * 20] * 4
+    turns = spark.createDataFrame([(1, i, "user" if i % 2 else "assistant", t) for i, t in enumerate(said)], "conv_id long, turn int, role string, text string")
+    counter = chat.PieceCounter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    windows = chat.format_conversations(turns, budget=600, tokens=counter).collect()
+    assert len(windows) > 3
+    assert all(w["n_turns"] == 1 or counter(w["text"]) <= w["n_tokens"] <= 600 for w in windows)
+
+
+def test_neighbours_of_each_vector_length(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.standard_normal(5 if i % 7 == 0 else 4).tolist()) for i in range(300)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(vectors, F.col("vec_id") % 10 == 0, k=3).collect()
+    expected = []
+    for q, v in rows[::10]:
+        scores = sorted((-float(np.dot(v, w)), i) for i, w in rows if i != q and len(w) == len(v))
+        expected += [(q, rank, i) for rank, (_, i) in enumerate(scores[:3], 1)]
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found) == sorted(expected)
+
+
 def test_neighbours_find_nearly_all(spark):
     rng = np.random.default_rng(1)
     matrix = np.concatenate([rng.standard_normal((3000, 16)), np.repeat(rng.standard_normal((1, 16)), 900, 0)])
