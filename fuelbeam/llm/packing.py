@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fuelbeam.llm.copies import near_copies
+
 _PLACES = ["id", "copy", "part", "part_start", "part_length", "bin", "bin_start"]
 
 
@@ -84,41 +86,46 @@ def pack_documents(
     docs: DataFrame,
     capacity: int,
     length: Column,
-    cluster: Column,
     id_col: str = "doc_id",
     source_col: str = "source",
-    group_size: int = 8_000,
+    text_col: str = "text",
+    group_rows: int = 8_000,
+    group_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Lay out every document in bins of ``capacity`` units.
 
-    ``length`` gives a document's length in the units of ``capacity`` and
-    ``cluster`` names its group of duplicates. A document longer than a bin is
-    cut: full parts fill bins of their own and the rest is packed. Documents
-    of one cluster or of one source never share a bin.
+    ``length`` gives a document's length in the units of ``capacity``. A
+    document longer than a bin is cut: full parts fill bins of their own and
+    the rest is packed. No bin holds two documents of one source, or two near
+    copies (see ``near_copies``).
 
-    Documents are dealt by a hash of the row into groups of about
-    ``group_size``, each packed by one task; so a source or cluster of any
-    size spreads over all groups. Returns ``(id_col, copy, part, part_start,
+    Documents are dealt by a hash of id and text into groups of about
+    ``group_rows`` documents or ``group_bytes`` of text, whichever is less.
+    One task packs a group and finds the near copies in it; those in other
+    groups cannot share its bins. So a source or a set of copies of any size
+    spreads over all groups. Returns ``(id_col, copy, part, part_start,
     part_length, bin, bin_start)`` with one row per part. ``copy`` tells rows
     of one id apart, ``bin`` is unique over all groups. Null lengths count as
-    zero; an item of length zero is placed like any other. Null sources and
-    clusters conflict with nothing.
+    zero; an item of length zero is placed like any other. Null sources
+    conflict with nothing.
     """
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"),
         F.when(F.col(source_col).isNotNull(), F.xxhash64(source_col)).alias("source"),
-        cluster.cast("long").alias("cluster"),
+        F.lower(F.coalesce(text_col, F.lit(""))).alias("text"),
         F.greatest(F.coalesce(length.cast("long"), F.lit(0)), F.lit(0)).alias("length"),
     )
-    groups = max(1, -(-docs.count() // group_size))
-    dealt = rows.withColumn("group", F.pmod(F.xxhash64("id", "cluster", "length", F.lit("group")), F.lit(groups)))
+    count, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length(text_col).cast("long"))).first()
+    groups = max(1, -(-count // group_rows), -(-(size or 0) // group_bytes))
+    dealt = rows.withColumn("group", F.pmod(F.xxhash64("id", "text", F.lit("group")), F.lit(groups)))
 
     def pack(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(c, "ascending") for c in ("id", "cluster", "length", "source")])
+        table = table.sort_by([(c, "ascending") for c in ("id", "length", "source")]).combine_chunks()
         group = table.column("group")[0].as_py()
         ids, items, rows = [], [], []
         copies: Counter[int | None] = Counter()
-        for number, source, alike, total in zip(*(table.column(c).to_pylist() for c in ("id", "source", "cluster", "length"))):
+        clusters = near_copies(table.column("text").chunk(0))
+        for number, source, alike, total in zip(*(table.column(c).to_pylist() for c in ("id", "source")), clusters, table.column("length").to_pylist()):
             full, rest = divmod(total, capacity)
             for part in range(full + (rest > 0 or not full)):
                 size = capacity if part < full else rest

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fuelbeam.llm.alignment import align_documents
 from fuelbeam.llm.archives import read_archives, write_archives
+from fuelbeam.llm.chat import PieceCounter, digest_windows, format_conversations
 from fuelbeam.llm.divergence import audit_sources
 from fuelbeam.llm.mixing import mix_sources
 from fuelbeam.llm.neighbours import nearest_neighbours
@@ -17,8 +18,8 @@ from fuelbeam.llm.pieces import decode_texts, encode_texts
 from fuelbeam.llm.quality import measure_quality
 from fuelbeam.llm.repeats import remove_repeats
 from fuelbeam.llm.shards import assign_shards
-from fuelbeam.llm.simhash import near_copy_clusters, simhash_groups
-from fuelbeam.llm.storage import read_table, written
+from fuelbeam.llm.simhash import simhash_groups
+from fuelbeam.llm.storage import read_table
 from fuelbeam.llm.url_rules import filter_urls
 from fuelbeam.llm.words import WORD_BREAKS
 from fuelbeam.workspace import work_dir
@@ -66,15 +67,8 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Place every text in byte sequences, each text followed by one separator.
-
-    Near copies never share a sequence, nor do texts that agree but for case
-    and white space: fingerprints are taken from the lower-cased words.
-    """
-    text = F.coalesce("text", F.lit(""))
-    sized = docs.select("doc_id", "source", (F.octet_length(text) + 1).alias("length"), F.lower(text).alias("text"))
-    rows = written(near_copy_clusters(sized, ["source", "length"]), "near-copy-clusters")
-    return pack_documents(rows, SEQUENCE_BYTES, F.col("length"), F.col("cluster"))
+    """Place every text in byte sequences, each text followed by one separator."""
+    return pack_documents(docs, SEQUENCE_BYTES, F.octet_length(F.coalesce("text", F.lit(""))) + 1)
 
 
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -82,6 +76,15 @@ def document_sequences(spark: SparkSession, root: str) -> DataFrame:
     return pack_texts(read_table(spark, root, "documents"))
 
 
+def conversation_digests(turns: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Format conversations into windows of 2,048 tokens and digest what is read back from them.
+
+    ``model_file`` counts the tokens and defaults as in ``document_pieces``.
+    """
+    counter = PieceCounter(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return digest_windows(format_conversations(turns, budget=2048, tokens=counter))
+
+
 def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
     """The four best segmentations of every document, with the digest of the text decoded from the best.
 

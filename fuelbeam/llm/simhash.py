@@ -10,7 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fuelbeam.llm.storage import written
 from fuelbeam.llm.words import mix
@@ -18,8 +18,6 @@ from fuelbeam.operators.components import connected_components
 
 SAMPLE = 32_768
 LEAF = 2_048
-BANDS, BAND_ROWS = 30, 6
-_FACTORS = np.random.default_rng(8).integers(1, 2**64, BANDS * BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 
 
 def shingle_hashes(text: str | None, shingle: int = 4) -> np.ndarray:
@@ -51,48 +49,20 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
     return simhash(shingle_hashes(text, shingle))
 
 
-def min_hash_bands(hashes: np.ndarray) -> np.ndarray:
-    """Keys of ``BANDS`` groups of least hashes; similar sets of shingles agree on one at least.
-
-    Two sets that share the part s of their union agree on a band with
-    probability s ** BAND_ROWS: at 0.8 on some band in 99.99 % of cases, at
-    0.3 in 2 %.
-    """
-    least = np.full(BANDS * BAND_ROWS, np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(hashes), 512):
-        np.minimum(least, (_FACTORS[:, None] * hashes[None, i : i + 512]).min(1), out=least)
-    return mix((least * _FACTORS[::-1]).reshape(BANDS, BAND_ROWS).sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-
-
 def fingerprints(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    shingle: int = 4,
-    kept: Sequence[str] = (),
-    bands: bool = False,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, kept: Sequence[str] = ()
 ) -> DataFrame:
-    """``(id, fingerprint, *kept)`` of each document, the 64 bits held in a long; ``bands`` adds its min-hash bands."""
+    """``(id, fingerprint, *kept)`` of each document, the 64 bits held in a long."""
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), *kept)
-    fields = [StructField("id", LongType()), StructField("fingerprint", LongType()), *rows.schema.fields[2:]]
-    if bands:
-        fields.append(StructField("bands", ArrayType(LongType())))
-    names = [f.name for f in fields]
+    schema = StructType([StructField("id", LongType()), StructField("fingerprint", LongType()), *rows.schema.fields[2:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints, keys = np.zeros(batch.num_rows, np.uint64), []
-            for i, text in enumerate(batch.column(1)):
-                hashes = shingle_hashes(text.as_py(), shingle)
-                prints[i] = simhash(hashes)
-                if bands:
-                    keys.append(min_hash_bands(hashes).view(np.int64))
+            prints = np.array([fingerprint(text.as_py(), shingle) for text in batch.column(1)], np.uint64)
             columns = [batch.column(0), pa.array(prints.view(np.int64)), *batch.columns[2:]]
-            if bands:
-                columns.append(pa.array(keys, pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return rows.mapInArrow(run, StructType(fields))
+    return rows.mapInArrow(run, schema)
 
 
 @dataclass
@@ -247,26 +217,14 @@ def fingerprint_links(distinct: DataFrame, reach: int = 4, leaf_size: int = LEAF
     return dealt.groupBy("leaf", "block").applyInArrow(compare, "src long, dst long")
 
 
-def band_links(prints: DataFrame) -> DataFrame:
-    """Edges ``(src, dst)`` from each fingerprint to the smallest one that shares a band with it."""
-    rows = prints.select("fingerprint", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.min("fingerprint").alias("src"), F.max("fingerprint").alias("_last"))
-    shared = shared.where(F.col("src") < F.col("_last"))
-    return rows.join(shared, "band").where(F.col("src") != F.col("fingerprint")).select("src", F.col("fingerprint").alias("dst")).distinct()
-
-
 def linked_fingerprints(prints: DataFrame, reach: int = 4) -> DataFrame:
     """``(fingerprint, least, component)``, one row per distinct fingerprint of ``prints``.
 
     ``least`` is the smallest id with that fingerprint, ``component`` the
-    smallest fingerprint reachable over links of at most ``reach`` bits, or
-    over shared bands if ``prints`` has them.
+    smallest fingerprint reachable over links of at most ``reach`` bits.
     """
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    edges = fingerprint_links(distinct, reach)
-    if "bands" in prints.columns:
-        edges = edges.unionByName(band_links(prints))
-    edges = written(edges, "fingerprint-links")
+    edges = written(fingerprint_links(distinct, reach), "fingerprint-links")
     linked = connected_components(edges)
     return distinct.join(linked, distinct["fingerprint"] == linked["node"], "left").select(
         "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")
@@ -291,28 +249,21 @@ def simhash_groups(
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), digits.alias("fingerprint"), "component_id")
 
 
-def near_copy_clusters(
-    docs: DataFrame, kept: Sequence[str], id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, reach: int = 4
-) -> DataFrame:
-    """``(id_col, *kept, cluster)``, one row per input row; near copies have the same ``cluster``.
-
-    Documents are linked as in ``simhash_groups``, and also if they share a
-    min-hash band: copies with a tenth of their shingles changed differ in more
-    fingerprint bits than ``reach``. Clusters are named by a fingerprint, not
-    by an id, so rows with null or repeated ids have one too.
-    """
-    prints = written(fingerprints(docs, id_col, text_col, shingle, kept, bands=True), "fingerprints")
-    clusters = linked_fingerprints(prints, reach).select("fingerprint", F.col("component").alias("cluster"))
-    return prints.join(clusters, "fingerprint").select(F.col("id").alias(id_col), *kept, "cluster")
-
-
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, reach: int = 4
 ) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, with all its columns.
+    """Exactly one row of each near-duplicate group, with all its columns: the one with the smallest id.
 
-    Rows with a null id stay; repeated rows of a kept id stay.
+    Rows are told apart by a number of their own, so different texts that
+    share an id are judged one by one. A null id counts as the largest; of
+    rows with equal ids the first stays.
     """
-    groups = simhash_groups(docs, id_col, text_col, shingle, reach)
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    prints = written(fingerprints(numbered, "_row", text_col, shingle, [id_col]), "fingerprints")
+    components = linked_fingerprints(prints, reach).select("fingerprint", "component")
+    rank = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("id").alias("row"))
+    # Copies of a text are reduced to their first before groups meet.
+    texts = prints.groupBy("fingerprint").agg(F.min(rank).alias("rank"))
+    first = texts.join(components, "fingerprint").groupBy("component").agg(F.min("rank").alias("rank"))
+    kept = first.select(F.col("rank.row").alias("_kept"))
+    return numbered.join(kept, numbered["_row"] == kept["_kept"], "left_semi").drop("_row")

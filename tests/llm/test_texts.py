@@ -1,15 +1,19 @@
 """Quality rules, repeated passages, near duplicates and packing against plain Python versions."""
 
+import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 
+from fuelbeam.llm.copies import near_copies
 from fuelbeam.llm.packing import pack_documents, pack_items
 from fuelbeam.llm.quality import measure_quality
 from fuelbeam.llm.queries import pack_texts
 from fuelbeam.llm.repeats import remove_repeats
 from fuelbeam.llm.simhash import drop_near_duplicates, fingerprint, simhash_groups
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, source string, row string, n_words string, fingerprint string"
@@ -101,6 +105,18 @@ def test_quality_counts(docs, empty):
     assert measure_quality(empty).count() == 0
 
 
+def test_clean_text_of_any_language_is_kept(spark):
+    polish = (  # invented
+        "Wczoraj rano poszliśmy nad rzekę, żeby zobaczyć nowy most. Pogoda była piękna, choć wiatr wiał mocno. Dzieci "
+        "biegały po łące, a dziadek opowiadał historie sprzed wojny. Potem kupiliśmy chleb, ser i jabłka na targu. "
+        "Wieczorem ugotowaliśmy zupę, usiedliśmy przy stole i długo rozmawialiśmy o planach na lato. Nikt nie chciał "
+        "iść spać, bo księżyc świecił jasno nad ogrodem."
+    )
+    rows = spark.createDataFrame([("pl", polish), (None, polish), ("en", polish)], "lang string, text string")
+    assert {r["lang"]: r["kept"] for r in measure_quality(rows).collect()} == {"pl": True, None: True, "en": False}
+    assert measure_quality(rows.drop("lang")).where("kept").count() == 3
+
+
 def test_quality_runs_no_python(docs):
     plan = measure_quality(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan.split("Exchange RoundRobin")[0]
@@ -131,9 +147,18 @@ def test_near_duplicates(spark, docs, empty):
     expected = sorted((str(d), f"{p:016x}", least.get(g)) for (d, p), g in zip(prints, groups))
     found = sorted((str(r["doc_id"]), r["fingerprint"], r["component_id"]) for r in simhash_groups(more).collect())
     assert found == expected
-    kept = [r["doc_id"] for r in drop_near_duplicates(more).collect()]
-    assert sorted(str(x) for x in kept) == sorted(str(d) for d, _, c in expected if d == "None" or int(d) == c)
-    assert simhash_groups(empty).count() == 0
+    # One row of each group stays, whatever the ids.
+    kept = drop_near_duplicates(more)
+    assert kept.columns == more.columns
+    first = {g: min((t[0] is None, t[0] or 0) for t, h in zip(texts, groups) if h == g) for g in groups}
+    assert sorted((r["doc_id"] is None, r["doc_id"] or 0) for r in kept.collect()) == sorted(first.values())
+    assert simhash_groups(empty).count() == drop_near_duplicates(empty).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    rows = [(1, _passage(0, 300)), (2, f"{_passage(0, 300)} end"), (2, _passage(900, 300)), (None, _passage(0, 300)), (None, _passage(2000, 300))]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(str(Row(doc_id=i, text=t)) for i, t in (rows[0], rows[2], rows[4]))
 
 
 def test_fingerprint_of_short_texts():
@@ -142,8 +167,8 @@ def test_fingerprint_of_short_texts():
 
 
 def test_packing(docs, empty):
-    length, cluster = F.length(F.coalesce("text", F.lit(""))) + 1, F.xxhash64("text")
-    rows = pack_documents(docs, 700, length, cluster, group_size=5).collect()
+    length = F.length(F.coalesce("text", F.lit(""))) + 1
+    rows = pack_documents(docs, 700, length, group_rows=5).collect()
     placed = Counter()
     bins = {}
     for r in rows:
@@ -156,7 +181,7 @@ def test_packing(docs, empty):
             assert start == end
             end += size
         assert end <= 700
-    assert pack_documents(empty, 700, length, cluster).count() == 0
+    assert pack_documents(empty, 700, length).count() == 0
 
 
 def test_best_fit_takes_the_tightest_compatible_bin():
@@ -180,6 +205,29 @@ def test_near_copies_never_share_a_sequence(spark):
     assert len({r["bin"] for r in places if r["part_length"] < 100}) == 2
 
 
+def test_near_copies_match_a_comparison_of_all_pairs():
+    draw = random.Random(2)
+    originals = [[f"o{n}w{i}" for i in range(draw.randint(1, 80))] for n in range(8)]
+    texts = ["", " \n", "one two", "one  two", "one", *(_passage(i * 4, 60) for i in range(30))]
+    for _ in range(250):  # made-up copies with some words changed or cut off
+        words = list(draw.choice(originals))
+        for _ in range(draw.choice([0, 0, 1, 1, 2, 3])):
+            words[draw.randrange(len(words))] = f"new{draw.randrange(40)}"
+        texts.append(" ".join(words[: draw.randint(len(words) * 3 // 4, len(words))]))
+    split = [t.split() for t in texts]
+    sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for w in split]
+    groups = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if a & b and 5 * len(a & b) >= 4 * len(a | b) and groups[i] != groups[j]:
+                groups = [groups[i] if g == groups[j] else g for g in groups]
+    found = near_copies(pa.array(texts))
+    sizes = Counter(groups)
+    assert [f is None for f in found] == [sizes[g] == 1 for g in groups]
+    assert len(set(zip(found, groups))) == len(sizes)
+    assert len({f for f in found if f is not None}) == sum(n > 1 for n in sizes.values())
+
+
 def test_frequent_source_never_shares_a_bin():
     items = [(10 + i % 7, 1 if i % 3 else 2 + i, None) for i in range(60)]
     places = pack_items(items, 100)
