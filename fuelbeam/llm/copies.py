@@ -8,19 +8,30 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from fuelbeam.llm.words import RangeHash, find_words, word_hashes
+from fuelbeam.llm.words import RangeHash, find_words, slices, word_hashes
 
 _SHINGLE_BASE = 0xA0761D6478BD642F
 
 
-def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(text, hash)`` of each distinct shingle of each text, ordered by hash; fewer words are one shingle."""
+def shingle_hashes(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(text, hash)`` of every word shingle; a text of fewer words is one shingle."""
     words = find_words(texts)
     n_words = np.diff(words.first)
     n = np.where(n_words > 0, np.maximum(n_words - shingle + 1, 1), 0)
     text = np.repeat(np.arange(len(n)), n)
     start = words.first[text] + np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
-    hashes = RangeHash(word_hashes(words), _SHINGLE_BASE)(start, np.minimum(start + shingle, words.first[text + 1]))
+    return text, RangeHash(word_hashes(words), _SHINGLE_BASE)(start, np.minimum(start + shingle, words.first[text + 1]))
+
+
+def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(text, hash)`` of each distinct shingle of each text, ordered by hash."""
+    found, before = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))], 0
+    # Hashing takes many times the size of its texts, so it gets few at once.
+    for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
+        text, hashes = shingle_hashes(part.column("text"), shingle)
+        found.append((text + before, hashes))
+        before += part.num_rows
+    text, hashes = map(np.concatenate, zip(*found))
     order = np.argsort(hashes, kind="stable")  # texts stay in order within a hash
     text, hashes = text[order], hashes[order]
     new = np.ones(len(text), bool)
