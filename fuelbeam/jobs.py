@@ -95,7 +95,7 @@ def refresh_southernmost(manifest: DataFrame, destination: str, n: int = 3, **op
     if not paths:
         raise RuntimeError(f"no station file arrived for {sorted(str(r['day']) for r in failed.collect())}")
     # A station file lists each station once, so a file fits into one row.
-    texts = spark.read.text([f"file://{p}" for p in paths], wholetext=True)
+    texts = spark.read.text(paths, wholetext=True)
     lines = texts.select(F.col("_metadata.file_path").alias("path"), F.posexplode(F.split("value", "\n")).alias("at", "line"))
     stations = parse_station_lines(lines.withColumn("line_no", F.col("at") + 1))
     found = southernmost_stations(stations, n).withColumn("section", F.lit("station"))

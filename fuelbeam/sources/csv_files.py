@@ -53,15 +53,13 @@ def read_station_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     absent columns null.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    headers = (
-        spark.read.text(paths)
-        .select(F.input_file_name().alias("path"), F.col("value"))
-        .groupBy("path")
-        .agg(F.first("value").alias("header"))
+    # A station file lists each station once, so it fits into one row, which starts with the header.
+    headers = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"), F.substring_index("value", "\n", 1).alias("header")
     )
     groups: dict[str, list[str]] = {}
     for r in headers.collect():  # one row per file: bounded by the number of files
-        groups.setdefault(r["header"].lstrip("﻿").strip(), []).append(r["path"])
+        groups.setdefault(r["header"].lstrip("\ufeff").strip(), []).append(r["path"])
     frames = []
     for header, files in groups.items():
         df = (

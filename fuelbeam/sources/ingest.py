@@ -1,41 +1,26 @@
-"""Distributed download of daily source files into shared storage.
-
-A manifest (one row per kind and day) is spread over ``parallelism`` tasks;
-each task downloads its files with retries and writes them under the
-destination folder, first to a temporary name and then renamed, so a file
-is either complete or absent. The result is one status row per file. The
-destination must be storage that every executor mounts (a path as seen by
-the executors). Credentials travel in a header and never appear in URLs,
-rows or error texts.
+"""Downloads daily source files into any store that Spark writes to.
+
+Tasks fetch the files (see ``downloads``), Spark writes their texts beside the
+destination, and each is then moved to its place there, so a file is either
+complete or absent. The result is one status row per file. Credentials travel
+in a header and never appear in rows or error texts.
 """
 
 from __future__ import annotations
 
-import base64
 import datetime as dt
-import email.utils
-import os
-import re
-import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator, Sequence
-
-import pandas as pd
+import json
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fuelbeam.schemas import FETCH_LOG_SCHEMA
+from fuelbeam.sources.downloads import STATUS_SCHEMA, DailyFiles
 from fuelbeam.sources.tables import table_path
 from fuelbeam.workspace import work_dir
 
-# Statuses worth retrying: rate limiting and transient server errors.
-RETRY_STATUSES = (429, 500, 502, 503, 504)
-STATUS_SCHEMA = (
-    "kind string, day date, url string, path string, attempts int, status_code int, bytes long, error string, "
-    "log array<struct<attempt: int, started_at: timestamp, status_code: int, bytes: long, error: string>>"
-)
-
 
 def daily_manifest(
     spark: SparkSession, base_url: str, kinds: Sequence[str], first: dt.date, last: dt.date
@@ -53,96 +38,6 @@ def daily_manifest(
     )
 
 
-def download_partition(
-    destination: str,
-    credentials: tuple[str, str] | None = None,
-    retries: int = 5,
-    backoff: float = 0.5,
-    timeout: float = 60.0,
-    fetch: Callable[[str, dict, float], tuple[int, bytes, dict]] | None = None,
-    sleep: Callable[[float], None] | None = None,
-) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """The per-task download function for ``mapInPandas``.
-
-    It refers only to the standard library and pandas, so executors need no
-    copy of this package to run it.
-    """
-    headers = {}
-    if credentials:
-        token = base64.b64encode(f"{credentials[0]}:{credentials[1]}".encode()).decode()
-        headers["Authorization"] = f"Basic {token}"
-    secret = credentials[1] if credentials else None
-    userinfo = re.compile(r"://[^/\s@]*@")
-    columns = ["kind", "day", "url", "path", "attempts", "status_code", "bytes", "error", "log"]
-    retry_statuses = set(RETRY_STATUSES)
-    pause = sleep or time.sleep
-
-    def standard_fetch(url: str, request_headers: dict, seconds: float) -> tuple[int, bytes, dict]:
-        request = urllib.request.Request(url)
-        for name, value in request_headers.items():
-            request.add_unredirected_header(name, value)  # a redirect may lead to another host
-        try:
-            with urllib.request.urlopen(request, timeout=seconds) as response:
-                return getattr(response, "status", 200) or 200, response.read(), dict(response.headers or {})
-        except urllib.error.HTTPError as err:
-            return err.code, b"", dict(err.headers or {})
-
-    get = fetch or standard_fetch
-
-    def clean(text: str | None) -> str | None:
-        if text is None:
-            return None
-        text = userinfo.sub("://", text)
-        return text.replace(secret, "***") if secret else text
-
-    def seconds_until(retry_after: str) -> float:
-        """The header holds seconds or a date; anything else asks for no wait."""
-        if str(retry_after).isdigit():
-            return float(retry_after)
-        try:
-            return email.utils.parsedate_to_datetime(retry_after).timestamp() - time.time()
-        except (TypeError, ValueError):
-            return 0.0
-
-    def one(row) -> dict:
-        target = f"{destination.rstrip('/')}/{row.relative_path}"
-        status, body, error, attempts, tries = None, b"", None, 0, []
-        for attempt in range(1, retries + 2):
-            attempts, started = attempt, dt.datetime.now(dt.timezone.utc)
-            try:
-                status, body, reply = get(row.url, headers, timeout)
-                error = None if status == 200 else f"HTTP {status} for {row.url}"
-            except Exception as err:  # timeouts and connection errors are retried
-                status, body, reply, error = None, b"", {}, f"{type(err).__name__}: {err}"
-            received = None if status is None else len(body)
-            tries.append(
-                {"attempt": attempt, "started_at": started, "status_code": status, "bytes": received, "error": clean(error)}
-            )
-            if status == 200 or (status is not None and status not in retry_statuses) or attempt > retries:
-                break
-            wait = backoff * (2 ** (attempt - 1))
-            retry_after = (reply or {}).get("Retry-After")
-            wait = max(wait, seconds_until(retry_after) if retry_after else 0.0)
-            pause(wait)
-        if status == 200:
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            partial = target + ".part"
-            with open(partial, "wb") as fh:
-                fh.write(body)
-            os.replace(partial, target)
-        return {
-            "kind": row.kind, "day": row.day, "url": clean(row.url), "path": target if status == 200 else None,
-            "attempts": attempts, "status_code": status, "bytes": len(body) if status == 200 else None,
-            "error": clean(error), "log": tries,
-        }
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([one(r) for r in batch.itertuples(index=False)], columns=columns)
-
-    return run
-
-
 def attempt_log(statuses: DataFrame) -> DataFrame:
     """One row per download attempt, in the layout of the fetch log that the load report reads."""
     tries = statuses.select("kind", "day", "url", F.inline("log"))
@@ -152,6 +47,48 @@ def attempt_log(statuses: DataFrame) -> DataFrame:
     )
 
 
+def fetch_files(
+    manifest: DataFrame, credentials: tuple[str, str] | None = None, parallelism: int = 4, **options
+) -> DataFrame:
+    """Status, attempts and text of every manifest file, downloaded once and kept in the shared work folder.
+
+    ``options`` are those of the data source ``daily_files``.
+    """
+    spark = manifest.sparkSession
+    files = [{**r.asDict(), "day": r["day"] and str(r["day"])} for r in manifest.collect()]  # a few per calendar day
+    spark.dataSource.register(DailyFiles)
+    source = spark.read.format(DailyFiles.name()).option("files", json.dumps(files)).options(parallelism=parallelism, **options)
+    if credentials:
+        source = source.options(user=credentials[0], password=credentials[1])
+    kept = work_dir(spark, "downloads")
+    source.load().write.parquet(kept)
+    return spark.read.schema(STATUS_SCHEMA).parquet(kept)
+
+
+def store_files(files: DataFrame, destination: str) -> None:
+    """Write the ``content`` of each row as a file at ``relative_path`` under ``destination``, replacing an earlier one.
+
+    Spark writes the texts to a new folder in ``destination``; its file system then moves them, one per row.
+    """
+    spark = files.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    new = f"{destination.rstrip('/')}/_new-{uuid.uuid4().hex}"
+    # The writer ends each text with a line break of its own.
+    texts = files.select(F.hex(F.col("relative_path").cast("binary")).alias("name"), F.regexp_replace("content", "\n\\z", ""))
+    texts.repartition("name").write.partitionBy("name").text(new)
+    paths, folder = jvm.org.apache.hadoop.fs, jvm.org.apache.hadoop.fs.Path(new)
+    store = folder.getFileSystem(conf)
+    context = paths.FileContext.getFileContext(store.makeQualified(folder).toUri(), conf)
+    overwrite = spark.sparkContext._gateway.new_array(paths.Options.Rename, 1)
+    overwrite[0] = paths.Options.Rename.OVERWRITE
+    for part in store.globStatus(paths.Path(f"{new}/name=*/part-*")):
+        source = part.getPath()
+        target = paths.Path(f"{destination.rstrip('/')}/{bytes.fromhex(source.getParent().getName()[5:]).decode()}")
+        store.mkdirs(target.getParent())
+        context.rename(source, store.makeQualified(target), overwrite)
+    store.delete(folder, True)
+
+
 def ingest_files(
     manifest: DataFrame,
     destination: str,
@@ -162,20 +99,14 @@ def ingest_files(
 ) -> DataFrame:
     """Download every manifest file into ``destination``; one status row per file.
 
-    ``parallelism`` caps the number of concurrent downloads (tasks). The
-    downloads run once, when this is called; their status table is kept in the
-    shared work folder, and all attempts are added to the table ``fetch_log``
-    under ``log_root`` if given. ``destination`` must be a path that every
-    executor mounts; addresses of object stores are refused.
+    ``destination`` may be any path that Spark can write to. ``parallelism``
+    caps the number of concurrent downloads. The downloads run once, when this
+    is called; all attempts are added to the table ``fetch_log`` under
+    ``log_root`` if given. Empty files are stored as an empty line.
     """
-    if "://" in destination or destination.startswith(("s3a:", "hdfs:")):
-        raise ValueError(f"{destination} is not a mounted path")
-    spark = manifest.sparkSession
-    spread = manifest.repartition(parallelism)
-    statuses = spread.mapInPandas(download_partition(destination, credentials, **options), STATUS_SCHEMA)
-    kept = work_dir(spark, "download-status")
-    statuses.write.parquet(kept)
-    statuses = spark.read.schema(STATUS_SCHEMA).parquet(kept)
+    files = fetch_files(manifest, credentials, parallelism, **options)
+    store_files(files.where("status_code = 200"), destination)
     if log_root is not None:
-        attempt_log(statuses).write.mode("append").parquet(table_path(log_root, "fetch_log"))
-    return statuses.drop("log")
+        attempt_log(files).write.mode("append").parquet(table_path(log_root, "fetch_log"))
+    path = F.when(F.col("status_code") == 200, F.concat(F.lit(destination.rstrip("/") + "/"), "relative_path"))
+    return files.select("kind", "day", "url", path.alias("path"), "attempts", "status_code", "bytes", "error")

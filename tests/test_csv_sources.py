@@ -71,3 +71,19 @@ def test_staged_price_window(spark, tmp_out):
     df, missing = read_price_window(spark, f"{tmp_out}/raw", dt.date(2024, 1, 16), 3, staged=True)
     assert sorted(r["file_day"] for r in df.collect()) == [dt.date(2024, 1, 14), dt.date(2024, 1, 15)]
     assert missing == [f"{tmp_out}/raw/2024/1/2024-01-13.csv"]
+
+
+def test_headers_of_files_read_in_many_parts(spark, tmp_out):
+    """Two layouts, each file longer than a scan split: the header still comes from the file's start."""
+    row = {"uuid": "u{}", "name": "N{}", "latitude": "50.{}", "longitude": "9.5"}
+    for day, columns in (("2024-01-01", ["uuid", "name", "latitude", "longitude"]), ("2024-01-02", ["longitude", "latitude", "uuid", "name"])):
+        with open(f"{tmp_out}/{day}-stations.csv", "w") as fh:
+            fh.write(",".join(columns) + "\n")
+            fh.writelines(",".join(row[c].format(i) for c in columns) + "\n" for i in range(4000))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        found = read_station_csv(spark, f"{tmp_out}/*.csv").groupBy("day", "longitude").count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((str(r["day"]), r["longitude"], r["count"]) for r in found) == [("2024-01-01", "9.5", 4000), ("2024-01-02", "9.5", 4000)]

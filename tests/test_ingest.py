@@ -3,7 +3,8 @@
 import datetime as dt
 import os
 
-from fuelbeam.sources.ingest import daily_manifest, download_partition, ingest_files
+from fuelbeam.sources.downloads import Downloader
+from fuelbeam.sources.ingest import daily_manifest, ingest_files
 
 # Made-up credentials for the test.
 USER, SECRET = "loader", "s3cr3t-pw"
@@ -28,7 +29,11 @@ def test_local_files_over_file_urls(spark, tmp_out):
     assert status[dt.date(2024, 1, 1)]["status_code"] is None and status[dt.date(2024, 1, 1)]["path"] is None
 
 
-def test_retries_backoff_and_redaction(spark, tmp_out):
+def _file(url):
+    return {"kind": "prices", "day": dt.date(2024, 1, 1), "url": url, "relative_path": "a/b.csv"}
+
+
+def test_retries_backoff_and_redaction():
     calls, waits = [], []
 
     def fake(url, headers, timeout):
@@ -40,50 +45,52 @@ def test_retries_backoff_and_redaction(spark, tmp_out):
             raise TimeoutError(f"read timed out for https://{USER}:{SECRET}@host/gone.csv")
         return 200, b"ok", {}
 
-    run = download_partition(f"{tmp_out}/d", (USER, SECRET), retries=3, backoff=0.5, fetch=fake, sleep=waits.append)
-    import pandas as pd
-
-    batch = pd.DataFrame(
-        {"kind": ["prices"] * 2, "day": [dt.date(2024, 1, 1)] * 2,
-         "url": ["https://host/flaky.csv", "https://host/gone.csv"], "relative_path": ["a/flaky.csv", "a/gone.csv"]}
-    )
-    out = next(run(iter([batch]))).set_index("url")
-    assert out.loc["https://host/flaky.csv", "attempts"] == 3 and out.loc["https://host/flaky.csv", "status_code"] == 200
-    assert out.loc["https://host/gone.csv", "attempts"] == 4
+    download = Downloader(USER, SECRET, retries=3, backoff=0.5, fetch=fake, sleep=waits.append)
+    flaky, gone = download(_file("https://host/flaky.csv")), download(_file("https://host/gone.csv"))
+    assert (flaky["attempts"], flaky["status_code"], flaky["content"]) == (3, 200, "ok")
+    assert (gone["attempts"], gone["status_code"], gone["content"]) == (4, None, None)
     assert waits[:2] == [0.5, 1.0]
-    assert all(SECRET not in str(v) for v in out.to_dict("records"))
+    assert SECRET not in f"{flaky}{gone}"
 
 
-def test_retry_after_may_be_a_date(tmp_out):
+def test_retry_after_may_be_a_date():
     import email.utils
     import time
 
-    import pandas as pd
-
     # An invented server that first asks to wait until a date, then sends an unusable header, then answers.
     replies = iter([(429, b"", {"Retry-After": email.utils.formatdate(time.time() + 90)}), (503, b"", {"Retry-After": "soon"}), (200, b"x", {})])
     waits = []
-    run = download_partition(tmp_out, fetch=lambda *_: next(replies), sleep=waits.append, backoff=0.5)
-    manifest = pd.DataFrame([{"kind": "prices", "day": None, "url": "https://example.org/a", "relative_path": "a/b.csv"}])
-    status = next(run(iter([manifest]))).iloc[0]
+    status = Downloader(fetch=lambda *_: next(replies), sleep=waits.append, backoff=0.5)(_file("https://example.org/a"))
     assert (status["status_code"], status["attempts"]) == (200, 3)
     assert 80 < waits[0] <= 90 and waits[1] == 1.0
 
 
-def test_object_stores_are_refused(spark):
-    import pytest
+def test_files_arrive_as_published_and_replace_earlier_ones(spark, tmp_out):
+    source, target = f"{tmp_out}/2024-01-02-prices.csv", f"{tmp_out}/landing/prices/2024-01-02.csv"
+    manifest = spark.createDataFrame(
+        [("prices", dt.date(2024, 1, 2), f"file://{source}", "prices/2024-01-02.csv")], "kind string, day date, url string, relative_path string"
+    )
+    for text in ("\ufeffdate,Größe\r\n1,\"2\n3\"\n", "date\n\n\n", ""):
+        with open(source, "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+        # A destination with a scheme, as an object store has.
+        status = ingest_files(manifest, f"file:{tmp_out}/landing").first()
+        assert (status["path"], status["bytes"]) == (f"file:{target}", len(text.encode()))
+        with open(target, encoding="utf-8", newline="") as fh:
+            assert fh.read() == (text or "\n")
+    assert [name for name in os.listdir(f"{tmp_out}/landing") if name != "prices"] == []
+
 
-    with pytest.raises(ValueError):
-        ingest_files(spark.createDataFrame([], "kind string"), "s3a://bucket/landing")
+def test_nothing_to_download(spark, tmp_out):
+    manifest = spark.createDataFrame([], "kind string, day date, url string, relative_path string")
+    assert ingest_files(manifest, f"{tmp_out}/landing").count() == 0
 
 
-def test_credentials_stay_off_redirects(tmp_out, monkeypatch):
+def test_credentials_stay_off_redirects(monkeypatch):
     import io
     import urllib.request
     import urllib.response
 
-    import pandas as pd
-
     sent = []
 
     def fake_open(request, timeout):
@@ -93,8 +100,7 @@ def test_credentials_stay_off_redirects(tmp_out, monkeypatch):
         return urllib.response.addinfourl(io.BytesIO(b"x"), {}, request.full_url, 200)
 
     monkeypatch.setattr(urllib.request, "urlopen", fake_open)
-    manifest = pd.DataFrame([{"kind": "prices", "day": None, "url": "https://example.org/a", "relative_path": "a.csv"}])
-    next(download_partition(tmp_out, (USER, SECRET), retries=0)(iter([manifest])))
+    Downloader(USER, SECRET, retries=0)(_file("https://example.org/a"))
     assert "Authorization" in sent[0] and "Authorization" not in sent[1]
 
 
