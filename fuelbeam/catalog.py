@@ -15,6 +15,8 @@ from fuelbeam.plans import (
     history,
     loading,
     market,
+    opening,
+    price_errors,
     price_history,
     regional,
     rivals,
@@ -22,16 +24,17 @@ from fuelbeam.plans import (
     stations,
 )
 from fuelbeam.streaming import prices as streaming_prices
+from fuelbeam.streaming import silence
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = [
     highest_e10, cheapest, stations, history, market, sequences, loading, approx,
-    price_history, regional, rivals, duplicates, forecast, streaming_prices,
+    price_history, regional, rivals, duplicates, forecast, opening, price_errors, streaming_prices, silence,
 ]
 
 # Functions that take (spark, root) but are steps or checks, not queries.
-_NOT_QUERIES = {"day_inputs", "run_cheapest_diesel_job", "load_report_table", "load_status", "forecast_backtest", "table_stream"}
+_NOT_QUERIES = {"day_inputs", "run_cheapest_diesel_job", "load_report_table", "load_status", "forecast_backtest", "table_stream", "read_days", "read_alarms"}
 
 
 def queries() -> dict[str, Query]:

@@ -2,7 +2,7 @@
 
 from fuelbeam.operators.ranking import extreme_rows, extreme_values, ranked_values
 from fuelbeam.operators.selection import first_per_key, order_key
-from fuelbeam.operators.sequence import with_neighbour
+from fuelbeam.operators.sequence import in_blocks, with_neighbour, with_position
 from fuelbeam.operators.quantiles import nearest_rank_percentiles
 
 __all__ = [
@@ -12,5 +12,7 @@ __all__ = [
     "nearest_rank_percentiles",
     "order_key",
     "ranked_values",
+    "in_blocks",
     "with_neighbour",
+    "with_position",
 ]

@@ -61,3 +61,27 @@ def with_neighbour(
     joined = shifted.join(carry, [*keys, b], "left")
     nb = F.coalesce(F.col("_nb"), F.col("_carry"))
     return joined.select(*[shifted[c] for c in df.columns], *[nb[c].alias(prefix + c) for c in payload])
+
+
+def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str, name: str = "position") -> DataFrame:
+    """Number the rows of each key from 0 along ``order``; ``bucket`` is as in ``with_neighbour``.
+
+    Rows are counted bucket by bucket, so no task holds a whole key.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(*order))
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select(*keys, bucket, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    return df.withColumn(name, place).join(starts, [*keys, bucket]).select(*df.columns, (F.col(name) + F.col("_start") - 1).alias(name))
+
+
+def in_blocks(df: DataFrame, position: str, size: int, margin: int) -> DataFrame:
+    """Cut each key into blocks of ``size`` positions that also hold the ``margin`` rows before and after.
+
+    Adds ``block`` and ``own``, which is false for rows that only surround a
+    block. A window over a block then sees ``margin`` neighbours of each own row.
+    """
+    at, block = F.col(position) % size, F.floor(F.col(position) / size)
+    blocks = F.array(block, F.when((at < margin) & (block > 0), block - 1), F.when(at >= size - margin, block + 1))
+    placed = df.withColumn("block", F.explode(F.array_compact(blocks)))
+    return placed.withColumn("own", F.col("block") == block)

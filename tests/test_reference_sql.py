@@ -4,7 +4,8 @@ from collections import Counter
 
 import pytest
 
-from fuelbeam.plans import cheapest, history, market, price_history, regional, rivals, sequences, stations
+from fuelbeam.plans import cheapest, history, market, price_errors, price_history, regional, rivals, sequences, stations
+from fuelbeam.streaming import silence
 from tests.oracle import assert_same
 
 CASES = [
@@ -60,6 +61,8 @@ CASES = [
     (price_history.price_history_intervals, price_history.PRICE_HISTORY_INTERVALS_SQL),
     (price_history.daily_price_revisions, price_history.DAILY_PRICE_REVISIONS_SQL),
     (price_history.highest_e10_evidence, price_history.HIGHEST_E10_EVIDENCE_SQL),
+    (price_errors.price_steps_and_errors, price_errors.PRICE_STEPS_AND_ERRORS_SQL),
+    (silence.silent_station_alarms, silence.SILENT_STATION_ALARMS_SQL),
     (rivals.local_price_gap, rivals.LOCAL_PRICE_GAP_SQL),
     (rivals.price_follow_lag, rivals.PRICE_FOLLOW_LAG_SQL),
 ]
@@ -87,3 +90,8 @@ def test_sequences_with_one_station_sending_most_reports(spark, data_root, query
     ids = [s if i % 5 == 0 else "busy" for i, s in enumerate(table.column(at).to_pylist())]
     pq.write_table(table.set_column(at, "station_uuid", pa.array(ids, pa.string())), f"{tmp_out}/price_reports.parquet")
     assert_same(query(spark, tmp_out), tmp_out, sql)
+
+
+def test_steps_and_errors_do_not_depend_on_blocks(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    assert_same(price_errors.price_steps_and_errors(spark, root, block_size=7), root, price_errors.PRICE_STEPS_AND_ERRORS_SQL)

@@ -1,5 +1,7 @@
 """Streaming jobs against batch reference SQL, with files in any order and a stop and restart between them."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,3 +40,26 @@ def test_files_newest_first_with_restart_and_repeated_delivery(spark, data_root,
     stream = sp.folder_stream(spark, f"{tmp_out}/landing/*")
     sp.maintain_price_alerts(stream, f"{tmp_out}/alerts/out", f"{tmp_out}/alerts/checkpoint")
     assert_same(sp.read_price_alerts(spark, f"{tmp_out}/alerts/out"), root, sp.STREAMING_PRICE_ALERTS_SQL)
+
+
+def test_each_silence_raises_one_alarm_across_restarts(spark, tmp_out):
+    """Files arrive day by day over two runs, with a late report and a repeated row; the second run goes on where the first stopped."""
+    from fuelbeam.schemas import PRICE_SCHEMA
+    from fuelbeam.streaming import silence
+
+    def land(day, reports):
+        rows = [(dt.datetime(2024, 1, d, hour, tzinfo=dt.timezone.utc), uuid, 1.7, 1.8, 1.75, 1, 0, 0, dt.date(2024, 1, day)) for uuid, d, hour in reports]
+        spark.createDataFrame(rows, PRICE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_out}/price_reports.parquet")
+
+    def run():
+        silence.maintain_silence_alarms(sp.table_stream(spark, tmp_out, max_files=1), f"{tmp_out}/sink", f"{tmp_out}/checkpoint")
+        return sorted((r["station_uuid"], r["alarm_day"].day) for r in silence.read_alarms(spark, f"{tmp_out}/sink").collect())
+
+    land(2, [("a", 2, 8), ("b", 2, 8), ("b", 2, 8), ("c", 2, 9), ("c", 9, 9)])
+    land(3, [("a", 3, 8)])
+    assert run() == [("b", 3), ("c", 3)]
+    land(4, [("a", 4, 8), ("b", 3, 9)])  # late: b stays silent
+    land(6, [("b", 6, 8), ("d", 6, 8)])
+    assert run() == [("a", 6), ("b", 3), ("c", 3)]
+    ends = {(r["station_uuid"], r["alarm_day"].day): r["ended_day"] for r in silence.silences(silence.read_days(spark, f"{tmp_out}/sink")).collect()}
+    assert ends == {("a", 6): None, ("b", 3): dt.date(2024, 1, 6), ("c", 3): None}
