@@ -25,11 +25,11 @@ def shingle_hashes(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarra
 
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """``(text, hash)`` of each distinct shingle of each text, ordered by hash."""
-    found, before = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))], 0
+    found, before = [(np.zeros(0, np.int32), np.zeros(0, np.uint64))], 0
     # Hashing takes many times the size of its texts, so it gets few at once.
     for part in slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
         text, hashes = shingle_hashes(part.column("text"), shingle)
-        found.append((text + before, hashes))
+        found.append(((text + before).astype(np.int32), hashes))
         before += part.num_rows
     text, hashes = map(np.concatenate, zip(*found))
     order = np.argsort(hashes, kind="stable")  # texts stay in order within a hash

@@ -90,7 +90,7 @@ def pack_documents(
     source_col: str = "source",
     text_col: str = "text",
     group_rows: int = 8_000,
-    group_bytes: int = 16 << 20,
+    group_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Lay out every document in bins of ``capacity`` units.
 
