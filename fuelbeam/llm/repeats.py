@@ -1,9 +1,8 @@
 """Removes long word sequences that already occur earlier in a corpus.
 
-The corpus is read as a de Bruijn graph over words: every window of
-``span`` consecutive words is a path of word k-mers (the edges). Each window
-is filed under its smallest k-mer by hash, its anchor, so equal windows always
-meet under one anchor. Consecutive windows with one anchor form a path that
+Every window of ``span`` consecutive words is filed under its smallest word
+k-mer by hash, its anchor (a minimizer), so equal windows always meet under one
+anchor, and most k-mers are never shuffled. Consecutive windows with one anchor form a path that
 does not branch; it travels as a single row. Joins on the anchors then
 
 * compact equal paths: all but the first are repeats as a whole;
