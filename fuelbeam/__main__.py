@@ -5,12 +5,16 @@
     python -m fuelbeam highest-e10 --input 'raw/prices/2023/*/*.csv' --out results --top-n 3 --ceiling 3.0
     python -m fuelbeam southernmost --root files --as-of 2026-02-10 --days 30
     python -m fuelbeam cheapest-diesel --root files --as-of 2026-02-11
+
+With --from-url, the last two first download the files they need into --root;
+FUELBEAM_USER and FUELBEAM_PASSWORD are sent if set.
 """
 
 from __future__ import annotations
 
 import argparse
 import datetime as dt
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -39,6 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     cheap = sub.add_parser("cheapest-diesel", help="cheapest diesel of the day before --as-of")
     cheap.add_argument("--root", required=True)
     cheap.add_argument("--as-of", type=dt.date.fromisoformat, required=True)
+    for analysis in (south, cheap):
+        analysis.add_argument("--from-url", help="download the daily files below this address first")
     args = parser.parse_args(argv)
 
     if args.command in ("highest-e10", "southernmost", "cheapest-diesel"):
@@ -66,6 +72,8 @@ def _core_analysis(args) -> int:
     if args.command == "highest-e10":
         result = jobs.highest_e10_from_csv(spark, args.input, args.out, args.top_n, args.ceiling)
         result.groupBy("result").count().show()
+    elif args.from_url:
+        _download_and_analyse(spark, args)
     elif args.command == "southernmost":
         result, missing = jobs.southernmost_from_csv(spark, args.root, args.as_of, args.days)
         result.show(truncate=False)
@@ -78,5 +86,22 @@ def _core_analysis(args) -> int:
     return 0
 
 
+def _download_and_analyse(spark: SparkSession, args) -> None:
+    from fuelbeam import jobs
+    from fuelbeam.sources.ingest import daily_manifest
+
+    user = os.environ.get("FUELBEAM_USER")
+    credentials = (user, os.environ.get("FUELBEAM_PASSWORD", "")) if user else None
+    last = args.as_of - dt.timedelta(days=1)
+    if args.command == "southernmost":
+        manifest = daily_manifest(spark, args.from_url, ["stations"], args.as_of - dt.timedelta(days=args.days), last)
+        jobs.refresh_southernmost(manifest, args.root, credentials=credentials).show(1000, truncate=False)
+    else:
+        manifest = daily_manifest(spark, args.from_url, ["stations", "prices"], last, last)
+        result, profile = jobs.refresh_cheapest_diesel(manifest, args.root, credentials=credentials)
+        result.show(truncate=False)
+        profile.show()
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fuelbeam.plans import (
     approx,
     cheapest,
+    clean_history,
+    daily_answers,
     duplicates,
     forecast,
     highest_e10,
@@ -16,12 +18,14 @@ from fuelbeam.plans import (
     loading,
     market,
     opening,
+    price_effects,
     price_errors,
     price_history,
     regional,
     rivals,
     sequences,
     stations,
+    surroundings,
 )
 from fuelbeam.streaming import prices as streaming_prices
 from fuelbeam.streaming import silence
@@ -31,6 +35,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _MODULES = [
     highest_e10, cheapest, stations, history, market, sequences, loading, approx,
     price_history, regional, rivals, duplicates, forecast, opening, price_errors, streaming_prices, silence,
+    clean_history, daily_answers, price_effects, surroundings,
 ]
 
 # Functions that take (spark, root) but are steps or checks, not queries.

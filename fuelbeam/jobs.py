@@ -24,7 +24,8 @@ from fuelbeam.sources.csv_files import (
     read_station_csv,
     window_days,
 )
-from fuelbeam.sources.landed import parse_station_lines
+from fuelbeam.sources.landed import parse_price_lines, parse_station_lines
+from fuelbeam.workspace import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -80,6 +81,36 @@ def cheapest_diesel_from_csv(
     return result, result_profile(result)
 
 
+def _stations_of(spark: SparkSession, paths: list[str]) -> DataFrame:
+    # A station file lists each station once, so a file fits into one row.
+    texts = spark.read.text(paths, wholetext=True)
+    lines = texts.select(F.col("_metadata.file_path").alias("path"), F.posexplode(F.split("value", "\n")).alias("at", "line"))
+    return parse_station_lines(lines.withColumn("line_no", F.col("at") + 1))
+
+
+def refresh_cheapest_diesel(manifest: DataFrame, destination: str, n: int = 3, **options) -> tuple[DataFrame, DataFrame]:
+    """Download one day's station and price files and find the cheapest diesel in them.
+
+    Returns the reports with their stations, and the column profile of this
+    result. Fails, naming the files, when one does not arrive or a kind has
+    none. ``options`` go to ``ingest_files``.
+    """
+    spark = manifest.sparkSession
+    files = ingest.ingest_files(manifest, destination, **options).collect()  # a few per day
+    failed = [f"{r['url']} ({r['status_code'] or r['error']})" for r in files if r["status_code"] != 200]
+    paths = {kind: [r["path"] for r in files if r["kind"] == kind] for kind in ("stations", "prices")}
+    failed += [f"{kind} (none listed)" for kind, found in paths.items() if not found]
+    if failed:
+        raise FileNotFoundError(f"files did not arrive: {', '.join(failed)}")
+    # The header needs no line number to be left out: it has no valid price.
+    texts = spark.read.option("lineSep", "\n").text(paths["prices"])
+    lines = texts.select(F.col("_metadata.file_path").alias("path"), F.lit(2).alias("line_no"), F.col("value").alias("line"))
+    cheapest = cheapest_rows(_stations_of(spark, paths["stations"]), parse_price_lines(lines), "diesel", n, by_day=True)
+    checkpoint_root(spark)
+    result = cheapest.drop("rank").checkpoint()
+    return result, result_profile(result)
+
+
 def refresh_southernmost(manifest: DataFrame, destination: str, n: int = 3, **options) -> DataFrame:
     """Download the station files of ``manifest`` and find the southernmost stations in those that arrived.
 
@@ -94,11 +125,7 @@ def refresh_southernmost(manifest: DataFrame, destination: str, n: int = 3, **op
     failed = files.where("NOT arrived").select(F.lit("failed_day").alias("section"), "day", "status_code")
     if not paths:
         raise RuntimeError(f"no station file arrived for {sorted(str(r['day']) for r in failed.collect())}")
-    # A station file lists each station once, so a file fits into one row.
-    texts = spark.read.text(paths, wholetext=True)
-    lines = texts.select(F.col("_metadata.file_path").alias("path"), F.posexplode(F.split("value", "\n")).alias("at", "line"))
-    stations = parse_station_lines(lines.withColumn("line_no", F.col("at") + 1))
-    found = southernmost_stations(stations, n).withColumn("section", F.lit("station"))
+    found = southernmost_stations(_stations_of(spark, paths), n).withColumn("section", F.lit("station"))
     both = found.unionByName(failed, allowMissingColumns=True).orderBy(F.desc("section"), "latitude", "uuid", "day")
     return both.select(
         "section", "day", "status_code", "uuid", "name", "brand", "street", "city", "latitude", "longitude"

@@ -76,9 +76,10 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
     return _typed_prices(_split_price_lines(lines))
 
 
-def _typed_prices(split: DataFrame) -> DataFrame:
+def _typed_prices(split: DataFrame, *others: str) -> DataFrame:
     f = F.col("f")
     return split.select(
+        *others,
         "path",
         "line_no",
         parse_report_time(F.get(f, 0)).alias("date"),
@@ -116,6 +117,16 @@ def clean_price_lines(lines: DataFrame) -> DataFrame:
     return _typed_prices(_split_price_lines(lines).where(_price_fault(F.col("f"), F.col("n_fields")).isNull()))
 
 
+def judged_price_lines(lines: DataFrame) -> DataFrame:
+    """All price lines in one pass: parsed, with ``reason`` and the ``line`` itself where one breaks the layout."""
+    return _typed_prices(_with_reason(_split_price_lines(lines), _price_fault(F.col("f"), F.col("n_fields"))), "reason", "line")
+
+
+def _with_reason(split: DataFrame, reason: Column) -> DataFrame:
+    judged = split.withColumn("reason", reason)
+    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
+
 def station_headers(lines: DataFrame) -> DataFrame:
     """``(path, header)``: the column names of each landed station file."""
     first = F.regexp_replace(F.regexp_replace(F.col("line"), "^﻿", ""), "\r\\z", "")
@@ -139,9 +150,9 @@ def parse_station_lines(lines: DataFrame) -> DataFrame:
     return _named_station_fields(_split_station_lines(lines))
 
 
-def _named_station_fields(split: DataFrame) -> DataFrame:
+def _named_station_fields(split: DataFrame, *others: str) -> DataFrame:
     return split.select(
-        "path", "line_no", day_of_path(F.col("path")).alias("day"), *[_bind(c).alias(c) for c in STATION_TEXT_COLUMNS]
+        *others, "path", "line_no", day_of_path(F.col("path")).alias("day"), *[_bind(c).alias(c) for c in STATION_TEXT_COLUMNS]
     )
 
 
@@ -169,3 +180,8 @@ def station_line_faults(lines: DataFrame) -> DataFrame:
 def clean_station_lines(lines: DataFrame) -> DataFrame:
     """Only the station lines without fault, bound by header name."""
     return _named_station_fields(_split_station_lines(lines).where(_station_fault().isNull()))
+
+
+def judged_station_lines(lines: DataFrame) -> DataFrame:
+    """As ``judged_price_lines``, for landed station lines."""
+    return _named_station_fields(_with_reason(_split_station_lines(lines), _station_fault()), "reason", "line")

@@ -72,3 +72,23 @@ def test_southernmost_of_downloaded_files(spark, files, tmp_out):
         ("station", "b", 47.4, None), ("station", "a", 47.5, None), ("failed_day", None, None, dt.date(2024, 1, 13))]
     with pytest.raises(RuntimeError, match="2024-01-13"):
         jobs.refresh_southernmost(manifest.where("day = '2024-01-13'"), f"{tmp_out}/landing", retries=0)
+
+
+def test_cheapest_diesel_of_downloaded_files(spark, files, tmp_out, capsys):
+    from fuelbeam.sources.ingest import daily_manifest
+
+    day = dt.date(2024, 1, 15)
+    manifest = daily_manifest(spark, f"file://{files}", ["stations", "prices"], day, day)
+    result, profile = jobs.refresh_cheapest_diesel(manifest, f"{tmp_out}/landing", retries=0)
+    assert sorted((r["day"], r["uuid"], r["post_code"], r["diesel"]) for r in result.collect()) == [
+        (day, "a", "01067", 1.659), (day, "a", "01067", 1.699), (day, "b", "80331", 1.659)]
+    assert {r["column_name"]: (r["non_null"], r["n_rows"]) for r in profile.collect()}["date"] == (3, 3)
+    with pytest.raises(FileNotFoundError, match="prices .none listed"):
+        jobs.refresh_cheapest_diesel(manifest.where("kind = 'stations'"), f"{tmp_out}/landing", retries=0)
+    early = daily_manifest(spark, f"file://{files}", ["stations", "prices"], dt.date(2024, 1, 14), dt.date(2024, 1, 14))
+    with pytest.raises(FileNotFoundError, match="2024-01-14-prices.csv"):
+        jobs.refresh_cheapest_diesel(early, f"{tmp_out}/landing", retries=0)
+    assert main(["cheapest-diesel", "--root", f"{tmp_out}/new", "--as-of", "2024-01-16", "--from-url", f"file://{files}"]) == 0
+    assert "1.659" in capsys.readouterr().out
+    assert main(["southernmost", "--root", f"{tmp_out}/new", "--as-of", "2024-01-16", "--days", "2", "--from-url", f"file://{files}"]) == 0
+    assert "47.4" in capsys.readouterr().out

@@ -4,7 +4,20 @@ from collections import Counter
 
 import pytest
 
-from fuelbeam.plans import cheapest, history, market, price_errors, price_history, regional, rivals, sequences, stations
+from fuelbeam.plans import (
+    cheapest,
+    clean_history,
+    daily_answers,
+    history,
+    market,
+    price_errors,
+    price_history,
+    regional,
+    rivals,
+    sequences,
+    stations,
+    surroundings,
+)
 from fuelbeam.streaming import silence
 from tests.oracle import assert_same
 
@@ -65,6 +78,10 @@ CASES = [
     (silence.silent_station_alarms, silence.SILENT_STATION_ALARMS_SQL),
     (rivals.local_price_gap, rivals.LOCAL_PRICE_GAP_SQL),
     (rivals.price_follow_lag, rivals.PRICE_FOLLOW_LAG_SQL),
+    (surroundings.misplaced_stations, surroundings.MISPLACED_STATIONS_SQL),
+    (surroundings.worthwhile_detours, surroundings.WORTHWHILE_DETOURS_SQL),
+    (clean_history.clean_price_history_job, clean_history.CLEAN_PRICE_HISTORY_JOB_SQL),
+    (daily_answers.daily_answers_job, daily_answers.DAILY_ANSWERS_JOB_SQL),
 ]
 
 
