@@ -6,6 +6,7 @@ import datetime as dt
 import logging
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -18,12 +19,10 @@ from fuelbeam.sinks.csv_results import ensure_replaceable
 from fuelbeam.sources import fetch_log, price_lines, price_reports, station_lines, station_snapshots
 from fuelbeam.sources.csv_files import window_days
 from fuelbeam.sources.landed import (
-    clean_price_lines,
-    clean_station_lines,
+    judged_price_lines,
+    judged_station_lines,
     parse_price_lines,
     parse_station_lines,
-    price_line_faults,
-    station_line_faults,
 )
 from fuelbeam.workspace import work_dir
 
@@ -45,19 +44,21 @@ def quarantine_price_lines(spark: SparkSession, root: str, target: str | None =
 
     Writes the tables ``loaded`` and ``quarantine`` under ``target`` (a shared work folder if not given).
     """
-    lines = price_lines(spark, root)
-    return _load_apart(clean_price_lines(lines), price_line_faults(lines), target or work_dir(spark, "price-lines"))
+    return _load_apart(judged_price_lines(price_lines(spark, root)), target or work_dir(spark, "price-lines"))
 
 
 def quarantine_station_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """As ``quarantine_price_lines``, for landed station lines."""
-    lines = station_lines(spark, root)
-    return _load_apart(clean_station_lines(lines), station_line_faults(lines), target or work_dir(spark, "station-lines"))
+    return _load_apart(judged_station_lines(station_lines(spark, root)), target or work_dir(spark, "station-lines"))
 
 
-def _load_apart(good: DataFrame, bad: DataFrame, target: str) -> DataFrame:
+def _load_apart(judged: DataFrame, target: str) -> DataFrame:
+    judged = judged.persist(StorageLevel.DISK_ONLY)  # parsed once for both tables
+    good = judged.where(F.col("reason").isNull()).drop("reason", "line")
+    bad = judged.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason")
     write_with_quarantine(good, bad, f"{target}/loaded", f"{target}/quarantine")
-    return good.sparkSession.read.schema(bad.schema).parquet(f"{target}/quarantine")
+    judged.unpersist()
+    return judged.sparkSession.read.schema(bad.schema).parquet(f"{target}/quarantine")
 
 
 def write_with_quarantine(good: DataFrame, bad: DataFrame, table: str, quarantine: str) -> None:

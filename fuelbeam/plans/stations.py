@@ -101,19 +101,12 @@ def extreme_station_locations(spark: SparkSession, root: str, n: int = 3) -> Dat
     axis = {"south": ("latitude", False), "north": ("latitude", True), "west": ("longitude", False), "east": ("longitude", True)}
     both = F.array(*[F.struct(F.lit(c).alias("axis"), F.col(c).alias("value")) for c in ("latitude", "longitude")])
     values = rows.select(F.inline(both)).distinct()
-    place = F.row_number()
-    ends = values.select(
-        "axis",
-        "value",
-        place.over(Window.partitionBy("axis").orderBy("value")).alias("low"),
-        place.over(Window.partitionBy("axis").orderBy(F.desc("value"))).alias("high"),
-    )
-    found = ends.where((F.col("low") <= n) | (F.col("high") <= n)).collect()  # at most 4n values
-    extremes: dict[str, list[float]] = {}
-    for direction, (column, largest) in axis.items():
-        side = "high" if largest else "low"
-        ranked_here = sorted((r[side], r["value"]) for r in found if r["axis"] == column and r[side] <= n)
-        extremes[direction] = [value for _, value in ranked_here]
+    # Ranked from each end apart, so that every task keeps only n values per axis.
+    low, high = (ranked_values(values, "value", n, largest, by=["axis"]).withColumn("largest", F.lit(largest)) for largest in (False, True))
+    found = low.unionByName(high).orderBy("rank").collect()  # at most 4n values
+    extremes: dict[str, list[float]] = {
+        direction: [r["value"] for r in found if (r["axis"], r["largest"]) == end] for direction, end in axis.items()
+    }
     lat_values = sorted(set(extremes["south"]) | set(extremes["north"]))
     lon_values = sorted(set(extremes["west"]) | set(extremes["east"]))
     held = rows.where(F.col("latitude").isin(lat_values) | F.col("longitude").isin(lon_values))
