@@ -16,6 +16,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_series(df: DataFrame, extra: DataFrame, keys: Sequence[str], series: str) -> DataFrame:
+    """Add the columns of ``extra``, which has one row per ``keys`` and ``series`` (a few values, such as the fuels).
+
+    The series of one key are packed into one row first. So rows of ``df``
+    that are partitioned on ``keys`` stay where they are, and in their order.
+    """
+    added = [c for c in extra.columns if c not in (*keys, series)]
+    entry = F.struct(F.col(series), F.struct(*added))
+    packed = extra.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_packed"))
+    found = df.join(packed.hint("shuffle_hash"), list(keys), "left").withColumn("_packed", F.try_element_at("_packed", F.col(series)))
+    return found.select(*df.columns, *[F.col(f"_packed.{c}").alias(c) for c in added])
+
+
 def with_neighbour(
     df: DataFrame,
     keys: Sequence[str],
@@ -24,13 +37,15 @@ def with_neighbour(
     bucket: Column | str,
     direction: str = "previous",
     prefix: str | None = None,
+    series: str | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` for every payload column, taken from the neighbouring row.
 
     Rows are ordered by ``order`` ascending, nulls first, within each key.
     ``bucket`` must be non-null and never decrease along that order; pass
     the name of an existing column to reuse a partitioning on
-    ``(keys, bucket)`` that the input already has. Rows
+    ``(keys, bucket)`` that the input already has. ``series`` names a column
+    with a few values, such as the fuel, that splits each key further. Rows
     with equal order values must agree on the payload. The first (or last)
     row of a key gets nulls.
     """
@@ -46,33 +61,48 @@ def with_neighbour(
     else:
         base, b = df.withColumn("_bucket", bucket), "_bucket"
     row = F.struct(*[F.col(c).alias(c) for c in payload])
+    split = [series] if series else []
 
-    within = Window.partitionBy(*keys, b).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    within = Window.partitionBy(*keys, b, *split).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     # The edge row of a bucket (its last row, or first for "next") is flagged in the same window pass.
     beyond = F.lead if previous else F.lag
     shifted = base.withColumn("_nb", shift(row).over(within)).withColumn(
         "_edge", beyond(F.lit(1)).over(within).isNull()
     )
 
-    edges = shifted.where(F.col("_edge")).select(*keys, b, row.alias("_row"))
-    across = Window.partitionBy(*keys).orderBy(b)
-    carry = edges.select(*keys, b, shift(F.col("_row")).over(across).alias("_carry"))
+    edges = shifted.where(F.col("_edge")).select(*keys, b, *split, row.alias("_row"))
+    across = Window.partitionBy(*keys, *split).orderBy(b)
+    carry = edges.select(*keys, b, *split, shift(F.col("_row")).over(across).alias("_carry"))
 
-    joined = shifted.join(carry, [*keys, b], "left")
+    joined = join_series(shifted, carry, [*keys, b], series) if series else shifted.join(carry.hint("shuffle_hash"), [*keys, b], "left")
     nb = F.coalesce(F.col("_nb"), F.col("_carry"))
-    return joined.select(*[shifted[c] for c in df.columns], *[nb[c].alias(prefix + c) for c in payload])
+    return joined.select(*df.columns, *[nb[c].alias(prefix + c) for c in payload])
 
 
-def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str, name: str = "position") -> DataFrame:
-    """Number the rows of each key from 0 along ``order``; ``bucket`` is as in ``with_neighbour``.
+def with_position(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: str,
+    name: str = "position",
+    series: str | None = None,
+    total: str | None = None,
+) -> DataFrame:
+    """Number the rows of each key from 0 along ``order``; ``bucket`` and ``series`` are as in ``with_neighbour``.
 
-    Rows are counted bucket by bucket, so no task holds a whole key.
+    Rows are counted bucket by bucket, so no task holds a whole key. With
+    ``total``, a column of that name holds the number of rows of the key.
     """
-    place = F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(*order))
-    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.select(*keys, bucket, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    return df.withColumn(name, place).join(starts, [*keys, bucket]).select(*df.columns, (F.col(name) + F.col("_start") - 1).alias(name))
+    split = [series] if series else []
+    place = F.row_number().over(Window.partitionBy(*keys, bucket, *split).orderBy(*order))
+    whole = Window.partitionBy(*keys, *split)
+    earlier = whole.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    counts = df.groupBy(*keys, bucket, *split).agg(F.count(F.lit(1)).alias("_n"))
+    totals = [F.sum("_n").over(whole).alias(total)] if total else []
+    starts = counts.select(*keys, bucket, *split, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"), *totals)
+    placed = df.withColumn(name, place)
+    joined = join_series(placed, starts, [*keys, bucket], series) if series else placed.join(starts, [*keys, bucket])
+    return joined.select(*df.columns, (F.col(name) + F.col("_start") - 1).alias(name), *([total] if total else []))
 
 
 def in_blocks(df: DataFrame, position: str, size: int, margin: int) -> DataFrame:

@@ -8,6 +8,7 @@ together, so no task ever holds all reports of a station.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,9 @@ from fuelbeam.schemas import FUELS, PRICE_COLUMNS
 from fuelbeam.sources import price_reports
 
 
-# Length of the time slots that a station's reports are windowed in.
-SLOT_SECONDS = 4 * 3600
+# Length of the time slots that a station's reports are windowed in: a week holds many reports of a
+# station, so the slots' edge rows are few, and a small part even of the busiest station's.
+SLOT_SECONDS = 7 * 24 * 3600
 
 
 def by_station_slot(df: DataFrame) -> DataFrame:
@@ -34,16 +36,17 @@ def by_station_slot(df: DataFrame) -> DataFrame:
     return df.withColumn("_slot", F.floor(F.unix_seconds("date") / SLOT_SECONDS)).repartition("station_uuid", "_slot")
 
 
-def _distinct_timed_reports(spark: SparkSession, root: str) -> DataFrame:
+def _distinct_timed_reports(spark: SparkSession, root: str, columns: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     reports = price_reports(spark, root).where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
-    return by_station_slot(reports).dropDuplicates([*PRICE_COLUMNS, "_slot"])
+    return by_station_slot(reports.select(*columns)).dropDuplicates([*columns, "_slot"])
 
 
 def price_jump_events(
     spark: SparkSession, root: str, threshold: float = 0.10
 ) -> DataFrame:
     """Changes of at least ``threshold`` between a station's consecutive valid reports of a fuel."""
-    reports = _distinct_timed_reports(spark, root).select(
+    # Reports that differ only in their flags or file hold the same prices, so no jump lies between them.
+    reports = _distinct_timed_reports(spark, root, ["station_uuid", "date", *FUELS]).select(
         "station_uuid", "date", "_slot", *[F.col(f).alias(f"_o_{f}") for f in FUELS], *FUELS
     )
     # explode (unlike unpivot) keeps the (station, slot) partitioning of its input.
@@ -52,7 +55,7 @@ def price_jump_events(
         is_valid_price("price")
     )
     paired = with_neighbour(
-        long, ["station_uuid", "fuel"], ["date", *[f"_o_{f}" for f in FUELS]], ["date", "price"], "_slot"
+        long, ["station_uuid"], ["date", *[f"_o_{f}" for f in FUELS]], ["date", "price"], "_slot", series="fuel"
     )
     delta = F.col("price") - F.col("prev_price")
     return paired.where(F.abs(delta) >= threshold - 1e-9).select(

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -41,6 +42,13 @@ def test_neighbour_queries_shuffle_reports_once(spark, data_root):
     assert any("_slot" in line and "REPARTITION_BY_COL" in line for line in shuffles)
 
 
+@pytest.mark.parametrize("query", [sequences.price_jump_events])
+def test_fuels_of_a_station_are_not_shuffled_apart_by_slot(spark, data_root, query):
+    plan = _plan(query(spark, f"{data_root}/sf0.001"))
+    keys = [re.sub(r"#\d+L?", "", k) for k in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
+    assert "station_uuid, _slot" in keys and not [k for k in keys if "fuel" in k and "_slot" in k]
+
+
 @pytest.mark.parametrize("name", sorted(set(queries()) - {"incremental_price_load", "station_dimension_upsert"}))
 def test_no_cartesian_or_python_rows(spark, data_root, name):
     plan = _plan(queries()[name](spark, f"{data_root}/sf0.001"))
