@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelbeam.functions import is_valid_price, local_day
-from fuelbeam.operators import with_neighbour
+from fuelbeam.operators import with_neighbour, with_position
 from fuelbeam.plans.highest_e10 import HIGHEST_E10_JOB_SQL, collect_price_lists, records_at
 from fuelbeam.plans.sequences import berlin_range, by_station_slot
 from fuelbeam.plans.sql_parts import BERLIN_DAY, LONG_PRICES, valid
@@ -34,27 +34,17 @@ def price_history_intervals(
     )
     per_fuel = F.array(*[F.struct(F.lit(f).alias("fuel"), F.col(f).alias("price")) for f in FUELS])
     long = timed.select("station_uuid", "_slot", "date", F.inline(per_fuel)).where(F.col("price").isNotNull())
-    keys = ["station_uuid", "fuel"]
-    numbered = long.withColumn("_place", F.row_number().over(Window.partitionBy(*keys, "_slot").orderBy("date")))
-
-    # One row per station, fuel and slot: bounded by the calendar.
-    slots = long.groupBy(*keys, "_slot").agg(F.count(F.lit(1)).alias("_n"))
-    whole = Window.partitionBy(*keys)
-    before = whole.orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    slots = slots.select(
-        *keys, "_slot", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(whole).alias("_all")
-    )
-
-    paired = with_neighbour(numbered, keys, ["date"], ["price"], "_slot")
-    starts = paired.where(F.col("prev_price").isNull() | (F.col("price") != F.col("prev_price"))).join(slots, [*keys, "_slot"])
-    starts = starts.withColumn("_number", F.col("_before") + F.col("_place"))
-    held = with_neighbour(starts, keys, ["date"], ["date", "_number"], "_slot", direction="next")
+    placed = with_position(long, ["station_uuid"], ["date"], "_slot", "_number", series="fuel", total="_all")
+    paired = with_neighbour(placed, ["station_uuid"], ["date"], ["price"], "_slot", series="fuel")
+    starts = paired.where(F.col("prev_price").isNull() | (F.col("price") != F.col("prev_price")))
+    held = with_neighbour(starts, ["station_uuid"], ["date"], ["date", "_number"], "_slot", direction="next", series="fuel")
     return held.select(
-        *keys,
+        "station_uuid",
+        "fuel",
         "price",
         F.col("date").alias("valid_from"),
         F.col("next_date").alias("valid_to"),
-        (F.coalesce("next__number", F.col("_all") + 1) - F.col("_number")).alias("n_reports"),
+        (F.coalesce("next__number", "_all") - F.col("_number")).alias("n_reports"),
     )
 
 
