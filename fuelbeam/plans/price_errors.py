@@ -41,7 +41,7 @@ def price_steps_and_errors(
     per_fuel = F.array(*[F.struct(F.lit(f).alias("fuel"), F.col(f).alias("price")) for f in FUELS])
     long = timed.select("station_uuid", "_slot", "date", F.inline(per_fuel)).where(F.col("price").isNotNull())
     keys = ["station_uuid", "fuel"]
-    blocks = in_blocks(with_position(long, keys, ["date"], "_slot"), "position", block_size, margin=3)
+    blocks = in_blocks(with_position(long, ["station_uuid"], ["date"], "_slot", series="fuel"), "position", block_size, margin=3)
 
     order = Window.partitionBy(*keys, "block").orderBy("position")
     before = _median([F.lag("price", i).over(order) for i in (1, 2, 3)])
@@ -56,7 +56,7 @@ def price_steps_and_errors(
 
     sound = F.when(~F.col("error"), price)
     # The last sound price of a block, one row each, also serves the blocks after it.
-    lasts = judged.groupBy(*keys, "block").agg(F.max_by(sound, F.when(~F.col("error"), F.col("position"))).alias("_last"))
+    lasts = judged.groupBy(*keys, "block").agg(F.max_by(sound, F.when(~F.col("error"), F.col("date"))).alias("_last"))
     carried = F.last("_last", ignorenulls=True).over(
         Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from fuelbeam.catalog import queries
-from fuelbeam.plans import cheapest, highest_e10, loading, price_history, sequences
+from fuelbeam.plans import cheapest, highest_e10, loading, price_errors, price_history, sequences
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
@@ -42,7 +42,7 @@ def test_neighbour_queries_shuffle_reports_once(spark, data_root):
     assert any("_slot" in line and "REPARTITION_BY_COL" in line for line in shuffles)
 
 
-@pytest.mark.parametrize("query", [sequences.price_jump_events, price_history.price_history_intervals])
+@pytest.mark.parametrize("query", [sequences.price_jump_events, price_history.price_history_intervals, price_errors.price_steps_and_errors])
 def test_fuels_of_a_station_are_not_shuffled_apart_by_slot(spark, data_root, query):
     plan = _plan(query(spark, f"{data_root}/sf0.001"))
     keys = [re.sub(r"#\d+L?", "", k) for k in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
