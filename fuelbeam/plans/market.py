@@ -271,8 +271,13 @@ def station_reporting_reliability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deduplicate_reports(spark: SparkSession, root: str) -> DataFrame:
-    """One row per distinct report (all nine columns, null = null, NaN = NaN) with its copy count."""
-    return price_reports(spark, root).groupBy(*PRICE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    """One row per distinct report (all nine columns, null = null, NaN = NaN) with its copy count.
+
+    Nearly all reports differ, so counting copies before the shuffle would
+    only fill a task's memory with its whole share of the files.
+    """
+    reports = price_reports(spark, root).repartition("station_uuid", "date")
+    return reports.groupBy(*PRICE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def late_reports(spark: SparkSession, root: str, max_late_days: int = 3) -> DataFrame:

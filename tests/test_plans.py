@@ -7,7 +7,7 @@ import re
 import pytest
 
 from fuelbeam.catalog import queries
-from fuelbeam.plans import cheapest, highest_e10, loading, price_errors, price_history, sequences
+from fuelbeam.plans import cheapest, highest_e10, loading, market, price_errors, price_history, sequences
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
@@ -49,6 +49,12 @@ def test_fuels_of_a_station_are_not_shuffled_apart_by_slot(spark, data_root, que
     assert "station_uuid, _slot" in keys and not [k for k in keys if "fuel" in k and "_slot" in k]
 
 
+def test_reports_are_counted_only_after_their_shuffle(spark, data_root):
+    plan = _plan(market.deduplicate_reports(spark, f"{data_root}/sf0.001"))
+    exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert len(exchanges) == 1 and "REPARTITION_BY_COL" in exchanges[0]
+
+
 @pytest.mark.parametrize("name", sorted(set(queries()) - {"incremental_price_load", "station_dimension_upsert"}))
 def test_no_cartesian_or_python_rows(spark, data_root, name):
     plan = _plan(queries()[name](spark, f"{data_root}/sf0.001"))
