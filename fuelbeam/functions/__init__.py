@@ -1,6 +1,6 @@
 """Column expressions: all built from Spark's own functions, so they stay in codegen."""
 
-from fuelbeam.functions.prices import fuel_prices, is_valid_price
+from fuelbeam.functions.prices import fuel_prices, is_valid_price, latest_fuel_prices
 from fuelbeam.functions.text import (
     area_of_post_code,
     is_five_digit_post_code,
@@ -32,6 +32,7 @@ __all__ = [
     "haversine_km",
     "is_five_digit_post_code",
     "is_valid_price",
+    "latest_fuel_prices",
     "local_day",
     "local_hour",
     "local_iso_weekday",

@@ -40,3 +40,23 @@ def fuel_prices(
     if valid_only:
         long = long.where(is_valid_price("price"))
     return long
+
+
+def latest_fuel_prices(prices: DataFrame) -> DataFrame:
+    """``(station_uuid, fuel, price, date)``: each station's latest valid price of a fuel, of equal times the lowest.
+
+    The latest times come first, from a small table of maxima. Only then are
+    prices compared, so no task has to sort its reports.
+    """
+    newest = prices.groupBy("station_uuid").agg(
+        *[F.max(F.when(is_valid_price(f), F.col("date"))).alias(f"_at_{f}") for f in FUELS]
+    )
+    # Both sides may read the same files, hence the new name of the key.
+    newest = newest.withColumnRenamed("station_uuid", "_station").hint("shuffle_hash")
+    at_newest = {f: is_valid_price(f) & (F.col("date") == F.col(f"_at_{f}")) for f in FUELS}
+    found = prices.join(newest, F.col("station_uuid") == F.col("_station")).groupBy("station_uuid").agg(
+        *[F.min(F.when(latest, F.col(f))).alias(f) for f, latest in at_newest.items()],
+        *[F.max(f"_at_{f}").alias(f"_at_{f}") for f in FUELS],
+    )
+    per_fuel = [F.struct(F.lit(f).alias("fuel"), F.col(f).alias("price"), F.col(f"_at_{f}").alias("date")) for f in FUELS]
+    return found.select("station_uuid", F.inline(F.array(*per_fuel))).where(F.col("price").isNotNull())

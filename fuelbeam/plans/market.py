@@ -17,6 +17,7 @@ from fuelbeam.functions import (
     epoch_seconds,
     fuel_prices,
     is_valid_price,
+    latest_fuel_prices,
     local_day,
     local_hour,
     local_iso_weekday,
@@ -301,17 +302,12 @@ def price_as_of(spark: SparkSession, root: str, instant: dt.datetime = dt.dateti
     prices = price_reports(spark, root).where(
         F.col("station_uuid").isNotNull() & F.col("date").isNotNull() & (F.col("date") <= at)
     )
-    long = fuel_prices(prices, ["station_uuid", "date"])
-    # One map-side combined aggregate: latest time first, then the smallest price at that time.
-    latest = long.groupBy("station_uuid", "fuel").agg(
-        F.max(F.struct(F.col("date"), (-F.col("price")).alias("neg"))).alias("_l")
-    )
-    return latest.select(
+    return latest_fuel_prices(prices).select(
         "station_uuid",
         "fuel",
-        (-F.col("_l.neg")).alias("price"),
-        F.col("_l.date").alias("reported_at"),
-        (epoch_seconds(at) - epoch_seconds(F.col("_l.date"))).cast("long").alias("age_seconds"),
+        "price",
+        F.col("date").alias("reported_at"),
+        (epoch_seconds(at) - epoch_seconds("date")).cast("long").alias("age_seconds"),
     )
 
 

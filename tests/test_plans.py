@@ -49,6 +49,11 @@ def test_fuels_of_a_station_are_not_shuffled_apart_by_slot(spark, data_root, que
     assert "station_uuid, _slot" in keys and not [k for k in keys if "fuel" in k and "_slot" in k]
 
 
+def test_latest_prices_are_found_without_sorting_reports(spark, data_root):
+    plan = _plan(market.price_as_of(spark, f"{data_root}/sf0.001"))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_reports_are_counted_only_after_their_shuffle(spark, data_root):
     plan = _plan(market.deduplicate_reports(spark, f"{data_root}/sf0.001"))
     exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
