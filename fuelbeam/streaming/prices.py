@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fuelbeam.functions import fuel_prices, local_day
+from fuelbeam.functions import fuel_prices, latest_fuel_prices, local_day
 from fuelbeam.schemas import FUELS, PRICE_COLUMNS, PRICE_SCHEMA
 from fuelbeam.workspace import work_dir
 
@@ -88,10 +88,8 @@ def _schema_of(spark: SparkSession, reduce: Callable[[DataFrame], DataFrame]) ->
 def latest_prices(rows: DataFrame) -> DataFrame:
     """Per station and fuel, the latest valid report (ties to the smallest price)."""
     timed = rows.where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
-    long = fuel_prices(timed, ["station_uuid", "date"])
-    return long.groupBy("station_uuid", "fuel").agg(
-        F.max(F.struct(F.col("date"), (-F.col("price")).alias("neg"))).alias("latest")
-    )
+    latest = F.struct(F.col("date"), (-F.col("price")).alias("neg"))
+    return latest_fuel_prices(timed).select("station_uuid", "fuel", latest.alias("latest"))
 
 
 def maintain_latest_prices(stream: DataFrame, sink: str, checkpoint: str, until_done: bool = True):

@@ -8,6 +8,7 @@ import pytest
 
 from fuelbeam.catalog import queries
 from fuelbeam.plans import cheapest, highest_e10, loading, market, price_errors, price_history, sequences
+from fuelbeam.streaming import prices as streaming_prices
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
@@ -52,6 +53,8 @@ def test_fuels_of_a_station_are_not_shuffled_apart_by_slot(spark, data_root, que
 def test_latest_prices_are_found_without_sorting_reports(spark, data_root):
     plan = _plan(market.price_as_of(spark, f"{data_root}/sf0.001"))
     assert "HashAggregate" in plan and "Sort" not in plan
+    plan = _plan(streaming_prices.latest_prices(spark.read.parquet(f"{data_root}/sf0.001/price_reports.parquet")))
+    assert "HashAggregate" in plan and "Sort" not in plan
 
 
 def test_reports_are_counted_only_after_their_shuffle(spark, data_root):
