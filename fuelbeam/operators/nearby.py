@@ -49,7 +49,9 @@ def search_places(
     """
     smallest = SIDE_KM / 4**LEVELS
     placed = places.withColumns({f"_{axis}": F.floor(c / smallest) for axis, c in _axes().items()})
-    found = starts.select("start", *[c.alias(f"_{axis}") for axis, c in _axes().items()], *[F.lit(0).cast("long").alias(f"{a}0") for a in "xyz"])
+    # The first cube is computed, as all others are: with constants, the first join would compare no keys.
+    axes = _axes().items()
+    found = starts.select("start", *[c.alias(f"_{a}") for a, c in axes], *[F.floor(c / SIDE_KM).alias(f"{a}0") for a, c in axes])
     for level in range(1, LEVELS + 1):
         size = SIDE_KM / 4**level
         above, here = [f"{a}{level - 1}" for a in "xyz"], [f"{a}{level}" for a in "xyz"]
