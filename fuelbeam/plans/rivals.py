@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelbeam.functions import EARTH_RADIUS_KM, is_valid_price, local_day
-from fuelbeam.plans.duplicates import near_pairs
+from fuelbeam.operators.surrounding import totals_within
 from fuelbeam.plans.regional import diesel_changes, station_area_and_brand
 from fuelbeam.plans.sql_parts import BERLIN_DAY, VALID_COORDINATES, five_digits, trimmed, valid
 from fuelbeam.plans.stations import latest_positions
 from fuelbeam.sources import price_reports, station_snapshots
 
 _DAY_MICROS = 86_400_000_000
+_POSITION = ["latitude", "longitude"]
 
 
 def local_price_gap(spark: SparkSession, root: str, max_km: float = 25.0) -> DataFrame:
@@ -26,8 +27,7 @@ def local_price_gap(spark: SparkSession, root: str, max_km: float = 25.0) -> Dat
     Days on which the station or all its rivals have no price are left out.
     """
     positions = latest_positions(station_snapshots(spark, root).where(F.col("uuid").isNotNull()))
-    places = positions.groupBy("latitude", "longitude").agg(F.min("uuid").alias("place"))
-    placed = positions.join(places, ["latitude", "longitude"]).select(F.col("uuid").alias("station_uuid"), "place")
+    placed = positions.select(F.col("uuid").alias("station_uuid"), *_POSITION)
     daily = (
         price_reports(spark, root)
         .where(is_valid_price("diesel"))
@@ -35,20 +35,12 @@ def local_price_gap(spark: SparkSession, root: str, max_km: float = 25.0) -> Dat
         .agg(F.min("diesel").alias("price"))
         .join(placed, "station_uuid")
     )
-    per_place = daily.groupBy("place", "file_day").agg(
+    per_place = daily.groupBy(*_POSITION, "file_day").agg(
         F.sum("price").alias("total"), F.count(F.lit(1)).alias("n"), F.min("price").alias("lowest")
     )
-    apart = near_pairs(places.select(F.col("place").alias("uuid"), "latitude", "longitude"), max_km)
-    near = (
-        apart.select(F.col("src").alias("near"), F.col("dst").alias("place"))
-        .unionByName(apart.select(F.col("dst").alias("near"), F.col("src").alias("place")))
-        .unionByName(places.select(F.col("place").alias("near"), "place"))
-    )
-    around = per_place.withColumnRenamed("place", "near").join(near, "near").groupBy("place", "file_day").agg(
-        F.sum("total").alias("total"), F.sum("n").alias("n"), F.min("lowest").alias("lowest")
-    )
+    around = totals_within(per_place, max_km)
     # The sums include the station itself.
-    days = daily.join(around, ["place", "file_day"]).where(F.col("n") > 1)
+    days = daily.join(around, [*_POSITION, "file_day"]).where(F.col("n") > 1)
     return days.groupBy("station_uuid").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.avg("price").alias("avg_price"),

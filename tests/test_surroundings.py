@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from fuelbeam.plans import surroundings
+from fuelbeam.plans import rivals, surroundings
 from fuelbeam.schemas import PRICE_SCHEMA, STATION_SCHEMA
 from tests.oracle import assert_same
 
@@ -37,3 +37,13 @@ def test_surroundings(spark, tmp_out, positions):
     _tables(spark, tmp_out, positions)
     assert_same(surroundings.misplaced_stations(spark, tmp_out), tmp_out, surroundings.MISPLACED_STATIONS_SQL)
     assert_same(surroundings.worthwhile_detours(spark, tmp_out), tmp_out, surroundings.WORTHWHILE_DETOURS_SQL)
+
+
+def test_rivals_are_summed_up_without_joining_pairs(spark, tmp_out):
+    _tables(spark, tmp_out, _scattered())
+    gap = rivals.local_price_gap(spark, tmp_out)
+    assert_same(gap, tmp_out, rivals.LOCAL_PRICE_GAP_SQL)
+    plan = gap._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    # A station's price meets its position (once per use) and the sums around it, never another station's price.
+    assert len(joins) == 3 and not [line for line in joins if "p_uuid" in line or "near" in line]
