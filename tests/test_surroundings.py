@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from fuelbeam.operators import nearby
 from fuelbeam.plans import rivals, surroundings
 from fuelbeam.schemas import PRICE_SCHEMA, STATION_SCHEMA
 from tests.oracle import assert_same
@@ -47,3 +48,15 @@ def test_rivals_are_summed_up_without_joining_pairs(spark, tmp_out):
     joins = [line for line in plan.splitlines() if "Join Inner" in line]
     # A station's price meets its position (once per use) and the sums around it, never another station's price.
     assert len(joins) == 3 and not [line for line in joins if "p_uuid" in line or "near" in line]
+
+
+@pytest.mark.parametrize("query,sql", [
+    (surroundings.worthwhile_detours, surroundings.WORTHWHILE_DETOURS_SQL),
+], ids=["detours"])
+def test_search_is_cut_into_short_tasks_of_few_starts(spark, tmp_out, monkeypatch, query, sql):
+    monkeypatch.setattr(nearby, "STARTS_PER_TASK", 20)
+    _tables(spark, tmp_out, _scattered())
+    found = query(spark, tmp_out)
+    assert_same(found, tmp_out, sql)
+    # Memory adds up over the windows that follow each other: one of the search is left, and those of the answer.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") <= 3
