@@ -51,8 +51,9 @@ def test_rivals_are_summed_up_without_joining_pairs(spark, tmp_out):
 
 
 @pytest.mark.parametrize("query,sql", [
+    (surroundings.misplaced_stations, surroundings.MISPLACED_STATIONS_SQL),
     (surroundings.worthwhile_detours, surroundings.WORTHWHILE_DETOURS_SQL),
-], ids=["detours"])
+], ids=["misplaced", "detours"])
 def test_search_is_cut_into_short_tasks_of_few_starts(spark, tmp_out, monkeypatch, query, sql):
     monkeypatch.setattr(nearby, "STARTS_PER_TASK", 20)
     _tables(spark, tmp_out, _scattered())
