@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from fuelbeam.functions import is_valid_price, local_day
 from fuelbeam.operators import with_neighbour, with_position
-from fuelbeam.operators.sequence import join_series
-from fuelbeam.plans.highest_e10 import HIGHEST_E10_JOB_SQL, collect_price_lists, records_at
+from fuelbeam.plans.highest_e10 import HIGHEST_E10_JOB_SQL, collect_price_lists, records_at, year_filter
 from fuelbeam.plans.sequences import berlin_range, by_station_slot
 from fuelbeam.plans.sql_parts import BERLIN_DAY, LONG_PRICES, valid
 from fuelbeam.schemas import FUELS
 from fuelbeam.sources import price_reports
 
+# Reports per task when they are sorted by station, which bounds the task's memory.
+REPORTS_PER_TASK = 1_000_000
+
 
 def price_history_intervals(
     spark: SparkSession, root: str, first: dt.date = dt.date(2023, 1, 1), last: dt.date = dt.date(2024, 1, 31)
@@ -74,55 +76,40 @@ def daily_price_revisions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _prices_around(moments: DataFrame, valid_e10: DataFrame) -> DataFrame:
-    """``previous_e10`` and ``next_e10`` of each (``station_uuid``, ``date``): the station's valid prices before and after it.
-
-    The moments cut the reports of a station into stretches. Only the first
-    and the last report of a stretch can be a neighbour of a moment, so no
-    report is sorted.
-    """
-    timed = moments.where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
-    stations = F.broadcast(timed.select("station_uuid").distinct())  # at most the stations there are
-    cuts = by_station_slot(timed).groupBy("station_uuid", "_slot").agg(F.collect_list("date").alias("_cuts"))
-    reports = valid_e10.where(F.col("date").isNotNull()).select("station_uuid", "date", "e10")
-    slots = by_station_slot(reports.join(stations, "station_uuid", "left_semi"))
-    cut = slots.join(cuts.hint("shuffle_hash"), ["station_uuid", "_slot"], "left")
-    # Even numbers are the stretches between moments, odd ones the moments themselves.
-    before = F.size(F.filter("_cuts", lambda t: t < F.col("date")))
-    stretch = F.when(F.col("_cuts").isNull(), 0).otherwise(2 * before + F.array_contains("_cuts", F.col("date")).cast("int"))
-    placed = cut.select("station_uuid", "_slot", stretch.alias("_stretch"), "date", "e10")
-    keys = ["station_uuid", "_slot", "_stretch"]
-    ends = placed.groupBy(*keys).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    at_end = join_series(placed, ends, ["station_uuid", "_slot"], "_stretch").where(F.col("date").isin(F.col("_first"), F.col("_last")))
-    prices = at_end.groupBy(*keys, "_first").agg(
-        F.min(F.when(F.col("date") == F.col("_first"), F.col("e10"))).alias("_opens"),
-        F.min(F.when(F.col("date") == F.col("_last"), F.col("e10"))).alias("_closes"),
-    )
-    along = Window.partitionBy("station_uuid").orderBy("_slot", "_stretch")
-    return prices.select(
-        "station_uuid",
-        F.col("_first").alias("date"),
-        (F.col("_stretch") % 2 == 1).alias("_moment"),
-        F.lag("_closes").over(along).alias("previous_e10"),
-        F.lead("_opens").over(along).alias("next_e10"),
-    ).where("_moment").drop("_moment")
-
-
 def highest_e10_evidence(spark: SparkSession, root: str) -> DataFrame:
     """The highest E10 reports with the station's prices before and after, and the median of the file's day.
 
     A price far from all three is an input error rather than a price.
     """
     prices = price_reports(spark, root)
-    found = records_at(prices, collect_price_lists(prices), keep=["file_day"]).drop("year_month")
+    lists = collect_price_lists(prices)
+    found = records_at(prices, lists, keep=["file_day"]).drop("year_month")
     valid_e10 = prices.where(is_valid_price("e10"))
 
-    around = _prices_around(found.select("station_uuid", "date").distinct(), valid_e10)
-    days = found.select("file_day").distinct()
+    # Each found report is itself one of its station's reports, so their neighbours are its neighbours.
+    is_found = year_filter("file_day", 2023) & F.col("e10").isin([p for prices_of in lists.values() for p in prices_of])
+    stations = F.broadcast(found.select("station_uuid").distinct())  # at most the stations there are
+    dated = valid_e10.where(F.col("date").isNotNull()).select("station_uuid", "date", "e10", is_found.alias("_found"))
+    reports = by_station_slot(dated.join(stations, "station_uuid", "left_semi"), prices.count() // REPORTS_PER_TASK + 1)
+    timed = reports.groupBy("station_uuid", "_slot", "date").agg(F.min("e10").alias("e10"), F.max("_found").alias("_found"))
+    within = Window.partitionBy("station_uuid", "_slot").orderBy("date")
+    beside = timed.withColumns({"_before": F.lag("e10").over(within), "_after": F.lead("e10").over(within)})
+    # Beyond the first and last report of a slot lies the last or first one of another slot.
+    kept = beside.where(F.col("_found") | F.col("_before").isNull() | F.col("_after").isNull())
+    along = Window.partitionBy("station_uuid").orderBy("date")
+    around = kept.select(
+        "station_uuid",
+        "date",
+        "_found",
+        F.coalesce("_before", F.lag("e10").over(along)).alias("previous_e10"),
+        F.coalesce("_after", F.lead("e10").over(along)).alias("next_e10"),
+    ).where("_found")
+
+    days = F.broadcast(found.select("file_day").distinct())
     # Equal prices of a day are counted first, so that only distinct ones are sorted.
     counted = valid_e10.join(days, "file_day", "left_semi").groupBy("file_day", "e10").agg(F.count(F.lit(1)).alias("n"))
     medians = counted.groupBy("file_day").agg(F.percentile("e10", 0.5, F.col("n")).alias("median_e10"))
-    joined = found.join(around, ["station_uuid", "date"], "left").join(medians, "file_day", "left")
+    joined = found.join(around.drop("_found"), ["station_uuid", "date"], "left").join(medians, "file_day", "left")
     return joined.select(
         "result", "e10_price", "date", "station_uuid", "file_day", "previous_e10", "next_e10", "median_e10"
     )

@@ -26,14 +26,16 @@ from fuelbeam.sources import price_reports
 SLOT_SECONDS = 7 * 24 * 3600
 
 
-def by_station_slot(df: DataFrame) -> DataFrame:
+def by_station_slot(df: DataFrame, parts: int | None = None) -> DataFrame:
     """Add ``_slot``, the time slot of a report, and hash-partition once on (station, slot).
 
     Every station is cut the same way, however many reports it sends.
     De-duplication, the windows within a slot and the neighbour join all
     accept this partitioning, so the reports cross the network only once.
+    Without a number of ``parts``, Spark chooses one.
     """
-    return df.withColumn("_slot", F.floor(F.unix_seconds("date") / SLOT_SECONDS)).repartition("station_uuid", "_slot")
+    keys = ["station_uuid", "_slot"]
+    return df.withColumn("_slot", F.floor(F.unix_seconds("date") / SLOT_SECONDS)).repartition(*([parts] if parts else []), *keys)
 
 
 def _distinct_timed_reports(spark: SparkSession, root: str, columns: Sequence[str] = PRICE_COLUMNS) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from fuelbeam.catalog import queries
 from fuelbeam.plans import cheapest, highest_e10, loading, market, price_errors, price_history, sequences
 from fuelbeam.streaming import prices as streaming_prices
+from tests.oracle import assert_same
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
@@ -57,6 +58,16 @@ def test_latest_prices_are_found_without_sorting_reports(spark, data_root):
     assert "HashAggregate" in plan and "Sort" not in plan
 
 
+def test_evidence_is_sorted_once_in_tasks_of_few_reports(spark, data_root, monkeypatch):
+    root = f"{data_root}/sf0.01"
+    monkeypatch.setattr(price_history, "REPORTS_PER_TASK", 10_000)
+    found = price_history.highest_e10_evidence(spark, root)
+    parts = spark.read.parquet(f"{root}/price_reports.parquet").count() // 10_000 + 1
+    exchanges = re.findall(r"hashpartitioning\(station_uuid#\d+, _slot#\d+L, (\d+)\), (\w+)", _plan(found))
+    assert parts > 1 and exchanges == [(str(parts), "REPARTITION_BY_NUM")]
+    assert_same(found, root, price_history.HIGHEST_E10_EVIDENCE_SQL)
+
+
 def test_reports_are_counted_only_after_their_shuffle(spark, data_root):
     plan = _plan(market.deduplicate_reports(spark, f"{data_root}/sf0.001"))
     exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
