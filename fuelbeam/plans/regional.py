@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelbeam.functions import area_of_post_code, is_valid_price, local_day, normalise_brand
-from fuelbeam.operators import with_neighbour
 from fuelbeam.plans.sequences import by_station_slot
 from fuelbeam.plans.sql_parts import BERLIN_DAY, five_digits, norm_brand, trimmed, valid
 from fuelbeam.schemas import FUELS
 from fuelbeam.sources import price_reports, station_snapshots
+from fuelbeam.workspace import work_dir
 
 
 def station_day_sums(prices: DataFrame) -> DataFrame:
@@ -93,11 +93,24 @@ def diesel_changes(prices: DataFrame) -> DataFrame:
     """``(station_uuid, date, price, prev_price)``: valid diesel reports whose price differs from the station's previous one.
 
     A station's reports at one instant count as one, at their lowest price.
+    The changes inside each time slot, and its first and last report, are
+    stored, so the reports are sorted only once however often the result is read.
     """
     timed = prices.where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull() & is_valid_price("diesel"))
     reports = by_station_slot(timed.select("station_uuid", "date", "diesel"))
     reports = reports.groupBy("station_uuid", "_slot", "date").agg(F.min("diesel").alias("price"))
-    paired = with_neighbour(reports, ["station_uuid"], ["date"], ["price"], "_slot")
+    within = Window.partitionBy("station_uuid", "_slot").orderBy("date")
+    beside = reports.select(
+        "station_uuid", "date", "price", F.lag("price").over(within).alias("prev_price"), F.lead("price").over(within).isNull().alias("_last")
+    )
+    stored = work_dir(prices.sparkSession, "diesel-changes")
+    first = F.col("prev_price").isNull()
+    beside.where(first | F.col("_last") | (F.col("price") != F.col("prev_price"))).write.parquet(stored)
+    kept = prices.sparkSession.read.schema(beside.schema).parquet(stored)
+    # The report before the first one of a slot is the last one of an earlier slot.
+    along = Window.partitionBy("station_uuid").orderBy("date")
+    edges = kept.where(first | F.col("_last")).withColumn("_carry", F.lag("price").over(along)).where(first)
+    paired = kept.where(~first).unionByName(edges.withColumn("prev_price", F.col("_carry")).drop("_carry"))
     return paired.where(F.col("price") != F.col("prev_price")).select("station_uuid", "date", "price", "prev_price")
 
 

@@ -1,8 +1,7 @@
 """How stations price against the other stations around them.
 
-Neighbours are never listed pair by pair with their reports. Prices are first
-summed per place or moment, so the work follows the number of places and
-moments, however many stations share one.
+Neighbours are never listed pair by pair with their reports. Sums over the
+places around a station, or over the changes before a moment, stand for them.
 """
 
 from __future__ import annotations
@@ -54,7 +53,7 @@ def price_follow_lag(spark: SparkSession, root: str) -> DataFrame:
 
     A station follows with its first later change in the same direction on the
     same German day. So each of its changes follows what the others in the
-    area did since its change before; running counts and sums over the moments
+    area did since its change before; running counts and sums over the changes
     of an area and day give their number and total delay.
     """
     areas = station_area_and_brand(station_snapshots(spark, root)).select("station_uuid", "area")
@@ -64,12 +63,13 @@ def price_follow_lag(spark: SparkSession, root: str) -> DataFrame:
     changes = changes.withColumn("at", F.unix_micros("date") - F.unix_date("day") * F.lit(_DAY_MICROS)).drop("date")
 
     group = ["area", "day", "up"]
-    earlier = Window.partitionBy(*group).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    moments = changes.groupBy(*group, "at").agg(F.count(F.lit(1)).alias("n")).select(
+    earlier = Window.partitionBy(*group).orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    moments = changes.select(
+        "station_uuid",
         *group,
         "at",
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
-        F.coalesce(F.sum(F.col("n") * F.col("at")).over(earlier), F.lit(0)).alias("at_before"),
+        F.count(F.lit(1)).over(earlier).alias("n_before"),
+        F.coalesce(F.sum("at").over(earlier), F.lit(0)).alias("at_before"),
     )
     own = Window.partitionBy("station_uuid", *group).orderBy("at")
 
@@ -77,7 +77,7 @@ def price_follow_lag(spark: SparkSession, root: str) -> DataFrame:
         return F.col(c) - F.coalesce(F.lag(c).over(own), F.lit(0))
 
     last = F.lag("at").over(own)
-    followed = changes.join(moments, [*group, "at"]).select(
+    followed = moments.select(
         "station_uuid",
         "area",
         "at",
@@ -89,8 +89,8 @@ def price_follow_lag(spark: SparkSession, root: str) -> DataFrame:
         F.sum("n").alias("n_followed"),
         F.sum(F.col("n") * F.col("at") - F.col("sum_at")).alias("delay"),
     )
-    totals = per_station.groupBy("area").agg(F.sum("n_own").alias("n_area"))
-    return per_station.join(totals, "area").where(F.col("n_area") > F.col("n_own")).select(
+    in_area = per_station.withColumn("n_area", F.sum("n_own").over(Window.partitionBy("area")))
+    return in_area.where(F.col("n_area") > F.col("n_own")).select(
         "station_uuid",
         "area",
         (F.col("n_area") - F.col("n_own")).alias("n_neighbour_changes"),

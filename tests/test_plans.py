@@ -7,7 +7,7 @@ import re
 import pytest
 
 from fuelbeam.catalog import queries
-from fuelbeam.plans import cheapest, highest_e10, loading, market, price_errors, price_history, sequences
+from fuelbeam.plans import cheapest, highest_e10, loading, market, price_errors, price_history, rivals, sequences
 from fuelbeam.streaming import prices as streaming_prices
 from tests.oracle import assert_same
 
@@ -68,6 +68,11 @@ def test_evidence_is_sorted_once_in_tasks_of_few_reports(spark, data_root, monke
     assert_same(found, root, price_history.HIGHEST_E10_EVIDENCE_SQL)
 
 
+def test_reports_are_sorted_once_to_see_who_follows_whom(spark, data_root):
+    plan = _plan(rivals.price_follow_lag(spark, f"{data_root}/sf0.001"))
+    assert "diesel-changes" in plan and "price_reports.parquet" not in plan
+
+
 def test_reports_are_counted_only_after_their_shuffle(spark, data_root):
     plan = _plan(market.deduplicate_reports(spark, f"{data_root}/sf0.001"))
     exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
