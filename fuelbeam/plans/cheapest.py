@@ -50,9 +50,11 @@ def cheapest_rows(
     listed = stations.where(F.col("uuid").isNotNull()).select(*day, "uuid").distinct()
     valid_prices = prices.where(is_valid_price(fuel))
     if by_day:
-        valid_prices = valid_prices.withColumnRenamed("file_day", "day")
+        listed_days = F.broadcast(stations.select("day").distinct())
+        valid_prices = valid_prices.withColumnRenamed("file_day", "day").join(listed_days, "day", "left_semi")
     pairs = valid_prices.select(*day, F.col("station_uuid").alias("uuid"), fuel).distinct()
-    candidates = pairs.join(listed, [*day, "uuid"], "left_semi")
+    # The station lists of all days grow with the history: they are joined by shuffles, never sent to every task.
+    candidates = pairs.join(listed.hint("shuffle_hash"), [*day, "uuid"], "left_semi")
     chosen = F.broadcast(ranked_values(candidates, fuel, n, largest=False, by=day))  # n rows per day
     hits = valid_prices.join(chosen, [*day, fuel])
     # Station columns get a prefix: the station list is also an input of `chosen`.
@@ -63,7 +65,7 @@ def cheapest_rows(
     cols = [F.col(f"_s_{c}").alias(c) for c in STATION_DETAILS] + [F.col("date"), F.col("station_uuid"), F.col(fuel)]
     if by_day:
         cols = [F.col("day"), F.col("rank").cast("int").alias("rank")] + cols
-    return hits.join(details, cond).select(*cols)
+    return hits.join(details.hint("merge"), cond).select(*cols)
 
 
 def result_profile(df: DataFrame) -> DataFrame:

@@ -73,6 +73,13 @@ def test_reports_are_sorted_once_to_see_who_follows_whom(spark, data_root):
     assert "diesel-changes" in plan and "price_reports.parquet" not in plan
 
 
+def test_station_lists_of_all_days_are_not_sent_to_every_task(spark, data_root):
+    plan = _plan(cheapest.daily_cheapest_diesel(spark, f"{data_root}/sf0.001"))
+    joins = re.findall(r"\) (\w+Join)[^\n]*\nLeft keys \[\d+\]: \[(.*?)\]", plan)
+    by_station = [kind for kind, keys in joins if "uuid" in keys]
+    assert by_station and "BroadcastHashJoin" not in by_station
+
+
 def test_reports_are_counted_only_after_their_shuffle(spark, data_root):
     plan = _plan(market.deduplicate_reports(spark, f"{data_root}/sf0.001"))
     exchanges = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
