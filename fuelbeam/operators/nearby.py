@@ -21,7 +21,7 @@ SIDE_KM = 4 * EARTH_RADIUS_KM  # of the first cube
 LEVELS = 9  # the smallest cubes are about 100 m wide
 # Down to cubes 100 km wide, the Earth's surface meets fewer than 200,000: few enough to broadcast.
 BROADCAST_LEVELS = 4
-# Starts of one task. It sorts the cubes each of them has reached, so their number bounds its memory.
+# Starts of one task, at every level. It sorts the cubes each of them has reached, so their number bounds its memory.
 STARTS_PER_TASK = 1000
 # What was found is stored after these levels: a task holds buffers for every level it runs through.
 STORED_LEVELS = (2, 4, 6, 8)
@@ -55,9 +55,11 @@ def search_places(
     placed = places.withColumns({f"_{axis}": F.floor(c / smallest) for axis, c in _axes().items()})
     # The first cube is computed, as all others are: with constants, the first join would compare no keys.
     axes = _axes().items()
-    # A fixed number of parts: by their size alone, Spark would put all starts into one task.
-    dealt = starts.repartition(starts.count() // STARTS_PER_TASK + 1, "start").checkpoint()
-    found = dealt.select("start", *[c.alias(f"_{a}") for a, c in axes], *[F.floor(c / SIDE_KM).alias(f"{a}0") for a, c in axes])
+    # Starts go by a number: where a window's key holds floating-point values, Spark ignores how rows were dealt out.
+    numbered = starts.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    # A fixed number of parts: by their size alone, Spark would put too many starts into one task.
+    parts = numbered.count() // STARTS_PER_TASK + 1
+    found = numbered.select("_id", *[c.alias(f"_{a}") for a, c in axes], *[F.floor(c / SIDE_KM).alias(f"{a}0") for a, c in axes])
     for level in range(1, LEVELS + 1):
         size = SIDE_KM / 4**level
         above, here = [f"{a}{level - 1}" for a in "xyz"], [f"{a}{level}" for a in "xyz"]
@@ -65,17 +67,18 @@ def search_places(
         if level <= BROADCAST_LEVELS:
             cubes = F.broadcast(cubes)
         off = [F.pow(F.col(f"_{a}") - (F.col(f"{a}{level}") + 0.5) * size, 2) for a in "xyz"]
-        reached = found.join(cubes, above).withColumn("_at", F.round(F.sqrt(off[0] + off[1] + off[2]) * _MM).cast("long"))
+        away = F.round(F.sqrt(off[0] + off[1] + off[2]) * _MM).cast("long")
+        reached = found.join(cubes, above).repartition(parts, "_id").withColumn("_at", away)
         # Two centres further apart than a diagonal: every point of one cube is nearer than any of the other.
         diagonal = math.ceil(math.sqrt(3) * size * _MM) + 2
-        nearer = Window.partitionBy("start").orderBy("_at").rangeBetween(Window.unboundedPreceding, -diagonal)
+        nearer = Window.partitionBy("_id").orderBy("_at").rangeBetween(Window.unboundedPreceding, -diagonal)
         kept = reached.withColumn("_hopeless", F.coalesce(hopeless(nearer), F.lit(False))).where("NOT _hopeless")
-        found = kept.select("start", "_x", "_y", "_z", *here)
+        found = kept.select("_id", "_x", "_y", "_z", *here)
         if level in STORED_LEVELS:
             found = found.checkpoint()
     last = [f"{a}{LEVELS}" for a in "xyz"]
     inside = placed.select(*places.columns, *_cell(LEVELS))
-    at = dealt.select("start", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
-    pairs = found.select("start", *last).join(inside, last).join(at, "start")
+    at = numbered.select("_id", "start", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
+    pairs = found.select("_id", *last).join(inside, last).join(at, "_id")
     distance = haversine_km(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude"))
     return pairs.select("start", *places.columns, distance.alias("distance_km"))

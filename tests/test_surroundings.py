@@ -1,6 +1,7 @@
 """Neighbours and detours where places are crowded, far apart or at the edge of the map."""
 
 import random
+import re
 
 import pytest
 
@@ -61,3 +62,13 @@ def test_search_is_cut_into_short_tasks_of_few_starts(spark, tmp_out, monkeypatc
     assert_same(found, tmp_out, sql)
     # Memory adds up over the windows that follow each other: one of the search is left, and those of the answer.
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") <= 3
+
+
+def test_levels_keep_the_number_of_starts_of_a_task(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(nearby, "STARTS_PER_TASK", 20)
+    _tables(spark, tmp_out, _scattered())
+    plan = surroundings.misplaced_stations(spark, tmp_out)._jdf.queryExecution().executedPlan().toString()
+    parts = len(set(_scattered())) // 20 + 1
+    # The window over the cubes a start has reached reads them as they were dealt out, not by their size.
+    dealt = re.findall(r"Window \[sum\(n#.*\n.*Sort .*\n(?:.*Project .*\n)*.*Exchange hashpartitioning\(_id#\d+L, (\d+)\), (\w+)", plan)
+    assert dealt == [(str(parts), "REPARTITION_BY_NUM")]
