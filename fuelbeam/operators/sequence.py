price_history_intervals: sort each report once instead of once per fuel

Symptom: tasks with a million reports ran out of memory and spilled to disk.
Evidence: every report became three rows, one per fuel, before it was sorted, and a hash table held all reports of the task besides the sort. On 7 million reports in 12 partitions, the largest task took 470 MB.
Fix: the fuels stay side by side in one row until the intervals are known, and reports of one time are merged in sorted order, without a hash table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2715 -> 1297 s, shuffle 2.64 -> 2.08 GB, spill 3.63 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 1980 -> 439 MB; at 6 GB of input CPU 13385 -> 6450 s, shuffle 16.75 -> 12.84 GB, spill 10.28 -> 0.23 GB, read 4.05 -> 4.05 GB, longest task 52 -> 28 s, peak JVM execution memory of a task 1778 -> 640 MB; with hot keys, at 1 GB of input CPU 2709 -> 1283 s, shuffle 2.61 -> 2.05 GB, spill 3.90 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 1778 -> 506 MB.

@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_series(df: DataFrame, extra: DataFrame, keys: Sequence[str], series: str) -> DataFrame:
-    """Add the columns of ``extra``, which has one row per ``keys`` and ``series`` (a few values, such as the fuels).
+def join_series(df: DataFrame, extra: DataFrame, keys: Sequence[str], series: str | None = None) -> DataFrame:
+    """Add the columns of ``extra``, which has one row per ``keys`` and, if given, ``series`` (a few values, such as the fuels).
 
     The series of one key are packed into one row first. So rows of ``df``
     that are partitioned on ``keys`` stay where they are, and in their order.
     """
+    if series is None:
+        return df.join(extra.hint("shuffle_hash"), list(keys), "left")
     added = [c for c in extra.columns if c not in (*keys, series)]
     entry = F.struct(F.col(series), F.struct(*added))
     packed = extra.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_packed"))
@@ -38,6 +40,7 @@ def with_neighbour(
     direction: str = "previous",
     prefix: str | None = None,
     series: str | None = None,
+    skip_nulls: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` for every payload column, taken from the neighbouring row.
 
@@ -48,6 +51,10 @@ def with_neighbour(
     with a few values, such as the fuel, that splits each key further. Rows
     with equal order values must agree on the payload. The first (or last)
     row of a key gets nulls.
+
+    With ``skip_nulls``, each payload column comes from the nearest row that
+    has a value in it. So the prices of several fuels find their neighbours in
+    one sort of the reports, instead of one sorted row per fuel.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
@@ -60,6 +67,8 @@ def with_neighbour(
         base, b = df, bucket
     else:
         base, b = df.withColumn("_bucket", bucket), "_bucket"
+    if skip_nulls:
+        return _with_nearest_values(base, df.columns, keys, order, payload, b, previous, prefix)
     row = F.struct(*[F.col(c).alias(c) for c in payload])
     split = [series] if series else []
 
@@ -79,6 +88,23 @@ def with_neighbour(
     return joined.select(*df.columns, *[nb[c].alias(prefix + c) for c in payload])
 
 
+def _with_nearest_values(
+    df: DataFrame, columns: list[str], keys: list[str], order: list[str], payload: list[str], bucket: str, previous: bool, prefix: str
+) -> DataFrame:
+    """``with_neighbour`` for payload columns that each skip their own nulls."""
+    within = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    across = Window.partitionBy(*keys).orderBy(bucket)
+    nearest = "lag(%s) IGNORE NULLS" if previous else "lead(%s) IGNORE NULLS"
+    beyond = F.lead if previous else F.lag
+    shifted = df.withColumns(
+        {f"_nb_{c}": F.expr(nearest % c).over(within) for c in payload} | {"_edge": beyond(F.lit(1)).over(within).isNull()}
+    )
+    edges = shifted.where("_edge").select(*keys, bucket, *[F.coalesce(c, f"_nb_{c}").alias(c) for c in payload])
+    carry = edges.select(*keys, bucket, *[F.expr(nearest % c).over(across).alias(f"_carry_{c}") for c in payload])
+    joined = join_series(shifted, carry, [*keys, bucket])
+    return joined.select(*columns, *[F.coalesce(f"_nb_{c}", f"_carry_{c}").alias(prefix + c) for c in payload])
+
+
 def with_position(
     df: DataFrame,
     keys: Sequence[str],
@@ -87,12 +113,31 @@ def with_position(
     name: str = "position",
     series: str | None = None,
     total: str | None = None,
+    columns: Sequence[str] = (),
 ) -> DataFrame:
     """Number the rows of each key from 0 along ``order``; ``bucket`` and ``series`` are as in ``with_neighbour``.
 
     Rows are counted bucket by bucket, so no task holds a whole key. With
     ``total``, a column of that name holds the number of rows of the key.
+
+    With ``columns``, the values of each of these columns are numbered instead,
+    without its nulls, in columns named ``name`` and ``total`` with ``_`` and the column's name.
     """
+    if columns:
+        within = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*keys)
+        earlier = whole.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+        counts = df.groupBy(*keys, bucket).agg(*[F.count(c).alias(f"_n_{c}") for c in columns])
+        starts = counts.select(
+            *keys,
+            bucket,
+            *[F.coalesce(F.sum(f"_n_{c}").over(earlier), F.lit(0)).alias(f"_start_{c}") for c in columns],
+            *[F.sum(f"_n_{c}").over(whole).alias(f"{total}_{c}") for c in columns if total],
+        )
+        joined = join_series(df.withColumns({f"_at_{c}": F.count(c).over(so_far) for c in columns}), starts, [*keys, bucket])
+        places = [F.when(F.col(c).isNotNull(), F.col(f"_start_{c}") + F.col(f"_at_{c}") - 1).alias(f"{name}_{c}") for c in columns]
+        return joined.select(*df.columns, *places, *[f"{total}_{c}" for c in columns if total])
     split = [series] if series else []
     place = F.row_number().over(Window.partitionBy(*keys, bucket, *split).orderBy(*order))
     whole = Window.partitionBy(*keys, *split)

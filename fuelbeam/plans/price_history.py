@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fuelbeam.functions import is_valid_price, local_day
 from fuelbeam.operators import with_neighbour, with_position
 from fuelbeam.plans.highest_e10 import HIGHEST_E10_JOB_SQL, collect_price_lists, records_at, year_filter
-from fuelbeam.plans.sequences import berlin_range, by_station_slot
+from fuelbeam.plans.sequences import berlin_range, by_station_slot, lowest_prices_by_time
 from fuelbeam.plans.sql_parts import BERLIN_DAY, LONG_PRICES, valid
 from fuelbeam.schemas import FUELS
 from fuelbeam.sources import price_reports
@@ -27,28 +27,34 @@ def price_history_intervals(
     Only reports that change the price start an interval. They are found, and
     numbered among all reports, slot by slot; so no task holds a whole station.
     The number of reports in an interval is the distance to the next start.
+    The fuels stay side by side in one row per report until the end, so each
+    task sorts its reports once and not once per fuel.
     """
     start, end = berlin_range(first, last)
     reports = price_reports(spark, root).where(
         F.col("station_uuid").isNotNull() & (F.col("date") >= start) & (F.col("date") < end)
     )
-    timed = by_station_slot(reports.select("station_uuid", "date", *FUELS)).groupBy("station_uuid", "_slot", "date").agg(
-        *[F.min(F.when(is_valid_price(f), F.col(f))).alias(f) for f in FUELS]
-    )
-    per_fuel = F.array(*[F.struct(F.lit(f).alias("fuel"), F.col(f).alias("price")) for f in FUELS])
-    long = timed.select("station_uuid", "_slot", "date", F.inline(per_fuel)).where(F.col("price").isNotNull())
-    placed = with_position(long, ["station_uuid"], ["date"], "_slot", "_number", series="fuel", total="_all")
-    paired = with_neighbour(placed, ["station_uuid"], ["date"], ["price"], "_slot", series="fuel")
-    starts = paired.where(F.col("prev_price").isNull() | (F.col("price") != F.col("prev_price")))
-    held = with_neighbour(starts, ["station_uuid"], ["date"], ["date", "_number"], "_slot", direction="next", series="fuel")
-    return held.select(
-        "station_uuid",
-        "fuel",
-        "price",
-        F.col("date").alias("valid_from"),
-        F.col("next_date").alias("valid_to"),
-        (F.coalesce("next__number", "_all") - F.col("_number")).alias("n_reports"),
+    prices = lowest_prices_by_time(reports)
+    placed = with_position(prices, ["station_uuid"], ["date"], "_slot", "_number", total="_all", columns=FUELS)
+    paired = with_neighbour(placed, ["station_uuid"], ["date"], FUELS, "_slot", skip_nulls=True)
+    starts = {f: F.col(f).isNotNull() & ~F.col(f).eqNullSafe(F.col(f"prev_{f}")) for f in FUELS}
+    marked = paired.withColumns(
+        {f"from_{f}": F.when(start, F.col("date")) for f, start in starts.items()}
+        | {f"first_{f}": F.when(start, F.col(f"_number_{f}")) for f, start in starts.items()}
     )
+    limits = [f"{limit}_{f}" for limit in ("from", "first") for f in FUELS]
+    held = with_neighbour(marked, ["station_uuid"], ["date"], limits, "_slot", direction="next", skip_nulls=True)
+    intervals = [
+        F.struct(
+            F.lit(f).alias("fuel"),
+            F.col(f).alias("price"),
+            F.col(f"from_{f}").alias("valid_from"),
+            F.col(f"next_from_{f}").alias("valid_to"),
+            (F.coalesce(f"next_first_{f}", f"_all_{f}") - F.col(f"first_{f}")).alias("n_reports"),
+        )
+        for f in FUELS
+    ]
+    return held.select("station_uuid", F.inline(F.array(*intervals))).where(F.col("valid_from").isNotNull())
 
 
 def daily_price_revisions(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fuelbeam.functions import BERLIN, berlin_day_start_seconds, is_valid_price, local_day
@@ -38,6 +38,26 @@ def by_station_slot(df: DataFrame, parts: int | None = None) -> DataFrame:
     return df.withColumn("_slot", F.floor(F.unix_seconds("date") / SLOT_SECONDS)).repartition(*([parts] if parts else []), *keys)
 
 
+def lowest_prices_by_time(reports: DataFrame) -> DataFrame:
+    """Per station and report time, the lowest valid price of each fuel, partitioned by ``by_station_slot``.
+
+    Reports of one time are merged where they lie side by side, in the order
+    that the steps after this one need too. A ``groupBy`` would hold all
+    reports of a task in a hash table besides the sorted ones.
+    """
+    valid = reports.select("station_uuid", "date", *[F.when(is_valid_price(f), F.col(f)).alias(f) for f in FUELS])
+    along = Window.partitionBy("station_uuid", "_slot").orderBy("date")
+    at_once = along.rangeBetween(Window.currentRow, Window.currentRow)
+    lowest = by_station_slot(valid.where(F.coalesce(*FUELS).isNotNull())).select(
+        "station_uuid",
+        "_slot",
+        "date",
+        *[F.min(f).over(at_once).alias(f) for f in FUELS],
+        F.lag("date").over(along).eqNullSafe(F.col("date")).alias("_repeated"),
+    )
+    return lowest.where(~F.col("_repeated")).drop("_repeated")
+
+
 def _distinct_timed_reports(spark: SparkSession, root: str, columns: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     reports = price_reports(spark, root).where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
     return by_station_slot(reports.select(*columns)).dropDuplicates([*columns, "_slot"])

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fuelbeam.operators import extreme_rows, first_per_key, nearest_rank_percentiles, with_neighbour
+from fuelbeam.operators import extreme_rows, first_per_key, nearest_rank_percentiles, with_neighbour, with_position
 from fuelbeam.operators.quantiles import exact_median
 
 values = st.lists(st.one_of(st.none(), st.sampled_from([1.5, 1.6, 1.7, 1.8, 2.0, 2.5])), min_size=0, max_size=30)
@@ -60,6 +60,24 @@ def test_neighbour_matches_a_plain_lag_across_buckets(spark):
             assert got[(k, t)] == want
 
 
+def test_columns_find_their_neighbours_and_places_without_their_nulls(spark):
+    rnd = random.Random(3)
+    # "b" is missing for most times, and for key "y" always.
+    rows = [(k, t, rnd.choice([None, 1.0, 2.0]), 3.0 + t if k == "x" and t % 17 == 0 else None) for k in "xy" for t in range(0, 200, 3)]
+    df = spark.createDataFrame(rows, "k string, t int, a double, b double").withColumn("_slot", F.floor(F.col("t") / 20)).repartition(5)
+    placed = with_position(df, ["k"], ["t"], "_slot", "at", total="all", columns=["a", "b"])
+    paired = with_neighbour(placed, ["k"], ["t"], ["a", "b"], "_slot", skip_nulls=True)
+    got = with_neighbour(paired, ["k"], ["t"], ["a", "b"], "_slot", "next", skip_nulls=True).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        for c, i in (("a", 2), ("b", 3)):
+            before = [x[i] for x in rows if x[0] == r["k"] and x[1] < r["t"] and x[i] is not None]
+            after = [x[i] for x in rows if x[0] == r["k"] and x[1] > r["t"] and x[i] is not None]
+            assert r[f"prev_{c}"] == (before[-1] if before else None) and r[f"next_{c}"] == (after[0] if after else None)
+            assert r[f"at_{c}"] == (None if r[c] is None else len(before))
+            assert r[f"all_{c}"] == len(before) + len(after) + (r[c] is not None)
+
+
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.integers(1, 9), min_size=1, max_size=40))
 def test_nearest_rank_percentiles(spark, xs):
