price_steps_and_errors: judge the prices of all fuels in one row per report

Symptom: tasks with a million reports ran out of memory and spilled to disk.
Evidence: every report became three rows, one per fuel, which were sorted to be numbered, shuffled in blocks and sorted again; a hash table held all reports of the task besides. On 7 million reports in 12 partitions, the largest task took 470 MB.
Fix: a report stays one row through numbering, blocks and medians, and reports of one time are merged in sorted order. The last sound price comes from the same operator as other neighbouring prices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2476 -> 1211 s, shuffle 5.58 -> 3.13 GB, spill 1.70 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 42 -> 16 s, peak JVM execution memory of a task 1879 -> 570 MB; at 6 GB of input CPU 12893 -> 7011 s, shuffle 33.61 -> 18.86 GB, spill 37.25 -> 0.00 GB, read 4.03 -> 4.03 GB, longest task 56 -> 24 s, peak JVM execution memory of a task 1778 -> 640 MB; with hot keys, at 1 GB of input CPU 2110 -> 1634 s, shuffle 5.43 -> 3.17 GB, spill 1.69 -> 0.03 GB, read 0.66 -> 0.66 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 1845 -> 604 MB.

@@ -110,53 +110,46 @@ def with_position(
     keys: Sequence[str],
     order: Sequence[str],
     bucket: str,
+    columns: Sequence[str],
     name: str = "position",
-    series: str | None = None,
     total: str | None = None,
-    columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Number the rows of each key from 0 along ``order``; ``bucket`` and ``series`` are as in ``with_neighbour``.
-
-    Rows are counted bucket by bucket, so no task holds a whole key. With
-    ``total``, a column of that name holds the number of rows of the key.
+    """Number the values of each of ``columns`` from 0 along ``order`` within each key, without the column's nulls.
 
-    With ``columns``, the values of each of these columns are numbered instead,
-    without its nulls, in columns named ``name`` and ``total`` with ``_`` and the column's name.
+    The numbers stand in columns named ``name``, ``_`` and the numbered column.
+    With ``total``, columns named likewise hold how many values the key has.
+    Values are counted bucket by bucket, with ``bucket`` as in
+    ``with_neighbour``, so no task holds a whole key.
     """
-    if columns:
-        within = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = Window.partitionBy(*keys)
-        earlier = whole.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-        counts = df.groupBy(*keys, bucket).agg(*[F.count(c).alias(f"_n_{c}") for c in columns])
-        starts = counts.select(
-            *keys,
-            bucket,
-            *[F.coalesce(F.sum(f"_n_{c}").over(earlier), F.lit(0)).alias(f"_start_{c}") for c in columns],
-            *[F.sum(f"_n_{c}").over(whole).alias(f"{total}_{c}") for c in columns if total],
-        )
-        joined = join_series(df.withColumns({f"_at_{c}": F.count(c).over(so_far) for c in columns}), starts, [*keys, bucket])
-        places = [F.when(F.col(c).isNotNull(), F.col(f"_start_{c}") + F.col(f"_at_{c}") - 1).alias(f"{name}_{c}") for c in columns]
-        return joined.select(*df.columns, *places, *[f"{total}_{c}" for c in columns if total])
-    split = [series] if series else []
-    place = F.row_number().over(Window.partitionBy(*keys, bucket, *split).orderBy(*order))
-    whole = Window.partitionBy(*keys, *split)
+    within = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
     earlier = whole.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    counts = df.groupBy(*keys, bucket, *split).agg(F.count(F.lit(1)).alias("_n"))
-    totals = [F.sum("_n").over(whole).alias(total)] if total else []
-    starts = counts.select(*keys, bucket, *split, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"), *totals)
-    placed = df.withColumn(name, place)
-    joined = join_series(placed, starts, [*keys, bucket], series) if series else placed.join(starts, [*keys, bucket])
-    return joined.select(*df.columns, (F.col(name) + F.col("_start") - 1).alias(name), *([total] if total else []))
+    counts = df.groupBy(*keys, bucket).agg(*[F.count(c).alias(f"_n_{c}") for c in columns])
+    starts = counts.select(
+        *keys,
+        bucket,
+        *[F.coalesce(F.sum(f"_n_{c}").over(earlier), F.lit(0)).alias(f"_start_{c}") for c in columns],
+        *[F.sum(f"_n_{c}").over(whole).alias(f"{total}_{c}") for c in columns if total],
+    )
+    joined = join_series(df.withColumns({f"_at_{c}": F.count(c).over(so_far) for c in columns}), starts, [*keys, bucket])
+    places = [F.when(F.col(c).isNotNull(), F.col(f"_start_{c}") + F.col(f"_at_{c}") - 1).alias(f"{name}_{c}") for c in columns]
+    return joined.select(*df.columns, *places, *[f"{total}_{c}" for c in columns if total])
 
 
-def in_blocks(df: DataFrame, position: str, size: int, margin: int) -> DataFrame:
-    """Cut each key into blocks of ``size`` positions that also hold the ``margin`` rows before and after.
+def in_blocks(df: DataFrame, columns: Sequence[str], position: str, size: int, margin: int) -> DataFrame:
+    """Cut each key into blocks of ``size`` values of each column that also hold the ``margin`` values before and after.
 
-    Adds ``block`` and ``own``, which is false for rows that only surround a
-    block. A window over a block then sees ``margin`` neighbours of each own row.
+    ``position`` is the ``name`` that ``with_position`` got. A row comes once for
+    each ``block`` that takes any of its values; the others are null there.
+    ``own_`` and the column's name is false for values that only surround a
+    block. A window over a block then sees ``margin`` neighbours of each own value.
     """
-    at, block = F.col(position) % size, F.floor(F.col(position) / size)
-    blocks = F.array(block, F.when((at < margin) & (block > 0), block - 1), F.when(at >= size - margin, block + 1))
-    placed = df.withColumn("block", F.explode(F.array_compact(blocks)))
-    return placed.withColumn("own", F.col("block") == block)
+    places = {c: F.col(f"{position}_{c}") for c in columns}
+    # With its margin, a value reaches from the first to the last of these blocks.
+    reached = [F.floor(F.greatest(at + by, F.lit(0)) / size) for at in places.values() for by in (-margin, 0, margin)]
+    placed = df.withColumn("block", F.explode(F.array_distinct(F.array_compact(F.array(*reached)))))
+    begin = F.col("block") * size
+    taken = {c: F.when(at.between(begin - margin, begin + size + margin - 1), F.col(c)) for c, at in places.items()}
+    own = {f"own_{c}": at.between(begin, begin + size - 1) for c, at in places.items()}
+    return placed.withColumns(taken | own).drop(*[f"{position}_{c}" for c in columns])

@@ -35,7 +35,7 @@ def price_history_intervals(
         F.col("station_uuid").isNotNull() & (F.col("date") >= start) & (F.col("date") < end)
     )
     prices = lowest_prices_by_time(reports)
-    placed = with_position(prices, ["station_uuid"], ["date"], "_slot", "_number", total="_all", columns=FUELS)
+    placed = with_position(prices, ["station_uuid"], ["date"], "_slot", FUELS, "_number", total="_all")
     paired = with_neighbour(placed, ["station_uuid"], ["date"], FUELS, "_slot", skip_nulls=True)
     starts = {f: F.col(f).isNotNull() & ~F.col(f).eqNullSafe(F.col(f"prev_{f}")) for f in FUELS}
     marked = paired.withColumns(

@@ -65,7 +65,7 @@ def test_columns_find_their_neighbours_and_places_without_their_nulls(spark):
     # "b" is missing for most times, and for key "y" always.
     rows = [(k, t, rnd.choice([None, 1.0, 2.0]), 3.0 + t if k == "x" and t % 17 == 0 else None) for k in "xy" for t in range(0, 200, 3)]
     df = spark.createDataFrame(rows, "k string, t int, a double, b double").withColumn("_slot", F.floor(F.col("t") / 20)).repartition(5)
-    placed = with_position(df, ["k"], ["t"], "_slot", "at", total="all", columns=["a", "b"])
+    placed = with_position(df, ["k"], ["t"], "_slot", ["a", "b"], "at", total="all")
     paired = with_neighbour(placed, ["k"], ["t"], ["a", "b"], "_slot", skip_nulls=True)
     got = with_neighbour(paired, ["k"], ["t"], ["a", "b"], "_slot", "next", skip_nulls=True).collect()
     assert len(got) == len(rows)

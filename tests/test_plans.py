@@ -51,11 +51,11 @@ def test_fuels_of_a_station_are_not_shuffled_apart_by_slot(spark, data_root, que
     assert "station_uuid, _slot" in keys and not [k for k in keys if "fuel" in k and "_slot" in k]
 
 
-@pytest.mark.parametrize("query", [price_history.price_history_intervals])
+@pytest.mark.parametrize("query", [price_history.price_history_intervals, price_errors.price_steps_and_errors])
 def test_tasks_sort_one_row_per_report_and_keep_no_table_of_them(spark, data_root, query):
     plan = _plan(query(spark, f"{data_root}/sf0.001"))
     # The fuels become rows once, at the end; and no hash table is keyed on the time of a report.
-    assert len(re.findall(r"^\(\d+\) Generate", plan, re.M)) == 1
+    assert len(re.findall(r"^Arguments: inline\(", plan, re.M)) == 1
     assert not [keys for keys in re.findall(r"^Keys \[\d+\]: (.*)", plan, re.M) if "date#" in keys]
 
 
