price_jump_events: find price jumps with one sorted row per report

Symptom: tasks with a million reports ran out of memory and spilled to disk.
Evidence: a hash table held all reports of a task to find repeated ones, and every report became three rows, one per fuel, before it was sorted. On 7 million reports in 12 partitions, the largest task took 554 MB.
Fix: repeated reports are found next to each other in sorted order, and the fuels stay in one row until the jumps are known. change_flag_consistency shares the first part.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1361 -> 626 s, shuffle 1.97 -> 1.77 GB, spill 7.11 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 34 -> 13 s, peak JVM execution memory of a task 2282 -> 369 MB; at 6 GB of input CPU 6770 -> 2430 s, shuffle 12.19 -> 10.72 GB, spill 39.12 -> 0.05 GB, read 4.03 -> 4.03 GB, longest task 45 -> 14 s, peak JVM execution memory of a task 2114 -> 570 MB; with hot keys, at 1 GB of input CPU 1417 -> 569 s, shuffle 1.93 -> 1.73 GB, spill 7.27 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 2282 -> 436 MB.

@@ -16,19 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_series(df: DataFrame, extra: DataFrame, keys: Sequence[str], series: str | None = None) -> DataFrame:
-    """Add the columns of ``extra``, which has one row per ``keys`` and, if given, ``series`` (a few values, such as the fuels).
+def join_series(df: DataFrame, extra: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of ``extra``, which has one row per ``keys``, with the values of all series (such as the fuels) in it.
 
-    The series of one key are packed into one row first. So rows of ``df``
-    that are partitioned on ``keys`` stay where they are, and in their order.
+    Rows of ``df`` that are partitioned on ``keys`` stay where they are, and in their order.
     """
-    if series is None:
-        return df.join(extra.hint("shuffle_hash"), list(keys), "left")
-    added = [c for c in extra.columns if c not in (*keys, series)]
-    entry = F.struct(F.col(series), F.struct(*added))
-    packed = extra.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("_packed"))
-    found = df.join(packed.hint("shuffle_hash"), list(keys), "left").withColumn("_packed", F.try_element_at("_packed", F.col(series)))
-    return found.select(*df.columns, *[F.col(f"_packed.{c}").alias(c) for c in added])
+    return df.join(extra.hint("shuffle_hash"), list(keys), "left")
 
 
 def with_neighbour(
@@ -39,7 +32,6 @@ def with_neighbour(
     bucket: Column | str,
     direction: str = "previous",
     prefix: str | None = None,
-    series: str | None = None,
     skip_nulls: bool = False,
 ) -> DataFrame:
     """Add ``prefix + c`` for every payload column, taken from the neighbouring row.
@@ -47,10 +39,9 @@ def with_neighbour(
     Rows are ordered by ``order`` ascending, nulls first, within each key.
     ``bucket`` must be non-null and never decrease along that order; pass
     the name of an existing column to reuse a partitioning on
-    ``(keys, bucket)`` that the input already has. ``series`` names a column
-    with a few values, such as the fuel, that splits each key further. Rows
-    with equal order values must agree on the payload. The first (or last)
-    row of a key gets nulls.
+    ``(keys, bucket)`` that the input already has. Rows with equal order
+    values must agree on the payload. The first (or last) row of a key gets
+    nulls.
 
     With ``skip_nulls``, each payload column comes from the nearest row that
     has a value in it. So the prices of several fuels find their neighbours in
@@ -70,20 +61,19 @@ def with_neighbour(
     if skip_nulls:
         return _with_nearest_values(base, df.columns, keys, order, payload, b, previous, prefix)
     row = F.struct(*[F.col(c).alias(c) for c in payload])
-    split = [series] if series else []
 
-    within = Window.partitionBy(*keys, b, *split).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    within = Window.partitionBy(*keys, b).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     # The edge row of a bucket (its last row, or first for "next") is flagged in the same window pass.
     beyond = F.lead if previous else F.lag
     shifted = base.withColumn("_nb", shift(row).over(within)).withColumn(
         "_edge", beyond(F.lit(1)).over(within).isNull()
     )
 
-    edges = shifted.where(F.col("_edge")).select(*keys, b, *split, row.alias("_row"))
-    across = Window.partitionBy(*keys, *split).orderBy(b)
-    carry = edges.select(*keys, b, *split, shift(F.col("_row")).over(across).alias("_carry"))
+    edges = shifted.where(F.col("_edge")).select(*keys, b, row.alias("_row"))
+    across = Window.partitionBy(*keys).orderBy(b)
+    carry = edges.select(*keys, b, shift(F.col("_row")).over(across).alias("_carry"))
 
-    joined = join_series(shifted, carry, [*keys, b], series) if series else shifted.join(carry.hint("shuffle_hash"), [*keys, b], "left")
+    joined = join_series(shifted, carry, [*keys, b])
     nb = F.coalesce(F.col("_nb"), F.col("_carry"))
     return joined.select(*df.columns, *[nb[c].alias(prefix + c) for c in payload])
 

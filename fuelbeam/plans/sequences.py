@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -59,8 +61,17 @@ def lowest_prices_by_time(reports: DataFrame) -> DataFrame:
 
 
 def _distinct_timed_reports(spark: SparkSession, root: str, columns: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
+    """Reports with a station and a time, those equal in all ``columns`` once, partitioned by ``by_station_slot``.
+
+    Equal reports are next to each other in the order in which the neighbours
+    are looked for, so no table of all reports is needed to find them.
+    """
     reports = price_reports(spark, root).where(F.col("station_uuid").isNotNull() & F.col("date").isNotNull())
-    return by_station_slot(reports.select(*columns)).dropDuplicates([*columns, "_slot"])
+    others = [c for c in columns if c not in ("station_uuid", "date")]
+    along = Window.partitionBy("station_uuid", "_slot").orderBy("date", *others)
+    same = [F.lag(c).over(along).eqNullSafe(F.col(c)) for c in ("date", *others)]
+    marked = by_station_slot(reports.select(*columns)).withColumn("_repeated", reduce(and_, same))
+    return marked.where(~F.col("_repeated")).drop("_repeated")
 
 
 def price_jump_events(
@@ -68,27 +79,24 @@ def price_jump_events(
 ) -> DataFrame:
     """Changes of at least ``threshold`` between a station's consecutive valid reports of a fuel."""
     # Reports that differ only in their flags or file hold the same prices, so no jump lies between them.
-    reports = _distinct_timed_reports(spark, root, ["station_uuid", "date", *FUELS]).select(
-        "station_uuid", "date", "_slot", *[F.col(f).alias(f"_o_{f}") for f in FUELS], *FUELS
-    )
-    # explode (unlike unpivot) keeps the (station, slot) partitioning of its input.
-    per_fuel = F.array(*[F.struct(F.lit(f).alias("fuel"), F.col(f).alias("price")) for f in FUELS])
-    long = reports.select("station_uuid", "date", "_slot", *[f"_o_{f}" for f in FUELS], F.inline(per_fuel)).where(
-        is_valid_price("price")
-    )
-    paired = with_neighbour(
-        long, ["station_uuid"], ["date", *[f"_o_{f}" for f in FUELS]], ["date", "price"], "_slot", series="fuel"
-    )
-    delta = F.col("price") - F.col("prev_price")
-    return paired.where(F.abs(delta) >= threshold - 1e-9).select(
-        "station_uuid",
-        "fuel",
-        "date",
-        "price",
-        F.col("prev_date").alias("previous_date"),
-        F.col("prev_price").alias("previous_price"),
-        delta.alias("delta"),
+    reports = _distinct_timed_reports(spark, root, ["station_uuid", "date", *FUELS])
+    valid = reports.withColumns(
+        {f"{c}_{f}": F.when(is_valid_price(f), F.col(of)) for f in FUELS for c, of in (("price", f), ("date", "date"))}
     )
+    found = [f"{c}_{f}" for c in ("price", "date") for f in FUELS]
+    paired = with_neighbour(valid, ["station_uuid"], ["date", *FUELS], found, "_slot", skip_nulls=True)
+    changes = [
+        F.struct(
+            F.lit(f).alias("fuel"),
+            "date",
+            F.col(f"price_{f}").alias("price"),
+            F.col(f"prev_date_{f}").alias("previous_date"),
+            F.col(f"prev_price_{f}").alias("previous_price"),
+            (F.col(f"price_{f}") - F.col(f"prev_price_{f}")).alias("delta"),
+        )
+        for f in FUELS
+    ]
+    return paired.select("station_uuid", F.inline(F.array(*changes))).where(F.abs("delta") >= threshold - 1e-9)
 
 
 def change_flag_consistency(spark: SparkSession, root: str) -> DataFrame:
